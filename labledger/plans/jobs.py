@@ -205,3 +205,183 @@ def lab_utilization(spark: SparkSession, path: str) -> DataFrame:
 
 def reservation_extension_update(spark: SparkSession, path: str) -> DataFrame:
     return reservations.extend_reservations(Lab(spark, path).lab_reservations)
+
+
+# Loading, checks and merges ----------------------------------------------------------
+
+def _out(spark: SparkSession, job: str, path: str, output: str | None) -> str:
+    from labledger.sources.store import output_root
+    return output or output_root(spark, job, path)
+
+
+def run_bulk_load(spark: SparkSession, path: str, output: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Validate the entity tables in load order and write accepted tables and quarantine.
+
+    Each accepted table is written before its children are validated, so their
+    foreign keys are checked against the written rows.  Returns the written
+    accepted tables and quarantine, read back.
+    """
+    from labledger.model import LOAD_ORDER
+    from labledger.plans.load import BulkLoad
+    from labledger.sources.store import write_once
+    from labledger.sources.tables import RawTables
+
+    def store(table: str, df: DataFrame) -> DataFrame:
+        return write_once(df, f"{output}/{table}")
+
+    load = BulkLoad(RawTables(spark, path), store=store)
+    accepted = {t: load.accepted(t) for t in LOAD_ORDER}
+    quarantine = write_once(load.all_quarantine(), f"{output}/quarantine")
+    return accepted, quarantine
+
+
+def lab_bulk_load(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Quarantine rows of the bulk load; accepted tables and quarantine are written."""
+    _, quarantine = run_bulk_load(spark, path, _out(spark, "lab_bulk_load", path, output))
+    return quarantine
+
+
+def quarantine_summary(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans.checks import quarantine_summary as summary
+    return summary(Lab(spark, path).load.all_quarantine())
+
+
+def check_required_columns(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import checks
+    return checks.check_required_columns(Lab(spark, path).raw)
+
+
+def check_duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import checks
+    return checks.check_duplicate_keys(Lab(spark, path).raw)
+
+
+def check_orphan_references(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import checks
+    return checks.check_orphan_references(Lab(spark, path).raw)
+
+
+def check_value_rules(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import checks
+    return checks.check_value_rules(Lab(spark, path).raw)
+
+
+def check_enum_labels(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import checks
+    return checks.check_enum_labels(Lab(spark, path).raw)
+
+
+def check_text_and_times(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import checks
+    return checks.check_text_and_times(Lab(spark, path).raw)
+
+
+def duplicate_cve_entries(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import checks
+    return checks.duplicate_cve_entries(Lab(spark, path).raw["cves"])
+
+
+def resent_row_merge(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Write every raw table with identical repeats merged; summarize what was merged."""
+    from labledger.model import RAW_TABLES
+    from labledger.operators.dedupe import VERSIONS
+    from labledger.plans import checks
+    from labledger.sources.store import write_once
+    out = _out(spark, "resent_row_merge", path, output)
+    raw = Lab(spark, path).raw
+    for t in RAW_TABLES:
+        write_once(checks.merge_resent_rows(raw, t).drop(VERSIONS), f"{out}/{t}")
+    summary = checks.resent_row_summary(raw)
+    return summary.select("table_name", "rows_read", "rows_kept", "conflicting_keys")
+
+
+# Approximate reports ---------------------------------------------------------------------
+
+def approx_exercise_duration_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import approx
+    return approx.exercise_duration_quantiles(Lab(spark, path).timing)
+
+
+def approx_distinct_report_authors(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import approx
+    lab = Lab(spark, path)
+    return approx.distinct_report_authors(lab.accepted("reports"), lab.accepted("exercises"))
+
+
+def approx_heavy_bonus_requesters(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import approx
+    return approx.heavy_bonus_requesters(Lab(spark, path).raw["bonus_requests"])
+
+
+# Deletes -------------------------------------------------------------------------------------
+
+def stored_tables(lab: Lab) -> dict[str, DataFrame]:
+    """The stored tables a delete works on."""
+    from labledger.model import LOAD_ORDER
+    db = {t: lab.accepted(t) for t in LOAD_ORDER}
+    db["bonus_grades"] = lab.bonuses
+    db["lab_reservations"] = lab.lab_reservations
+    return db
+
+
+def run_delete(spark: SparkSession, path: str, table: str, key: int, job: str,
+               output: str | None = None) -> DataFrame:
+    """Delete row ``key`` of ``table`` (or lab number ``key``) with every delete action.
+
+    Writes the changed tables under ``output`` unless the delete is blocked,
+    and returns the affected rows (or the blocking grades).
+    """
+    from labledger.plans.deletes import LABS, CascadeDelete
+    from labledger.sources.store import write_once
+    lab = Lab(spark, path)
+    db = stored_tables(lab)
+    if table == LABS:
+        keys = spark.range(key, key + 1).select(F.col("id").cast("bigint"))
+    else:
+        keys = db[table].filter(F.col("id") == F.lit(key)).select("id")
+    delete = CascadeDelete(db, table, keys)
+    effects = delete.effects()
+    if delete.blocking_grades().isEmpty():
+        out = _out(spark, job, path, output)
+        for name, rows in delete.changed_tables().items():
+            write_once(rows, f"{out}/{name}")
+    return effects
+
+
+def delete_instructor_cascade(spark: SparkSession, path: str) -> DataFrame:
+    return run_delete(spark, path, "instructors", 1, "delete_instructor_cascade").select(
+        "table_name", "row_id", "row_id2", "effect", "column_name")
+
+
+def delete_lab_cascade(spark: SparkSession, path: str) -> DataFrame:
+    return run_delete(spark, path, "labs", 1, "delete_lab_cascade").select(
+        "table_name", "row_id", "effect", "column_name")
+
+
+def delete_scenario_cascade(spark: SparkSession, path: str) -> DataFrame:
+    return run_delete(spark, path, "attack_scenarios", 3, "delete_scenario_cascade").select(
+        "table_name", "row_id", "row_id2", "effect")
+
+
+def delete_student_blockers(spark: SparkSession, path: str) -> DataFrame:
+    return run_delete(spark, path, "students", 7, "delete_student_blockers").select(
+        "table_name", "row_id", "effect")
+
+
+def delete_group_set_null(spark: SparkSession, path: str) -> DataFrame:
+    return run_delete(spark, path, "student_groups", 1, "delete_group_set_null").select(
+        "table_name", "row_id", "effect", "column_name")
+
+
+def delete_blank_reports(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Blank reports, their blocking grades, and whether the one-statement delete went through."""
+    from labledger.plans.deletes import delete_blank_reports as blank
+    from labledger.sources.store import write_once
+    lab = Lab(spark, path)
+    reports_ = lab.accepted("reports")
+    result = blank(reports_, lab.grades)
+    if result.filter(~F.col("deleted")).isEmpty():
+        gone = result.select(F.col("report_id").alias("id"))
+        write_once(reports_.join(gone, "id", "left_anti"),
+                   f"{_out(spark, 'delete_blank_reports', path, output)}/reports")
+    return result

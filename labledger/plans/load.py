@@ -21,7 +21,7 @@ Accepted grades are stored with their derived final grade.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,8 +86,12 @@ class BulkLoad:
     until an action or a write.
     """
 
-    def __init__(self, raw: Mapping[str, DataFrame]):
+    def __init__(self, raw: Mapping[str, DataFrame],
+                 store: Callable[[str, DataFrame], DataFrame] | None = None):
+        """``store`` (optional) writes an accepted table and returns it read back; later
+        tables then check their foreign keys against the written rows."""
         self.raw = raw
+        self.store = store
         self._tagged: dict[str, DataFrame] = {}
         self._accepted: dict[str, DataFrame] = {}
 
@@ -131,7 +135,10 @@ class BulkLoad:
             if table == "grades":
                 rows = rows.withColumn("final_grade", final_grade("report_grade", "exercise_grade"))
             cols = [f.name for f in RAW_SCHEMAS[table].fields]
-            self._accepted[table] = rows.select(*cols)
+            rows = rows.select(*cols)
+            if self.store is not None:
+                rows = self.store(table, rows)
+            self._accepted[table] = rows
         return self._accepted[table]
 
     def quarantine(self, table: str) -> DataFrame:
