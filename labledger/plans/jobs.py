@@ -385,3 +385,52 @@ def delete_blank_reports(spark: SparkSession, path: str, output: str | None = No
         write_once(reports_.join(gone, "id", "left_anti"),
                    f"{_out(spark, 'delete_blank_reports', path, output)}/reports")
     return result
+
+
+# Streams -----------------------------------------------------------------------------------
+# Each stream reads the folder's tables as file streams and keeps its progress
+# under its output folder, so a rerun resumes instead of starting over.
+
+def _static(spark: SparkSession, path: str, output: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+    from labledger.streaming.common import static_tables
+    return static_tables(Lab(spark, path).accepted, output, tables)
+
+
+def grade_stream_finalization(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    from labledger.streaming.grades import finalize_grade_stream
+    return finalize_grade_stream(spark, path, _out(spark, "grade_stream_finalization", path, output))
+
+
+def bonus_request_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    from labledger.streaming.requests import bonus_request_stream as run
+    out = _out(spark, "bonus_request_stream", path, output)
+    static = _static(spark, path, out, ("exercises", "attack_scenarios", "students"))
+    return run(spark, path, out, static)
+
+
+def reservation_request_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    from labledger.streaming.requests import reservation_request_stream as run
+    out = _out(spark, "reservation_request_stream", path, output)
+    return run(spark, path, out, _static(spark, path, out, ("instructors",)))
+
+
+def leaderboard_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    from labledger.streaming.grades import leaderboard_stream as run
+    out = _out(spark, "leaderboard_stream", path, output)
+    static = _static(spark, path, out, ("student_groups", "exercises", "reports"))
+    return run(spark, path, out, static)
+
+
+def scenario_grades_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    from labledger.streaming.grades import scenario_grades_stream as run
+    out = _out(spark, "scenario_grades_stream", path, output)
+    static = _static(spark, path, out, ("students", "student_groups", "exercises",
+                                        "attack_scenarios", "reports"))
+    return run(spark, path, out, static)
+
+
+def report_intake_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    from labledger.streaming.reports import intake_verdicts, report_intake_stream as run
+    out = _out(spark, "report_intake_stream", path, output)
+    static = _static(spark, path, out, ("exercises", "students"))
+    return intake_verdicts(run(spark, path, out, static))
