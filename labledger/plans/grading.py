@@ -21,7 +21,8 @@ from labledger.functions.rules import (
     bonus_stored_value,
 )
 from labledger.functions.times import MICROS_PER_SECOND, micros_between, needed_seconds
-from labledger.operators.ordered import number_in_order
+from labledger.functions.numeric import floor_div
+from labledger.operators.ordered import number_in_order, running_max_before
 
 GRADE_COLUMNS = ("id", "exercise_id", "exercise_grade", "report_id", "report_grade", "final_grade")
 
@@ -118,3 +119,18 @@ def bonus_ledger(stored: DataFrame, students: DataFrame, exercises: DataFrame) -
                  F.sum("bonus_grade").cast(SUM_TYPE).alias("bonus_sum"),
                  F.count_distinct("exercise_id").alias("exercises"),
                  F.count(F.when(own, F.lit(1))).alias("own_group")))
+
+
+def late_bonus_requests(requests_raw: DataFrame) -> DataFrame:
+    """Requests that arrived more than a day after a later-made request had arrived.
+
+    Arrival order is id order.  The latest requested_at among lower ids is a
+    running maximum computed range by range (no single-task window).
+    """
+    rows = requests_raw.select("id", "requested_at").dropDuplicates()
+    with_prev = running_max_before(rows, "id", "requested_at", "_latest_before")
+    lateness = micros_between(F.col("requested_at"), F.col("_latest_before"))
+    return (with_prev.withColumn("_late", lateness)
+            .filter(F.col("_late") > F.lit(86_400 * MICROS_PER_SECOND))
+            .select("id", "requested_at",
+                    floor_div(F.col("_late"), MICROS_PER_SECOND).alias("lateness_seconds")))

@@ -434,3 +434,35 @@ def report_intake_stream(spark: SparkSession, path: str, output: str | None = No
     out = _out(spark, "report_intake_stream", path, output)
     static = _static(spark, path, out, ("exercises", "students"))
     return intake_verdicts(run(spark, path, out, static))
+
+
+# Stored-table writers -----------------------------------------------------------------------
+
+def late_bonus_requests(spark: SparkSession, path: str) -> DataFrame:
+    return grading.late_bonus_requests(Lab(spark, path).raw["bonus_requests"])
+
+
+def write_clustered_tables(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    from labledger.plans.refresh import clustered_tables
+    from labledger.model import LAYOUTS
+    lab = Lab(spark, path)
+    out = _out(spark, "write_clustered_tables", path, output)
+    return clustered_tables({t: lab.accepted(t) for t in LAYOUTS}, out)
+
+
+def incremental_exercise_append(spark: SparkSession, path: str, output: str | None = None,
+                                before: str = "2025-09-01 00:00:00") -> DataFrame:
+    """Store exercises starting before ``before`` (with their reports and grades), then
+    append every distinct raw exercise, report and grade row as one new batch."""
+    from labledger.plans.refresh import APPEND_TABLES, append_batch, initial_store
+    lab = Lab(spark, path)
+    stored_root = f"{_out(spark, 'incremental_exercise_append', path, output)}/stored"
+    initial_store(lab, stored_root, before)
+    batch = {t: lab.raw[t].dropDuplicates() for t in APPEND_TABLES}
+    return append_batch(spark, lab.load, batch, stored_root, "full_reload")
+
+
+def lab_nightly_refresh(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    from labledger.plans.refresh import nightly_refresh
+    return nightly_refresh(spark, path, _out(spark, "lab_nightly_refresh", path, output),
+                           run_bulk_load)

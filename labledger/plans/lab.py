@@ -19,13 +19,19 @@ from labledger.sources.tables import RawTables
 
 
 class Lab:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 accepted_tables: dict[str, DataFrame] | None = None):
+        """``accepted_tables`` (optional) are already validated tables, e.g. read back
+        from a bulk load's output; they replace the in-plan validation."""
         self.spark = spark
         self.root = root
         self.raw = RawTables(spark, root)
         self.load = BulkLoad(self.raw)
+        self.given = accepted_tables or {}
 
     def accepted(self, table: str) -> DataFrame:
+        if table in self.given:
+            return self.given[table]
         return self.load.accepted(table)
 
     @cached_property

@@ -87,11 +87,16 @@ class BulkLoad:
     """
 
     def __init__(self, raw: Mapping[str, DataFrame],
-                 store: Callable[[str, DataFrame], DataFrame] | None = None):
+                 store: Callable[[str, DataFrame], DataFrame] | None = None,
+                 parent_keys: Callable[[str], DataFrame | None] | None = None):
         """``store`` (optional) writes an accepted table and returns it read back; later
-        tables then check their foreign keys against the written rows."""
+        tables then check their foreign keys against the written rows.
+        ``parent_keys`` (optional) gives the key set a parent table offers to
+        foreign keys (for example stored rows plus an accepted batch); when it
+        returns None the parent's accepted rows are used."""
         self.raw = raw
         self.store = store
+        self.parent_keys = parent_keys
         self._tagged: dict[str, DataFrame] = {}
         self._accepted: dict[str, DataFrame] = {}
 
@@ -119,8 +124,10 @@ class BulkLoad:
         for fk in load_foreign_keys(table):
             flag = f"_orphan_{fk.column}"
             parent_key = KEYS[fk.parent][0]
-            rows = flag_missing_parent(rows, fk.column,
-                                       self.accepted(fk.parent).select(parent_key), flag)
+            parents = self.parent_keys(fk.parent) if self.parent_keys is not None else None
+            if parents is None:
+                parents = self.accepted(fk.parent).select(parent_key)
+            rows = flag_missing_parent(rows, fk.column, parents, flag)
             rules.append(Rule("foreign_key", fk.column, F.col(flag)))
             helpers.append(flag)
         tagged = tag_broken(rows, rules).drop(*helpers)
