@@ -35,7 +35,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from labledger.functions.numeric import floor_div
 from labledger.functions.times import micros_between
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 DEFAULT_BUCKET_MINUTES = 60
@@ -46,7 +45,8 @@ OVERLAP = "overlap"
 
 def epoch_micros(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a timestamp_ntz (no time zone involved)."""
-    return micros_between(_EPOCH, F.col(col) if isinstance(col, str) else col)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return micros_between(epoch, F.col(col) if isinstance(col, str) else col)
 
 
 def as_micros(df: DataFrame, start: str = "start_time", end: str = "end_time") -> DataFrame:
