@@ -111,28 +111,34 @@ def overlap_islands(periods: DataFrame, chunk_micros: int = MICROS_PER_DAY) -> D
 
     ``periods``: id, lab_id, _s, _e (non-null lab).  Output adds
     island_no (per lab, ascending in time), island_id (smallest id) and island_size.
+
+    Two small per-chunk summaries carry state across chunks: the latest end
+    before each chunk, and the number of islands opened before it.  The
+    windowed rows are checkpointed once, so the later aggregations and joins
+    scan them instead of recomputing the windows.
     """
-    p = periods.withColumn("_chunk", floor_div(F.col("_s"), chunk_micros))
-    order = Window.partitionBy("lab_id", "_chunk").orderBy("_s", "id")
-    p = p.withColumn("_prev_in_chunk",
-                     F.max("_e").over(order.rowsBetween(Window.unboundedPreceding, -1)))
-    chunks = p.groupBy("lab_id", "_chunk").agg(F.max("_e").alias("_chunk_end"))
+    base = periods.select("id", "lab_id", "_s", "_e").withColumn(
+        "_chunk", floor_div(F.col("_s"), chunk_micros))
     by_chunk = Window.partitionBy("lab_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_prev_chunks", F.max("_chunk_end").over(by_chunk))
-    p = p.join(chunks.select("lab_id", "_chunk", "_prev_chunks"), ["lab_id", "_chunk"], "inner")
-    prev_end = F.greatest(F.col("_prev_chunks"), F.col("_prev_in_chunk"))
+    ends = (base.groupBy("lab_id", "_chunk").agg(F.max("_e").alias("_chunk_end"))
+            .select("lab_id", "_chunk", F.max("_chunk_end").over(by_chunk).alias("_prev_chunks")))
+    order = Window.partitionBy("lab_id", "_chunk").orderBy("_s", "id")
+    p = base.join(ends, ["lab_id", "_chunk"], "inner")
+    prev_end = F.greatest(F.col("_prev_chunks"),
+                          F.max("_e").over(order.rowsBetween(Window.unboundedPreceding, -1)))
     p = p.withColumn("_opens", (prev_end.isNull() | (F.col("_s") >= prev_end)).cast("int"))
     p = p.withColumn("_opened_in_chunk", F.sum("_opens").over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    opened = p.groupBy("lab_id", "_chunk").agg(F.sum("_opens").alias("_chunk_opens"))
-    opened = opened.withColumn("_opens_before", F.coalesce(F.sum("_chunk_opens").over(by_chunk), F.lit(0)))
-    p = (p.join(opened.select("lab_id", "_chunk", "_opens_before"), ["lab_id", "_chunk"], "inner")
-         .withColumn("island_no", (F.col("_opens_before") + F.col("_opened_in_chunk")).cast("bigint")))
+    p = p.select("id", "lab_id", "_s", "_e", "_chunk", "_opens", "_opened_in_chunk").checkpoint()
+    opened = (p.groupBy("lab_id", "_chunk").agg(F.sum("_opens").alias("_chunk_opens"))
+              .select("lab_id", "_chunk",
+                      F.coalesce(F.sum("_chunk_opens").over(by_chunk), F.lit(0)).alias("_opens_before")))
+    p = (p.join(opened, ["lab_id", "_chunk"], "inner")
+         .withColumn("island_no", (F.col("_opens_before") + F.col("_opened_in_chunk")).cast("bigint"))
+         .drop("_chunk", "_opens", "_opened_in_chunk", "_opens_before"))
     islands = p.groupBy("lab_id", "island_no").agg(
         F.min("id").alias("island_id"), F.count(F.lit(1)).alias("island_size"))
-    return (p.join(islands, ["lab_id", "island_no"], "inner")
-            .drop("_chunk", "_prev_in_chunk", "_prev_chunks", "_opens", "_opened_in_chunk",
-                  "_opens_before"))
+    return p.join(islands, ["lab_id", "island_no"], "inner")
 
 
 # Executors may not have this package installed; ship the per-island function by value.

@@ -41,14 +41,14 @@ def passed(tagged: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(tagged: DataFrame, table: str, row_id: Column,
-                    row_id2: Column | None = None) -> DataFrame:
-    """One row per rejected row and broken rule, identical results merged."""
+                    row_id2: Column | None = None, merge: bool = True) -> DataFrame:
+    """One row per rejected row and broken rule; identical results merged unless ``merge`` is off."""
     rid2 = row_id2 if row_id2 is not None else F.lit(None).cast("bigint")
-    return (tagged.filter(F.size(BROKEN) > 0)
+    out = (tagged.filter(F.size(BROKEN) > 0)
             .select(F.lit(table).alias("table_name"), row_id.cast("bigint").alias("row_id"),
                     rid2.cast("bigint").alias("row_id2"), F.explode(BROKEN).alias("b"))
-            .select("table_name", "row_id", "row_id2", "b.rule", "b.column_name")
-            .dropDuplicates())
+            .select("table_name", "row_id", "row_id2", "b.rule", "b.column_name"))
+    return out.dropDuplicates() if merge else out
 
 
 def not_null_rules(columns: Sequence[str]) -> list[Rule]:
@@ -72,11 +72,11 @@ def flag_missing_parent(rows: DataFrame, column: str, parent_keys: DataFrame,
                         flag: str) -> DataFrame:
     """Add boolean ``flag``: true when non-null ``column`` names no row of ``parent_keys``.
 
-    ``parent_keys`` holds one distinct key column.  A left join with a hit
-    marker keeps the child rows one-to-one.
+    ``parent_keys`` holds one key column without repeats (an accepted table's
+    key), so the left join with a hit marker keeps the child rows one-to-one.
     """
     pk = f"{flag}_pk"
-    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias(pk)).distinct()
+    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias(pk))
     joined = rows.join(parents, rows[column] == parents[pk], "left")
     return (joined.withColumn(flag, F.col(column).isNotNull() & F.col(pk).isNull())
             .drop(pk))

@@ -19,130 +19,130 @@ from labledger.plans.lab import Lab
 
 def student_scenario_final_grades(spark: SparkSession, path: str) -> DataFrame:
     """Per student and scenario: mean grade, bonus total, clamped final; sorted by name."""
-    return views.sorted_by_name(Lab(spark, path).scenario_grades)
+    return views.sorted_by_name(Lab.stored(spark, path).scenario_grades)
 
 
 def group_leaderboard(spark: SparkSession, path: str) -> DataFrame:
     """Per group: grade rows, rounded mean final grade and dense rank."""
-    return Lab(spark, path).leaderboard
+    return Lab.stored(spark, path).leaderboard
 
 
 # Reports over the views --------------------------------------------------------
 
 def top_advanced_students(spark: SparkSession, path: str) -> DataFrame:
-    return reports.top_students(Lab(spark, path).scenario_grades, "advanced", 5)
+    return reports.top_students(Lab.stored(spark, path).scenario_grades, "advanced", 5)
 
 
 def top_students_by_level(spark: SparkSession, path: str) -> DataFrame:
-    return reports.top_students_by_level(Lab(spark, path).scenario_grades, 5)
+    return reports.top_students_by_level(Lab.stored(spark, path).scenario_grades, 5)
 
 
 def hard_scenario_masters(spark: SparkSession, path: str) -> DataFrame:
-    return reports.hard_scenario_masters(Lab(spark, path).scenario_grades)
+    return reports.hard_scenario_masters(Lab.stored(spark, path).scenario_grades)
 
 
 def level_grade_summary(spark: SparkSession, path: str) -> DataFrame:
-    return reports.level_grade_summary(Lab(spark, path).scenario_grades)
+    return reports.level_grade_summary(Lab.stored(spark, path).scenario_grades)
 
 
 def approx_scenario_grade_quantiles(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import approx
-    return approx.scenario_grade_quantiles(Lab(spark, path).scenario_grades)
+    return approx.scenario_grade_quantiles(Lab.stored(spark, path).scenario_grades)
 
 
 # Reports over the accepted tables ------------------------------------------------
 
 def above_average_groups(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.above_average_groups(lab.accepted("instructors"), lab.accepted("student_groups"),
                                         lab.accepted("exercises"), lab.grades)
 
 
 def students_completing_all(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.students_completing_all(lab.accepted("students"), lab.accepted("student_groups"),
                                            lab.accepted("exercises"), lab.accepted("attack_scenarios"))
 
 
 def scenarios_by_type(spark: SparkSession, path: str) -> DataFrame:
-    return reports.scenarios_by_type(Lab(spark, path).accepted("attack_scenarios"))
+    return reports.scenarios_by_type(Lab.stored(spark, path).accepted("attack_scenarios"))
 
 
 def scenarios_by_level(spark: SparkSession, path: str) -> DataFrame:
-    return reports.scenarios_by_level(Lab(spark, path).accepted("attack_scenarios"))
+    return reports.scenarios_by_level(Lab.stored(spark, path).accepted("attack_scenarios"))
 
 
 def most_used_cves(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.most_used_cves(lab.accepted("cves"), lab.accepted("attack_scenario_cves"),
                                   lab.accepted("attack_scenarios"), lab.accepted("exercises"),
                                   lab.grades)
 
 
 def vm_scenario_counts(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.vm_scenario_counts(lab.accepted("vms"), lab.vm_links)
 
 
 def exercise_early_flags(spark: SparkSession, path: str) -> DataFrame:
-    return reports.exercise_early_flags(Lab(spark, path).timing)
+    return reports.exercise_early_flags(Lab.stored(spark, path).timing)
 
 
 def early_finish_rates(spark: SparkSession, path: str) -> DataFrame:
-    return reports.early_finish_rates(Lab(spark, path).timing)
+    return reports.early_finish_rates(Lab.stored(spark, path).timing)
 
 
 def instructor_overview(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.instructor_overview(lab.accepted("instructors"), lab.accepted("student_groups"),
                                        lab.accepted("attack_scenarios"), lab.lab_reservations)
 
 
 def report_turnaround(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.report_turnaround(lab.accepted("reports"), lab.accepted("exercises"))
 
 
 def group_scenario_coverage(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.group_scenario_coverage(lab.accepted("exercises"), lab.accepted("attack_scenarios"))
 
 
 def cve_group_exposure(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.cve_group_exposure(lab.accepted("cves"), lab.accepted("attack_scenario_cves"),
                                       lab.accepted("exercises"))
 
 
 def foreign_group_submissions(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.foreign_group_submissions(lab.accepted("students"), lab.accepted("exercises"),
                                              lab.accepted("reports"), lab.raw["bonus_requests"])
 
 
 def status_grade_mismatch(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.status_grade_mismatch(lab.accepted("reports"), lab.grades)
 
 
 def multi_report_exercises(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.multi_report_exercises(lab.accepted("exercises"), lab.accepted("reports"), lab.grades)
 
 
 def student_transcript(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.student_transcript(lab.accepted("students"), lab.accepted("exercises"),
                                       lab.accepted("reports"), lab.grades, lab.bonuses)
 
 
 def vm_exercise_load(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.vm_exercise_load(lab.accepted("vms"), lab.accepted("exercises"))
 
 
 def final_grade_histogram(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.final_grade_histogram(lab.grades, lab.accepted("exercises"))
 
 
@@ -150,61 +150,61 @@ def final_grade_histogram(spark: SparkSession, path: str) -> DataFrame:
 
 def grade_finalization(spark: SparkSession, path: str) -> DataFrame:
     """Every distinct raw grade row with its final grade derived."""
-    return grading.distinct_grades(Lab(spark, path).raw["grades"])
+    return grading.distinct_grades(Lab.stored(spark, path).raw["grades"])
 
 
 def bonus_award(spark: SparkSession, path: str) -> DataFrame:
-    return Lab(spark, path).awarded
+    return Lab.stored(spark, path).awarded
 
 
 def bonus_outcome_summary(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reports.bonus_outcome_summary(lab.awarded, lab.accepted("exercises"))
 
 
 def bonus_grades_numbering(spark: SparkSession, path: str) -> DataFrame:
-    return grading.number_bonuses(Lab(spark, path).bonuses)
+    return grading.number_bonuses(Lab.stored(spark, path).bonuses)
 
 
 def bonus_update_reapply(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return grading.reapply_bonus(lab.bonuses, lab.accepted("exercises"), lab.accepted("attack_scenarios"))
 
 
 def bonus_ledger(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return grading.bonus_ledger(lab.bonuses, lab.accepted("students"), lab.accepted("exercises"))
 
 
 # Reservations -------------------------------------------------------------------------
 
 def reservation_conflicts(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reservations.reservation_conflicts(lab.raw["reservation_requests"], lab.accepted("instructors"))
 
 
 def reservation_admission(spark: SparkSession, path: str) -> DataFrame:
-    return Lab(spark, path).admission
+    return Lab.stored(spark, path).admission
 
 
 def reservation_overlap_islands(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reservations.reservation_overlap_islands(lab.raw["reservation_requests"],
                                                     lab.accepted("instructors"))
 
 
 def reservation_overlap_pairs(spark: SparkSession, path: str) -> DataFrame:
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return reservations.reservation_overlap_pairs(lab.raw["reservation_requests"],
                                                   lab.accepted("instructors"))
 
 
 def lab_utilization(spark: SparkSession, path: str) -> DataFrame:
-    return reservations.lab_utilization(Lab(spark, path).lab_reservations)
+    return reservations.lab_utilization(Lab.stored(spark, path).lab_reservations)
 
 
 def reservation_extension_update(spark: SparkSession, path: str) -> DataFrame:
-    return reservations.extend_reservations(Lab(spark, path).lab_reservations)
+    return reservations.extend_reservations(Lab.stored(spark, path).lab_reservations)
 
 
 # Loading, checks and merges ----------------------------------------------------------
@@ -223,62 +223,66 @@ def run_bulk_load(spark: SparkSession, path: str, output: str) -> tuple[dict[str
     """
     from labledger.model import LOAD_ORDER
     from labledger.plans.load import BulkLoad
-    from labledger.sources.store import write_once
+    from labledger.sources.store import is_committed, write_once
     from labledger.sources.tables import RawTables
 
-    def store(table: str, df: DataFrame) -> DataFrame:
-        return write_once(df, f"{output}/{table}")
-
-    load = BulkLoad(RawTables(spark, path), store=store)
+    load = BulkLoad(RawTables(spark, path), store=output)
+    load.prepare()
     accepted = {t: load.accepted(t) for t in LOAD_ORDER}
-    quarantine = write_once(load.all_quarantine(), f"{output}/quarantine")
-    return accepted, quarantine
+    qpath = f"{output}/quarantine"
+    if is_committed(spark, qpath):
+        return accepted, spark.read.parquet(qpath)
+    return accepted, write_once(load.all_quarantine(), qpath)
 
 
 def lab_bulk_load(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Quarantine rows of the bulk load; accepted tables and quarantine are written."""
-    _, quarantine = run_bulk_load(spark, path, _out(spark, "lab_bulk_load", path, output))
+    """Quarantine rows of the bulk load; accepted tables and quarantine are written.
+
+    By default they are written to the shared store every other job reads.
+    """
+    from labledger.plans.lab import stored_root
+    _, quarantine = run_bulk_load(spark, path, output or stored_root(spark, path))
     return quarantine
 
 
 def quarantine_summary(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans.checks import quarantine_summary as summary
-    return summary(Lab(spark, path).load.all_quarantine())
+    return summary(Lab.stored(spark, path).quarantine)
 
 
 def check_required_columns(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import checks
-    return checks.check_required_columns(Lab(spark, path).raw)
+    return checks.check_required_columns(Lab.stored(spark, path).raw)
 
 
 def check_duplicate_keys(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import checks
-    return checks.check_duplicate_keys(Lab(spark, path).raw)
+    return checks.check_duplicate_keys(Lab.stored(spark, path).raw)
 
 
 def check_orphan_references(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import checks
-    return checks.check_orphan_references(Lab(spark, path).raw)
+    return checks.check_orphan_references(Lab.stored(spark, path).raw)
 
 
 def check_value_rules(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import checks
-    return checks.check_value_rules(Lab(spark, path).raw)
+    return checks.check_value_rules(Lab.stored(spark, path).raw)
 
 
 def check_enum_labels(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import checks
-    return checks.check_enum_labels(Lab(spark, path).raw)
+    return checks.check_enum_labels(Lab.stored(spark, path).raw)
 
 
 def check_text_and_times(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import checks
-    return checks.check_text_and_times(Lab(spark, path).raw)
+    return checks.check_text_and_times(Lab.stored(spark, path).raw)
 
 
 def duplicate_cve_entries(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import checks
-    return checks.duplicate_cve_entries(Lab(spark, path).raw["cves"])
+    return checks.duplicate_cve_entries(Lab.stored(spark, path).raw["cves"])
 
 
 def resent_row_merge(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
@@ -288,7 +292,7 @@ def resent_row_merge(spark: SparkSession, path: str, output: str | None = None)
     from labledger.plans import checks
     from labledger.sources.store import write_once
     out = _out(spark, "resent_row_merge", path, output)
-    raw = Lab(spark, path).raw
+    raw = Lab.stored(spark, path).raw
     for t in RAW_TABLES:
         write_once(checks.merge_resent_rows(raw, t).drop(VERSIONS), f"{out}/{t}")
     summary = checks.resent_row_summary(raw)
@@ -299,18 +303,18 @@ def resent_row_merge(spark: SparkSession, path: str, output: str | None = None)
 
 def approx_exercise_duration_quantiles(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import approx
-    return approx.exercise_duration_quantiles(Lab(spark, path).timing)
+    return approx.exercise_duration_quantiles(Lab.stored(spark, path).timing)
 
 
 def approx_distinct_report_authors(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import approx
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     return approx.distinct_report_authors(lab.accepted("reports"), lab.accepted("exercises"))
 
 
 def approx_heavy_bonus_requesters(spark: SparkSession, path: str) -> DataFrame:
     from labledger.plans import approx
-    return approx.heavy_bonus_requesters(Lab(spark, path).raw["bonus_requests"])
+    return approx.heavy_bonus_requesters(Lab.stored(spark, path).raw["bonus_requests"])
 
 
 # Deletes -------------------------------------------------------------------------------------
@@ -333,7 +337,7 @@ def run_delete(spark: SparkSession, path: str, table: str, key: int, job: str,
     """
     from labledger.plans.deletes import LABS, CascadeDelete
     from labledger.sources.store import write_once
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     db = stored_tables(lab)
     if table == LABS:
         keys = spark.range(key, key + 1).select(F.col("id").cast("bigint"))
@@ -377,7 +381,7 @@ def delete_blank_reports(spark: SparkSession, path: str, output: str | None = No
     """Blank reports, their blocking grades, and whether the one-statement delete went through."""
     from labledger.plans.deletes import delete_blank_reports as blank
     from labledger.sources.store import write_once
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     reports_ = lab.accepted("reports")
     result = blank(reports_, lab.grades)
     if result.filter(~F.col("deleted")).isEmpty():
@@ -392,8 +396,9 @@ def delete_blank_reports(spark: SparkSession, path: str, output: str | None = No
 # under its output folder, so a rerun resumes instead of starting over.
 
 def _static(spark: SparkSession, path: str, output: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
-    from labledger.streaming.common import static_tables
-    return static_tables(Lab(spark, path).accepted, output, tables)
+    """Accepted tables a stream is judged against, as written by the shared store."""
+    lab = Lab.stored(spark, path)
+    return {t: lab.accepted(t) for t in tables}
 
 
 def grade_stream_finalization(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
@@ -439,13 +444,13 @@ def report_intake_stream(spark: SparkSession, path: str, output: str | None = No
 # Stored-table writers -----------------------------------------------------------------------
 
 def late_bonus_requests(spark: SparkSession, path: str) -> DataFrame:
-    return grading.late_bonus_requests(Lab(spark, path).raw["bonus_requests"])
+    return grading.late_bonus_requests(Lab.stored(spark, path).raw["bonus_requests"])
 
 
 def write_clustered_tables(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     from labledger.plans.refresh import clustered_tables
     from labledger.model import LAYOUTS
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     out = _out(spark, "write_clustered_tables", path, output)
     return clustered_tables({t: lab.accepted(t) for t in LAYOUTS}, out)
 
@@ -455,7 +460,7 @@ def incremental_exercise_append(spark: SparkSession, path: str, output: str | No
     """Store exercises starting before ``before`` (with their reports and grades), then
     append every distinct raw exercise, report and grade row as one new batch."""
     from labledger.plans.refresh import APPEND_TABLES, append_batch, initial_store
-    lab = Lab(spark, path)
+    lab = Lab.stored(spark, path)
     stored_root = f"{_out(spark, 'incremental_exercise_append', path, output)}/stored"
     initial_store(lab, stored_root, before)
     batch = {t: lab.raw[t].dropDuplicates() for t in APPEND_TABLES}

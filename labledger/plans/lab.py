@@ -13,27 +13,68 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labledger.model import RAW_TABLES
 from labledger.plans import grading, reports, reservations, views
 from labledger.plans.load import BulkLoad
-from labledger.sources.tables import RawTables
+from labledger.sources.store import is_committed, shared_root, source_fingerprint, write_once
+from labledger.sources.tables import RawTables, table_path
+
+
+def stored_root(spark: SparkSession, root: str) -> str:
+    """Folder of the tables derived from the raw tables in ``root``.
+
+    It lives in the cluster's shared folder and is keyed by a fingerprint of
+    the raw files, so every job over the same inputs reads the same validated
+    tables, and changed inputs get a new folder.
+    """
+    paths = [table_path(root, t) for t in RAW_TABLES]
+    return f"{shared_root(spark)}/labledger/stored/{source_fingerprint(spark, paths)}"
 
 
 class Lab:
     def __init__(self, spark: SparkSession, root: str,
-                 accepted_tables: dict[str, DataFrame] | None = None):
+                 accepted_tables: dict[str, DataFrame] | None = None,
+                 store: str | None = None):
         """``accepted_tables`` (optional) are already validated tables, e.g. read back
-        from a bulk load's output; they replace the in-plan validation."""
+        from a bulk load's output; they replace the in-plan validation.
+
+        ``store`` (optional) is a folder where validated and derived tables are
+        written once and read back: each table then scans its parents' written
+        rows instead of re-running their validation, and later jobs reuse them.
+        Without it every table is a pure plan over the raw tables.
+        """
         self.spark = spark
         self.root = root
         self.raw = RawTables(spark, root)
-        self.load = BulkLoad(self.raw)
+        self.store = store
+        self.load = BulkLoad(self.raw, store=store)
         self.given = accepted_tables or {}
 
+    @classmethod
+    def stored(cls, spark: SparkSession, root: str) -> "Lab":
+        """A Lab whose derived tables live in the shared folder (see ``stored_root``)."""
+        return cls(spark, root, store=stored_root(spark, root))
+
+    def _keep(self, name: str, build) -> DataFrame:
+        """The derived table ``name``: read when already written, else built and written."""
+        if not self.store:
+            return build()
+        path = f"{self.store}/{name}"
+        if is_committed(self.spark, path):
+            return self.spark.read.parquet(path)
+        return write_once(build(), path)
+
     def accepted(self, table: str) -> DataFrame:
         if table in self.given:
             return self.given[table]
+        self.load.prepare((table,))
         return self.load.accepted(table)
 
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """Rows the bulk load rejects, one per broken rule."""
+        return self._keep("quarantine", self.load.all_quarantine)
+
     @cached_property
     def grades(self) -> DataFrame:
         """Accepted grades with their derived final grade."""
@@ -45,8 +86,9 @@ class Lab:
 
     @cached_property
     def awarded(self) -> DataFrame:
-        return grading.award_bonus(self.raw["bonus_requests"], self.accepted("exercises"),
-                                   self.accepted("attack_scenarios"), self.accepted("students"))
+        return self._keep("bonus_judgments", lambda: grading.award_bonus(
+            self.raw["bonus_requests"], self.accepted("exercises"),
+            self.accepted("attack_scenarios"), self.accepted("students")))
 
     @cached_property
     def bonuses(self) -> DataFrame:
@@ -55,8 +97,8 @@ class Lab:
 
     @cached_property
     def admission(self) -> DataFrame:
-        return reservations.reservation_admission(self.raw["reservation_requests"],
-                                                  self.accepted("instructors"))
+        return self._keep("reservation_outcomes", lambda: reservations.reservation_admission(
+            self.raw["reservation_requests"], self.accepted("instructors")))
 
     @cached_property
     def lab_reservations(self) -> DataFrame:
@@ -66,9 +108,9 @@ class Lab:
     @cached_property
     def scenario_grades(self) -> DataFrame:
         """The per-student scenario grade view, unsorted."""
-        return views.student_scenario_final_grades(
+        return self._keep("student_scenario_final_grades", lambda: views.student_scenario_final_grades(
             self.accepted("students"), self.accepted("student_groups"), self.accepted("exercises"),
-            self.accepted("attack_scenarios"), self.grades, self.bonuses)
+            self.accepted("attack_scenarios"), self.grades, self.bonuses))
 
     @cached_property
     def leaderboard(self) -> DataFrame:

@@ -22,6 +22,7 @@ Accepted grades are stored with their derived final grade.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,9 @@ from labledger.model import (
     required_columns,
 )
 from labledger.operators.dedupe import VERSIONS, merge_copies
+from labledger.sources.store import is_committed, write_once
 from labledger.operators.validate import (
+    BROKEN,
     Rule,
     cut_to_limits,
     flag_missing_parent,
@@ -54,6 +57,9 @@ from labledger.operators.validate import (
 )
 
 
+VALID = "valid"
+
+
 def _value_rules(table: str) -> list[Rule]:
     """Rules on a single row's values (parse, enum and check)."""
     rules: list[Rule] = []
@@ -87,13 +93,14 @@ class BulkLoad:
     """
 
     def __init__(self, raw: Mapping[str, DataFrame],
-                 store: Callable[[str, DataFrame], DataFrame] | None = None,
+                 store: str | None = None,
                  parent_keys: Callable[[str], DataFrame | None] | None = None):
-        """``store`` (optional) writes an accepted table and returns it read back; later
-        tables then check their foreign keys against the written rows.
-        ``parent_keys`` (optional) gives the key set a parent table offers to
-        foreign keys (for example stored rows plus an accepted batch); when it
-        returns None the parent's accepted rows are used."""
+        """``store`` (optional) is a folder where each accepted table is written once
+        and read back; a table already committed there is read without building
+        its validation plan, and children check their foreign keys against the
+        written rows.  ``parent_keys`` (optional) gives the key set a parent
+        table offers to foreign keys (for example stored rows plus an accepted
+        batch); when it returns None the parent's accepted rows are used."""
         self.raw = raw
         self.store = store
         self.parent_keys = parent_keys
@@ -134,27 +141,82 @@ class BulkLoad:
         self._tagged[table] = tagged
         return tagged
 
+    def _finish(self, table: str, rows: DataFrame) -> DataFrame:
+        """Values as stored: names cut to their limits, grades with their final grade."""
+        rows = cut_to_limits(rows, LENGTH_LIMITS.get(table, {}))
+        if table == "grades":
+            rows = rows.withColumn("final_grade", final_grade("report_grade", "exercise_grade"))
+        return rows
+
+    def _written(self, table: str) -> DataFrame:
+        """The table's validated rows, written once in one pass under ``valid=true|false``.
+
+        Accepted rows and rejected rows (with the rules they break) come from the
+        same scan and dedupe, so validation runs once per table.
+        """
+        path = f"{self.store}/{table}"
+        spark = self.raw[table].sparkSession
+        if not is_committed(spark, path):
+            tagged = self._finish(table, self._tag(table))
+            tagged = tagged.withColumn(VALID, F.size(BROKEN) == 0)
+            write_once(tagged, path, partition_by=(VALID,))
+        return spark.read.parquet(path).withColumn(VALID, F.col(VALID).cast("boolean"))
+
     def accepted(self, table: str) -> DataFrame:
         """Rows of ``table`` that break no rule, as they are stored."""
-        if table not in self._accepted:
-            rows = passed(self._tag(table))
-            rows = cut_to_limits(rows, LENGTH_LIMITS.get(table, {}))
-            if table == "grades":
-                rows = rows.withColumn("final_grade", final_grade("report_grade", "exercise_grade"))
-            cols = [f.name for f in RAW_SCHEMAS[table].fields]
-            rows = rows.select(*cols)
-            if self.store is not None:
-                rows = self.store(table, rows)
-            self._accepted[table] = rows
-        return self._accepted[table]
-
-    def quarantine(self, table: str) -> DataFrame:
+        if table in self._accepted:
+            return self._accepted[table]
+        cols = [f.name for f in RAW_SCHEMAS[table].fields]
+        if self.store is not None:
+            rows = self._written(table).filter(F.col(VALID)).select(*cols)
+        else:
+            rows = self._finish(table, passed(self._tag(table))).select(*cols)
+        self._accepted[table] = rows
+        return rows
+
+    def quarantine(self, table: str, merge: bool = True) -> DataFrame:
         rid, rid2 = row_ids(table)
-        return quarantine_rows(self._tag(table), table, rid, rid2)
+        if self.store is not None:
+            return quarantine_rows(self._written(table).filter(~F.col(VALID)), table, rid, rid2, merge)
+        return quarantine_rows(self._tag(table), table, rid, rid2, merge)
+
+    def prepare(self, tables: tuple[str, ...] = LOAD_ORDER, threads: int = 4) -> None:
+        """Write ``tables`` and their ancestors, running tables of one level concurrently.
+
+        A table's level is one more than its deepest parent's, so every table in
+        a level only needs tables that are already written.  Spark runs jobs
+        submitted from several threads side by side, which overlaps their
+        scheduling latency.  Without a store there is nothing to prepare.
+        """
+        if self.store is None:
+            return
+        needed: set[str] = set()
+
+        def visit(t: str) -> None:
+            if t in needed:
+                return
+            needed.add(t)
+            for fk in load_foreign_keys(t):
+                visit(fk.parent)
+        for t in tables:
+            visit(t)
+        levels: dict[str, int] = {}
+        for t in LOAD_ORDER:
+            parents = [levels[fk.parent] for fk in load_foreign_keys(t)]
+            levels[t] = 1 + max(parents, default=-1)
+        for level in sorted(set(levels.values())):
+            batch = [t for t in LOAD_ORDER if t in needed and levels[t] == level]
+            if len(batch) == 1:
+                self._written(batch[0])
+            elif batch:
+                with ThreadPoolExecutor(max_workers=min(threads, len(batch))) as pool:
+                    list(pool.map(self._written, batch))
 
     def all_quarantine(self) -> DataFrame:
-        frames = [self.quarantine(t) for t in LOAD_ORDER]
+        """Quarantine rows of every table; copies are merged once after the union."""
+        self.prepare()
+        frames = [self.quarantine(t, merge=False) for t in LOAD_ORDER]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out
+        return out.dropDuplicates()

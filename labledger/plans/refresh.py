@@ -62,7 +62,8 @@ def append_batch(spark: SparkSession, full: BulkLoad, batch: Mapping[str, DataFr
 
     def parent_keys(table: str) -> DataFrame | None:
         if table in APPEND_TABLES:
-            return stored[table].select("id").unionByName(holder["load"].accepted(table).select("id"))
+            return (stored[table].select("id")
+                    .unionByName(holder["load"].accepted(table).select("id")).distinct())
         return full.accepted(table).select("id")
 
     load = BulkLoad(raw, parent_keys=parent_keys)

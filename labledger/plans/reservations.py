@@ -30,7 +30,7 @@ EXTENSION_MINUTES = 30
 
 def classify_validity(requests: DataFrame, instructors: DataFrame) -> DataFrame:
     """Add boolean ``valid`` to each request."""
-    known = instructors.select(F.col("id").alias("_iid")).distinct()
+    known = instructors.select(F.col("id").alias("_iid"))
     r = requests.join(known, requests["instructor_id"] == known["_iid"], "left")
     valid = (F.coalesce(F.col("end_time") > F.col("start_time"), F.lit(False))
              & ~(F.col("instructor_id").isNotNull() & F.col("_iid").isNull()))

@@ -67,3 +67,23 @@ def write_once(df: DataFrame, path: str, *, partition_by: Sequence[str] = (),
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def source_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short digest of the paths' sizes and modification times (files or folders).
+
+    Derived tables are stored under this digest, so a changed input never
+    reuses tables built from its earlier contents.
+    """
+    import hashlib
+
+    digest = hashlib.sha256()
+    for path in paths:
+        fs, hpath = _filesystem(spark, path)
+        if not fs.exists(hpath):
+            digest.update(f"{path}:missing".encode())
+            continue
+        for status in fs.listStatus(hpath):
+            digest.update(f"{status.getPath().getName()}:{status.getLen()}:"
+                          f"{status.getModificationTime()}".encode())
+    return digest.hexdigest()[:20]
