@@ -37,7 +37,8 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("labledger-tests")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.shuffle.partitions", "4")
+               .config("spark.default.parallelism", "4")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
