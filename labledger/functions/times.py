@@ -36,9 +36,11 @@ def needed_seconds(text: Column | str) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     ok = t.rlike(_NEEDED_TIME)
-    h = F.regexp_extract(t, _NEEDED_TIME, 1).cast("int")
-    m = F.regexp_extract(t, _NEEDED_TIME, 2).cast("int")
+    # try_cast: the parts of a non-matching text are empty strings, and Spark
+    # may evaluate shared casts before the match test guards them.
+    h = F.regexp_extract(t, _NEEDED_TIME, 1).try_cast("int")
+    m = F.regexp_extract(t, _NEEDED_TIME, 2).try_cast("int")
     s_txt = F.regexp_extract(t, _NEEDED_TIME, 4)
-    s = F.when(s_txt == "", F.lit(0)).otherwise(s_txt.cast("int"))
+    s = F.when(s_txt == "", F.lit(0)).otherwise(s_txt.try_cast("int"))
     total = h.cast("bigint") * 3600 + m * 60 + s
     return F.when(ok & (m < 60) & (s < 60) & (total <= 24 * 3600), total)

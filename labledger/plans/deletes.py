@@ -90,8 +90,15 @@ class CascadeDelete:
         grades = self.survivors("grades")
         return grades.join(gone, grades["report_id"] == gone["_rid"], "left_semi").select("id")
 
-    def effects(self) -> DataFrame:
-        """Affected rows, or only the blocking grades when the delete is blocked."""
+    def _all_effects(self) -> DataFrame:
+        """Every deleted, nulled and blocking row, computed once and checkpointed.
+
+        The result is small next to the tables (only affected keys), and every
+        later step (the report, the blocked check, the rewritten tables) reads
+        it instead of re-deriving the cascade.
+        """
+        if getattr(self, "_effects", None) is not None:
+            return self._effects
         frames = []
         for t, keys in self.deleted.items():
             if t == LABS:
@@ -106,31 +113,45 @@ class CascadeDelete:
                                       F.lit(None).cast("bigint").alias("row_id2"),
                                       F.lit("set_null").alias("effect"),
                                       F.lit(column).alias("column_name")))
-        changes = frames[0]
+        frames.append(self.blocking_grades().select(
+            F.lit("grades").alias("table_name"), F.col("id").alias("row_id"),
+            F.lit(None).cast("bigint").alias("row_id2"), F.lit("blocked").alias("effect"),
+            F.lit(None).cast("string").alias("column_name")))
+        out = frames[0]
         for f in frames[1:]:
-            changes = changes.unionByName(f)
-        blocking = self.blocking_grades()
-        n_blocking = blocking.agg(F.count(F.lit(1))).scalar()
-        blocked = blocking.select(F.lit("grades").alias("table_name"), F.col("id").alias("row_id"),
-                                  F.lit(None).cast("bigint").alias("row_id2"),
-                                  F.lit("blocked").alias("effect"),
-                                  F.lit(None).cast("string").alias("column_name"))
-        return (blocked.filter(n_blocking > 0)
-                .unionByName(changes.filter(n_blocking == 0)))
+            out = out.unionByName(f)
+        self._effects = out.checkpoint()
+        return self._effects
+
+    def is_blocked(self) -> bool:
+        return not self._all_effects().filter(F.col("effect") == "blocked").isEmpty()
+
+    def effects(self) -> DataFrame:
+        """Affected rows, or only the blocking grades when the delete is blocked."""
+        everything = self._all_effects()
+        blocked = everything.filter(F.col("effect") == "blocked")
+        if self.is_blocked():
+            return blocked
+        return everything.filter(F.col("effect") != "blocked")
 
     def changed_tables(self) -> dict[str, DataFrame]:
         """Every stored table after the delete (survivors with set-null columns cleared)."""
+        everything = self._all_effects()
         out = {}
         for t, rows in self.db.items():
-            rows = self.survivors(t)
-            for table, column, keys in self.nulled:
+            k = list(_key(t))
+            gone = everything.filter((F.col("table_name") == t) & (F.col("effect") == "deleted"))
+            gone = gone.select(*[F.col(c).alias(n) for c, n in zip(("row_id", "row_id2"), k)])
+            rows = rows.join(gone, k, "left_anti")
+            for table, column, _ in self.nulled:
                 if table != t:
                     continue
-                hit = keys.select(F.col("id").alias("_nid")).withColumn("_null_" + column, F.lit(True))
+                hit = (everything.filter((F.col("table_name") == t) & (F.col("column_name") == column))
+                       .select(F.col("row_id").alias("_nid"), F.lit(True).alias("_hit")))
                 rows = (rows.join(hit, rows["id"] == hit["_nid"], "left")
-                        .withColumn(column, F.when(F.col("_null_" + column), F.lit(None))
+                        .withColumn(column, F.when(F.col("_hit"), F.lit(None))
                                     .otherwise(F.col(column)).cast(rows.schema[column].dataType))
-                        .drop("_nid", "_null_" + column))
+                        .drop("_nid", "_hit"))
             out[t] = rows
         return out
 

@@ -345,7 +345,7 @@ def run_delete(spark: SparkSession, path: str, table: str, key: int, job: str,
         keys = db[table].filter(F.col("id") == F.lit(key)).select("id")
     delete = CascadeDelete(db, table, keys)
     effects = delete.effects()
-    if delete.blocking_grades().isEmpty():
+    if not delete.is_blocked():
         out = _out(spark, job, path, output)
         for name, rows in delete.changed_tables().items():
             write_once(rows, f"{out}/{name}")

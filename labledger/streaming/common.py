@@ -26,11 +26,20 @@ from labledger.sources.store import exists, write_once
 BATCH = "batch"
 
 
+MAX_FILES_PER_TRIGGER = "labledger.stream.maxFilesPerTrigger"
+
+
 def table_stream(spark: SparkSession, root: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of ``<root>/<table>.parquet*`` as a stream under the declared schema.
+
+    ``max_files_per_trigger`` (or the session setting
+    ``labledger.stream.maxFilesPerTrigger``) bounds each micro-batch.
+    """
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = max_files_per_trigger or spark.conf.get(MAX_FILES_PER_TRIGGER, None)
+    if limit:
+        reader = reader.option("maxFilesPerTrigger", int(limit))
     return reader.parquet(f"{root.rstrip('/')}/{table}.parquet*")
 
 
