@@ -171,7 +171,9 @@ def admit_first_come(periods: DataFrame, chunk_micros: int = MICROS_PER_DAY) ->
     A refused request blocks nobody.  Single-request islands are admitted with
     a plain projection; only contested islands go through Python.
     """
-    isl = overlap_islands(periods, chunk_micros)
+    # Both branches below read the islands; checkpointing them computes the scan once.
+    isl = overlap_islands(periods, chunk_micros).select("id", "lab_id", "island_no", "island_size",
+                                                         "_s", "_e").checkpoint()
     alone = isl.filter(F.col("island_size") == 1).select("id", F.lit(ADMITTED).alias("outcome"))
     contested = (isl.filter(F.col("island_size") > 1)
                  .select("lab_id", "island_no", "id", "_s", "_e")

@@ -103,3 +103,12 @@ def test_half_away_rounding_of_ratios(spark):
     df = spark.createDataFrame([c[:2] for c in cases], "n bigint, d bigint")
     got = [r.q for r in df.select(round_ratio_half_away(F.col("n"), F.col("d")).alias("q")).collect()]
     assert got == [c[2] for c in cases]
+
+
+def test_merge_copies_counts_versions_and_collapses_hot_copies(spark):
+    from labledger.operators.dedupe import VERSIONS, merge_copies
+    rows = [(1, "a")] * 5000 + [(2, "b"), (2, "b"), (3, "c"), (3, "C"), (None, "x"), (None, "y")]
+    df = spark.createDataFrame(rows, "id bigint, v string").repartition(8)
+    got = sorted((r.id if r.id is not None else -1, r.v, r[VERSIONS])
+                 for r in merge_copies(df, ["id"]).collect())
+    assert got == [(-1, "x", 2), (-1, "y", 2), (1, "a", 1), (2, "b", 1), (3, "C", 2), (3, "c", 2)]
