@@ -38,3 +38,8 @@ def test_level_filter_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(scenario_level), EqualTo(scenario_level,advanced)]" in text
     text = plan_text(reports.scenarios_by_type(lab.accepted("attack_scenarios")))
     assert "ReadSchema: struct<type:string>" in text
+
+
+def test_top_k_per_level_limits_before_the_shuffle(spark):
+    text = plan_text(jobs.top_students_by_level(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in text and "Partial" in text
