@@ -110,6 +110,13 @@ ENUMS: dict[str, dict[str, tuple[str, ...]]] = {
     "attack_scenarios": {"level": LEVELS, "type": SCENARIO_TYPES},
 }
 
+# Declared defaults, applied to columns a batch of incoming rows omits.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "bonus_requests": {"bonus_grade": "0.00"},
+    "reports": {"status": "submitted"},
+    "grades": {"exercise_grade": "0.00", "report_grade": "0.00"},
+}
+
 # Allowed report states.
 REPORT_STATUSES: tuple[str, ...] = ("submitted", "under_review", "graded")
 

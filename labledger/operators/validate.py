@@ -80,3 +80,23 @@ def flag_missing_parent(rows: DataFrame, column: str, parent_keys: DataFrame,
     joined = rows.join(parents, rows[column] == parents[pk], "left")
     return (joined.withColumn(flag, F.col(column).isNotNull() & F.col(pk).isNull())
             .drop(pk))
+
+
+def apply_defaults(rows: DataFrame, table: str) -> DataFrame:
+    """Complete incoming rows to the table's schema.
+
+    A column the rows omit takes its declared default, or null when it has
+    none; a column that is present keeps its values, explicit nulls included.
+    """
+    from labledger.model import DEFAULTS, RAW_SCHEMAS
+    schema = RAW_SCHEMAS[table]
+    defaults = DEFAULTS.get(table, {})
+    present = set(rows.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).cast(field.dataType))
+        else:
+            value = defaults.get(field.name)
+            cols.append(F.lit(value).cast(field.dataType).alias(field.name))
+    return rows.select(*cols)

@@ -120,3 +120,22 @@ class Lab:
     @cached_property
     def vm_links(self) -> DataFrame:
         return reports.scenario_vm_links(self.accepted("exercises"))
+
+
+def register_lab_views(lab: Lab) -> list[str]:
+    """Expose the raw tables, the accepted tables and both views by name for Spark SQL.
+
+    Raw tables keep their names; accepted ones are ``accepted_<table>``; the
+    views are ``student_scenario_final_grades`` and ``group_leaderboard``.
+    """
+    from labledger.model import LOAD_ORDER
+    names = []
+    for t in RAW_TABLES:
+        lab.raw[t].createOrReplaceTempView(t)
+        names.append(t)
+    for t in LOAD_ORDER:
+        lab.accepted(t).createOrReplaceTempView(f"accepted_{t}")
+        names.append(f"accepted_{t}")
+    lab.scenario_grades.createOrReplaceTempView("student_scenario_final_grades")
+    lab.leaderboard.createOrReplaceTempView("group_leaderboard")
+    return names + ["student_scenario_final_grades", "group_leaderboard"]

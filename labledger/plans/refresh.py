@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from labledger.model import LAYOUTS, LOAD_ORDER, RAW_SCHEMAS
 from labledger.plans import grading, reports, reservations, views
 from labledger.plans.lab import Lab
+from labledger.operators.validate import apply_defaults
 from labledger.plans.load import BulkLoad
 from labledger.sources.store import write_once
 
@@ -50,12 +51,15 @@ def append_batch(spark: SparkSession, full: BulkLoad, batch: Mapping[str, DataFr
                  stored_root: str, batch_name: str) -> DataFrame:
     """Validate a batch of exercises, reports and grades against stored rows and append it.
 
+    Columns the batch omits take their declared defaults first.
+
     Outcome per batch row: duplicate (its id is already stored), rejected (it
     breaks a load rule, with foreign keys met by stored rows or accepted batch
     rows) or appended.  Appends go to ``<table>/batch=<batch_name>``; the stored
     set a batch is judged against excludes its own folder, so rerunning the
     same batch gives the same outcomes and appends nothing twice.
     """
+    batch = {t: apply_defaults(df, t) for t, df in batch.items()}
     stored = {t: _read_stored(spark, stored_root, t, batch_name) for t in APPEND_TABLES}
     raw = {t: (batch[t] if t in APPEND_TABLES else full.raw[t]) for t in RAW_SCHEMAS}
     holder: dict[str, BulkLoad] = {}

@@ -112,3 +112,27 @@ def test_merge_copies_counts_versions_and_collapses_hot_copies(spark):
     got = sorted((r.id if r.id is not None else -1, r.v, r[VERSIONS])
                  for r in merge_copies(df, ["id"]).collect())
     assert got == [(-1, "x", 2), (-1, "y", 2), (1, "a", 1), (2, "b", 1), (3, "C", 2), (3, "c", 2)]
+
+
+def test_defaults_fill_omitted_columns_only(spark):
+    from decimal import Decimal
+    from labledger.operators.validate import apply_defaults
+    omitted = spark.createDataFrame([(1, 10, 20)], "id bigint, exercise_id bigint, report_id bigint")
+    row = apply_defaults(omitted, "grades").collect()[0]
+    assert (row.exercise_grade, row.report_grade, row.final_grade) == (Decimal("0.00"), Decimal("0.00"), None)
+    explicit = spark.createDataFrame([(1, 10, Decimal("10"), 20, None)],
+                                     "id bigint, exercise_id bigint, exercise_grade decimal(4,2), "
+                                     "report_id bigint, report_grade decimal(4,2)")
+    assert apply_defaults(explicit, "grades").collect()[0].report_grade is None
+    status = apply_defaults(spark.createDataFrame([(1,)], "id bigint"), "reports").collect()[0].status
+    assert status == "submitted"
+
+
+def test_views_are_queryable_by_name(spark):
+    from labledger.plans.lab import Lab, register_lab_views
+    from tests.conftest import data_dir
+    names = register_lab_views(Lab.stored(spark, data_dir("sf0.001")))
+    assert "group_leaderboard" in names
+    top = spark.sql("SELECT group_id FROM group_leaderboard WHERE rank = 1").count()
+    assert top >= 1
+    assert spark.sql("SELECT count(*) AS n FROM accepted_grades").first().n > 0
