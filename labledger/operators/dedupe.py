@@ -2,17 +2,16 @@
 
 Identical copies are merged with a distinct whose partial aggregation runs
 before the shuffle, so even a row repeated a huge number of times collapses
-inside each map task and never piles up in one reducer.  Keys held by
-different rows are then found with a per-key count (also partially
-aggregated) and joined back; that set is normally tiny, so adaptive execution
-turns the join into a broadcast and the distinct rows are not shuffled again.
+inside each map task and never piles up in one reducer.  A window over the key
+then counts how many different rows share it; only distinct rows reach that
+second shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSIONS = "_versions"
@@ -21,13 +20,4 @@ VERSIONS = "_versions"
 def merge_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Distinct rows, with ``_versions`` = number of distinct rows sharing the key."""
     rows = df.dropDuplicates()
-    renamed = {k: f"_key_{i}" for i, k in enumerate(key)}
-    shared = (rows.groupBy(*[F.col(k).alias(renamed[k]) for k in key])
-              .agg(F.count(F.lit(1)).alias(VERSIONS))
-              .filter(F.col(VERSIONS) > 1))
-    cond = None
-    for k in key:
-        c = F.col(k).eqNullSafe(F.col(renamed[k]))
-        cond = c if cond is None else cond & c
-    joined = rows.join(shared, cond, "left")
-    return joined.select(*rows.columns, F.coalesce(F.col(VERSIONS), F.lit(1)).alias(VERSIONS))
+    return rows.withColumn(VERSIONS, F.count(F.lit(1)).over(Window.partitionBy(*key)))
