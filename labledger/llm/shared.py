@@ -56,3 +56,31 @@ def slices(sizes: np.ndarray, limit: int):
         total += size
     if start < len(sizes):
         yield start, len(sizes)
+
+
+def text_blocks(texts, limit: int):
+    """Consecutive lists of the strings of an Arrow array, each of about ``limit`` bytes; a text is never split."""
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    for start, end in slices(np.diff(ends), limit):
+        yield texts.slice(start, end - start).to_pylist()
+
+
+class Remembered:
+    """What a worker has worked out about the distinct chunks of texts; few chunks of a new text are new."""
+
+    def __init__(self, learn, limit: int):
+        self.learn, self.limit, self.known = learn, limit, {}
+
+    def cover(self, split: list[list[str]]) -> dict:
+        """A dictionary with every chunk of ``split``, filled by ``learn`` of those that are new.
+
+        Above the limit, only chunks that ``split`` holds stay known.
+        """
+        if len(self.known) > self.limit:
+            self.known = {c: self.known[c] for c in set().union(*split) if c in self.known}
+        fresh = set()
+        for chunks in split:
+            fresh.update(set(chunks).difference(self.known))
+        fresh = list(fresh)
+        self.known.update(zip(fresh, self.learn(fresh), strict=True))
+        return self.known
