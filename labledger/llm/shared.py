@@ -38,7 +38,7 @@ def bind(value: Column, use) -> Column:
 
 def words(text: Column) -> Column:
     """Array of the words of a text; null and blank texts have none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
 def digest(text: str) -> int:
@@ -84,3 +84,11 @@ class Remembered:
         fresh = list(fresh)
         self.known.update(zip(fresh, self.learn(fresh), strict=True))
         return self.known
+
+
+def sized(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` for the small side of a join: sent to all executors if it has at most ``rows`` rows.
+
+    A larger one is left to a shuffled join.  ``df`` should be cheap to count.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
