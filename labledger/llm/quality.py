@@ -19,7 +19,7 @@ from labledger.llm.shared import table
 BUCKETS, WIDTH, EPOCHS, RATE = 1 << 15, 8, 5, 20.0
 CHAR_GRAMS = (3, 4)
 #: Labelled documents that the classifier is fitted on, at most.
-SAMPLE = 4_000
+SAMPLE = 2_500
 #: One fold of this many is held out of training.
 FOLDS = 5
 ACCEPTED = 0.3
@@ -102,11 +102,14 @@ def fit(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str =
     found = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
              .join(F.broadcast(chosen), F.col("key") == F.col("labelled"))
              .select("key", "label", bagged("text").alias("bag"))
-             .select("key", "label", "bag.*").toPandas().sort_values(["key", "label"]))
-    if found.empty:
+             .select("key", "label", "bag.*").toArrow().sort_by([("key", "ascending"), ("label", "ascending")]))
+    if not len(found):
         return np.zeros(BUCKETS, np.float32)
-    bags = [(np.asarray(b), np.asarray(c, np.float32) / np.sum(c)) for b, c in
-            zip(found["buckets"], found["counts"], strict=True)]
+    lists = [found[name].combine_chunks() for name in ("buckets", "counts")]
+    offsets = lists[0].offsets.to_numpy()
+    buckets, counts = (x.values.to_numpy() for x in lists)
+    bags = [(buckets[a:b], (counts[a:b] / counts[a:b].sum()).astype(np.float32))
+            for a, b in zip(offsets, offsets[1:], strict=False)]
     return train(bags, found["label"].to_numpy())
 
 
