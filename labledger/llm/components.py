@@ -12,7 +12,7 @@ def _lowest_neighbour(edges: DataFrame) -> DataFrame:
     """Per node, the lowest of itself and its neighbours, dealt out anew so that a join can split a hot node."""
     return (edges.groupBy("node").agg(F.min("other").alias("low"))
             .select(F.col("node").alias("center"), F.least("node", "low").alias("low"))
-            .repartition("low"))
+            .repartition("center", "low"))
 
 
 def _linked_to_lowest(edges: DataFrame) -> DataFrame:

@@ -90,11 +90,11 @@ def scan_licenses(files: DataFrame, *, key: str, path: str, text: str) -> DataFr
     read = cut_lineage(files.select(F.col(key).alias("key"), F.col(path).alias("path"), held.alias("notices"),
                                     F.length(F.trim(text)).alias("chars")))
     notices = read.select(F.explode("notices").alias("notice")).distinct()
-    found = cut_lineage(recognise(notices)).repartition("likeness")
+    found = cut_lineage(recognise(notices)).repartition("notice", "likeness")
     lines = read.select("path", "chars", "notices", F.explode("notices").alias("line"))
     matched = lines.join(found, F.col("line") == F.col("notice"))
     best = F.max_by(F.struct("license", "likeness"), F.struct("likeness", "license"))
-    own = matched.groupBy(F.col("notices").alias("held")).agg(best.alias("own")).repartition("own")
+    own = matched.groupBy(F.col("notices").alias("held")).agg(best.alias("own")).repartition("held", "own")
     covering = matched.where(F.col("path").rlike(FILE_NAMES) | (2 * F.length("line") > F.col("chars")))
     by_folder = cut_lineage(covering.groupBy(folders(F.col("path"))[0].alias("folder")).agg(best.alias("from_folder")))
     # Each distinct folder looks upwards once, whatever the number of files in it.
@@ -102,7 +102,7 @@ def scan_licenses(files: DataFrame, *, key: str, path: str, text: str) -> DataFr
     above = inside.select("inside", F.posexplode(F.concat(F.array("inside"), F.when(F.col("inside") != "", folders(F.col("inside")))
                                                           .otherwise(F.array().cast("array<string>")))).alias("steps", "folder"))
     nearest = (above.join(by_folder, "folder").groupBy("inside").agg(F.min_by("from_folder", "steps").alias("inherited"))
-               .repartition("inherited"))
+               .repartition("inside", "inherited"))
     joined = (read.join(own, F.col("notices") == F.col("held"), "left")
               .join(nearest, folders(F.col("path"))[0] == F.col("inside"), "left"))
     chosen = F.coalesce("own", "inherited")

@@ -88,7 +88,7 @@ def judge_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                           text_counts(F.col(text)).alias("counts")).select("key", "host", "digest", "counts.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     shares = boilerplate_share(docs, text, host).select(
-        F.col("host").alias("of"), F.col("digest").alias("of_digest"), F.col("share").alias("boilerplate")).repartition("boilerplate")
+        F.col("host").alias("of"), F.col("digest").alias("of_digest"), F.col("share").alias("boilerplate")).repartition("of", "of_digest", "boilerplate")
     return (counted.join(shares, (F.col("digest") == F.col("of_digest")) & F.col("host").eqNullSafe(F.col("of")), "left")
             .withColumns({"boilerplate": F.coalesce("boilerplate", F.lit(0.0)), "base_failed": failed})
             .withColumn("kept", ~F.col("base_failed") & (1 - F.col("boilerplate") >= LEFT_SHARE))

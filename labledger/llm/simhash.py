@@ -226,7 +226,7 @@ def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
                .select("print", "first", "copies", F.coalesce("root", "print").alias("group")))
     # Rows alone in their component need no partner below.  The repartition lets the join split a hot group.
     groups = (grouped.groupBy("group").agg(F.min("first").alias("component"), F.sum("copies").alias("copies"))
-              .where("copies > 1").select("group", "component").repartition("component"))
+              .where("copies > 1").select("group", "component").repartition("group", "component"))
     shared = (grouped.select("print", "group").join(groups, "group")
               .select(F.col("print").alias("shared_print"), "component"))
     return (printed.join(shared, F.col("print") == F.col("shared_print"), "left")

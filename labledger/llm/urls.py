@@ -82,7 +82,7 @@ def score_addresses(addresses: DataFrame) -> DataFrame:
     counts = cut_lineage(grams.groupBy("gram").agg(
         F.sum((taught & F.col("ruling").eqNullSafe("allow")).cast("double")).alias("allowed"),
         F.sum((taught & F.col("ruling").eqNullSafe("block")).cast("double")).alias("blocked")))
-    odds = _blend(counts, ORDER).select("run", F.log(F.col("p_a") / F.col("p_b")).alias("odds")).repartition("odds")
+    odds = _blend(counts, ORDER).select("run", F.log(F.col("p_a") / F.col("p_b")).alias("odds")).repartition("run", "odds")
     return (grams.where(F.col("ruling").isNull() | F.col("held")).select("digest", "gram")
             .join(odds, F.col("gram") == F.col("run")).groupBy("digest").agg(F.avg("odds").alias("score")))
 
@@ -102,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, *, key: str =
     scores = cut_lineage(score_addresses(addresses))
     allowed = addresses.where("held and ruling = 'allow'").select("digest").join(scores, "digest")
     threshold = min(0.0, allowed.agg(F.percentile_approx("score", LOST, 10_000)).first()[0] or 0.0)
-    scores = scores.select(F.col("digest").alias("of"), "score").repartition("score")
+    scores = scores.select(F.col("digest").alias("of"), "score").repartition("of", "score")
     judged = F.when(F.coalesce("score", F.lit(0.0)) >= threshold, "allow").otherwise("block")
     return (split.join(scores, F.col("digest") == F.col("of"), "left")
             .select(F.col("key").alias(key), "host", "path", "rule", F.coalesce("ruling", judged).alias("verdict"), "score"))
