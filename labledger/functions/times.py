@@ -13,8 +13,8 @@ from labledger.functions.numeric import floor_div
 
 MICROS_PER_SECOND = 1_000_000
 
-# H:MM or H:MM:SS with one or two hour digits.
-_NEEDED_TIME = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+# H:MM or H:MM:SS with one or two hour digits; \z, unlike $, allows no line end after it.
+_NEEDED_TIME = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_range"
-DEFAULT_RANGES = 64
 
 
-def range_bounds(df: DataFrame, order_col: str, ranges: int = DEFAULT_RANGES) -> list:
-    """Sorted distinct cut points splitting ``order_col`` into about ``ranges`` equal parts."""
+def range_bounds(df: DataFrame, order_col: str, ranges: int | None = None) -> list:
+    """Sorted distinct cut points splitting ``order_col`` into about ``ranges`` equal parts.
+
+    By default there are as many parts as shuffle partitions.
+    """
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if ranges <= 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
@@ -38,7 +41,7 @@ def range_index(col: Column, bounds: list, base: int = 0) -> Column:
         range_index(col, bounds[mid + 1:], base + mid + 1))
 
 
-def with_ranges(df: DataFrame, order_col: str, ranges: int = DEFAULT_RANGES) -> DataFrame:
+def with_ranges(df: DataFrame, order_col: str, ranges: int | None = None) -> DataFrame:
     return df.withColumn(BUCKET, range_index(F.col(order_col), range_bounds(df, order_col, ranges)))
 
 
@@ -49,7 +52,7 @@ def _earlier_ranges(summary: DataFrame, value: str, agg) -> DataFrame:
 
 
 def number_in_order(df: DataFrame, order_col: str, out_col: str,
-                    ranges: int = DEFAULT_RANGES) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Add ``out_col`` = 1, 2, 3 ... following ``order_col`` (unique), with no gaps."""
     ranged = with_ranges(df, order_col, ranges)
     counts = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
@@ -62,7 +65,7 @@ def number_in_order(df: DataFrame, order_col: str, out_col: str,
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                       ranges: int = DEFAULT_RANGES) -> DataFrame:
+                       ranges: int | None = None) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col``."""
     ranged = with_ranges(df, order_col, ranges)
     maxima = ranged.groupBy(BUCKET).agg(F.max(value_col).alias("_m"))

@@ -60,10 +60,11 @@ def judge_bonus_requests(requests: DataFrame, exercises: DataFrame, scenarios: D
 
     Output: id, student_id, exercise_id, bonus_grade, outcome, stored_bonus.
     Requests are judged independently; nothing checks group membership.
+    ``students`` must hold each id once, as the accepted table does.
     """
     timing = exercise_timing(exercises, scenarios).select(
         F.col("exercise_id").alias("_eid"), "early")
-    known = students.select(F.col("id").alias("_stid")).distinct()
+    known = students.select(F.col("id").alias("_stid"))
     judged = (requests.join(timing, requests["exercise_id"] == timing["_eid"], "left")
               .join(known, requests["student_id"] == known["_stid"], "left"))
     rule = bonus_outcome(F.col("early"), F.col("bonus_grade"))

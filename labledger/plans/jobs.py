@@ -209,7 +209,21 @@ def reservation_extension_update(spark: SparkSession, path: str) -> DataFrame:
 
 # Loading, checks and merges ----------------------------------------------------------
 
+def _inputs(spark: SparkSession, path: str) -> str:
+    from labledger.model import RAW_TABLES
+    from labledger.sources.store import source_fingerprint
+    from labledger.sources.tables import table_path
+    return source_fingerprint(spark, [table_path(path, t) for t in RAW_TABLES])
+
+
 def _out(spark: SparkSession, job: str, path: str, output: str | None) -> str:
+    """Output folder of a job that writes its tables anew whenever its inputs change."""
+    from labledger.sources.store import output_root
+    return output or output_root(spark, job, path, _inputs(spark, path))
+
+
+def _kept_out(spark: SparkSession, job: str, path: str, output: str | None) -> str:
+    """Output folder of a job that adds to what it stored before."""
     from labledger.sources.store import output_root
     return output or output_root(spark, job, path)
 
@@ -403,32 +417,32 @@ def _static(spark: SparkSession, path: str, output: str, tables: tuple[str, ...]
 
 def grade_stream_finalization(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     from labledger.streaming.grades import finalize_grade_stream
-    return finalize_grade_stream(spark, path, _out(spark, "grade_stream_finalization", path, output))
+    return finalize_grade_stream(spark, path, _kept_out(spark, "grade_stream_finalization", path, output))
 
 
 def bonus_request_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     from labledger.streaming.requests import bonus_request_stream as run
-    out = _out(spark, "bonus_request_stream", path, output)
+    out = _kept_out(spark, "bonus_request_stream", path, output)
     static = _static(spark, path, out, ("exercises", "attack_scenarios", "students"))
     return run(spark, path, out, static)
 
 
 def reservation_request_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     from labledger.streaming.requests import reservation_request_stream as run
-    out = _out(spark, "reservation_request_stream", path, output)
+    out = _kept_out(spark, "reservation_request_stream", path, output)
     return run(spark, path, out, _static(spark, path, out, ("instructors",)))
 
 
 def leaderboard_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     from labledger.streaming.grades import leaderboard_stream as run
-    out = _out(spark, "leaderboard_stream", path, output)
+    out = _kept_out(spark, "leaderboard_stream", path, output)
     static = _static(spark, path, out, ("student_groups", "exercises", "reports"))
     return run(spark, path, out, static)
 
 
 def scenario_grades_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     from labledger.streaming.grades import scenario_grades_stream as run
-    out = _out(spark, "scenario_grades_stream", path, output)
+    out = _kept_out(spark, "scenario_grades_stream", path, output)
     static = _static(spark, path, out, ("students", "student_groups", "exercises",
                                         "attack_scenarios", "reports"))
     return run(spark, path, out, static)
@@ -436,7 +450,7 @@ def scenario_grades_stream(spark: SparkSession, path: str, output: str | None =
 
 def report_intake_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     from labledger.streaming.reports import intake_verdicts, report_intake_stream as run
-    out = _out(spark, "report_intake_stream", path, output)
+    out = _kept_out(spark, "report_intake_stream", path, output)
     static = _static(spark, path, out, ("exercises", "students"))
     return intake_verdicts(run(spark, path, out, static))
 
@@ -461,10 +475,10 @@ def incremental_exercise_append(spark: SparkSession, path: str, output: str | No
     append every distinct raw exercise, report and grade row as one new batch."""
     from labledger.plans.refresh import APPEND_TABLES, append_batch, initial_store
     lab = Lab.stored(spark, path)
-    stored_root = f"{_out(spark, 'incremental_exercise_append', path, output)}/stored"
+    stored_root = f"{_kept_out(spark, 'incremental_exercise_append', path, output)}/stored"
     initial_store(lab, stored_root, before)
     batch = {t: lab.raw[t].dropDuplicates() for t in APPEND_TABLES}
-    return append_batch(spark, lab.load, batch, stored_root, "full_reload")
+    return append_batch(spark, lab.load, batch, stored_root, _inputs(spark, path))
 
 
 def lab_nightly_refresh(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:

@@ -125,17 +125,25 @@ judged AS (
 bonus AS (
   SELECT id, student_id, exercise_id, CAST(round(bonus_grade * 100) AS BIGINT) + 100 AS bc
   FROM judged WHERE outcome = 'accepted'),
+attempt_points AS (
+  -- each graded attempt once, with the sum and number of its final grades
+  SELECT e.id AS exercise_id, e.group_id, e.attack_scenario_id,
+    sum(g.fc) AS points, count(g.fc) AS graded, count(*) AS grade_rows
+  FROM grades_f g JOIN acc_exercises e ON e.id = g.exercise_id
+  GROUP BY ALL),
+held_bonus AS (
+  SELECT student_id, exercise_id, sum(bc) AS held, count(*) AS times FROM bonus GROUP BY ALL),
 v1_agg AS (
-  SELECT a.id AS attack_scenario_id, s.id AS student_id, s.first_name, s.last_name,
-    a.type AS scenario_type, a.level AS scenario_level,
-    sum(g.fc) AS S, count(g.fc) AS N, coalesce(sum(b.bc), 0) AS B
-  FROM acc_students s
-  JOIN acc_student_groups gr ON gr.id = s.group_id
-  JOIN acc_exercises e ON e.group_id = gr.id
-  JOIN acc_attack_scenarios a ON a.id = e.attack_scenario_id
-  JOIN grades_f g ON g.exercise_id = e.id
-  LEFT JOIN bonus b ON b.student_id = s.id AND b.exercise_id = e.id
-  GROUP BY a.id, s.id, s.first_name, s.last_name, a.type, a.level),
+  -- a bonus held several times on an attempt makes its grades weigh as often
+  SELECT p.attack_scenario_id, m.id AS student_id, m.first_name, m.last_name,
+    c.type AS scenario_type, c.level AS scenario_level,
+    sum(p.points * coalesce(h.times, 1)) AS S, sum(p.graded * coalesce(h.times, 1)) AS N,
+    coalesce(sum(h.held * p.grade_rows), 0) AS B
+  FROM attempt_points p
+  JOIN acc_students m USING (group_id)
+  JOIN acc_attack_scenarios c ON c.id = p.attack_scenario_id
+  LEFT JOIN held_bonus h ON h.exercise_id = p.exercise_id AND h.student_id = m.id
+  GROUP BY ALL),
 v1 AS (
   SELECT attack_scenario_id, student_id, first_name, last_name, scenario_type, scenario_level,
     CASE WHEN N > 0 THEN (2 * S + N) // (2 * N) END AS sg_cents,

@@ -1,10 +1,9 @@
 """Writing job outputs so that a rerun after a stop leaves the same tables.
 
-A table is written once into its folder with Spark's file commit protocol; the
-``_SUCCESS`` marker Spark writes at job commit says the table is complete.  A
-rerun finds the marker and reuses the committed table instead of writing its
-rows a second time.  A stopped write leaves only Spark's uncommitted temporary
-files, which readers ignore, so the rerun simply writes the table again.
+A table is written to a folder of its own first and then renamed into place, so a
+table's folder exists only when it is complete.  A rerun reuses a complete table
+instead of writing its rows a second time; what a stopped write left behind is
+ignored by readers.
 
 Outputs go under a root the caller passes.  Jobs that are given no root use
 the shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -12,11 +11,16 @@ the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+#: Part of the name of every derived table's folder.  Raise it when a rule changes, so
+#: that no job reads tables built by the old one.
+RULES_VERSION = 2
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,10 +32,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def output_root(spark: SparkSession, job: str, source: str) -> str:
-    """Default output folder of a job run over the tables in ``source``."""
-    tag = "".join(ch if ch.isalnum() else "_" for ch in source.strip("/"))[-80:]
-    return f"{shared_root(spark)}/labledger/{job}/{tag}"
+def output_root(spark: SparkSession, job: str, source: str, inputs: str = "") -> str:
+    """Default output folder of a job run over the tables in ``source``.
+
+    ``inputs`` is the fingerprint of the files the job reads, so that changed files
+    get new outputs.  Jobs that add to what they stored before leave it out.
+    """
+    name = hashlib.sha256(f"{source.rstrip('/')}|{inputs}|{RULES_VERSION}".encode()).hexdigest()
+    return f"{shared_root(spark)}/labledger/{job}/{name}"
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -62,28 +70,33 @@ def write_once(df: DataFrame, path: str, *, partition_by: Sequence[str] = (),
         out = df
         if sort_within:
             out = out.sortWithinPartitions(*partition_by, *sort_within)
-        writer = out.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer = out.write.partitionBy(*partition_by) if partition_by else out.write
+        folder, _, name = path.rstrip("/").rpartition("/")
+        aside = f"{folder}/_writing-{uuid.uuid4()}"
+        writer.parquet(f"{aside}/{name}")
+        fs, target = _filesystem(spark, path)
+        path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        if fs.exists(target):  # left without a marker by a writer that stopped
+            fs.rename(target, path_of(f"{aside}/unfinished"))
+        if not fs.rename(path_of(f"{aside}/{name}"), target) and not is_committed(spark, path):
+            raise OSError(f"cannot move the written table to {path}")
     return spark.read.parquet(path)
 
 
 def source_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A short digest of the paths' sizes and modification times (files or folders).
+    """A digest of the paths and of the names, sizes and times of all files in them.
 
     Derived tables are stored under this digest, so a changed input never
     reuses tables built from its earlier contents.
     """
-    import hashlib
-
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(f"rules {RULES_VERSION}".encode())
     for path in paths:
         fs, hpath = _filesystem(spark, path)
-        if not fs.exists(hpath):
-            digest.update(f"{path}:missing".encode())
-            continue
-        for status in fs.listStatus(hpath):
-            digest.update(f"{status.getPath().getName()}:{status.getLen()}:"
-                          f"{status.getModificationTime()}".encode())
-    return digest.hexdigest()[:20]
+        digest.update(f"\n{path}".encode())
+        if fs.exists(hpath):
+            files, found = fs.listFiles(hpath, True), []
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+            digest.update("\n".join(sorted(found)).encode())
+    return digest.hexdigest()

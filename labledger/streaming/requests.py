@@ -22,13 +22,13 @@ def bonus_request_stream(spark: SparkSession, source: str, output: str,
     judged = judge_bonus_requests(requests, static["exercises"], static["attack_scenarios"],
                                   static["students"]).select(
         "id", "student_id", "exercise_id", "outcome", "stored_bonus")
-    stored_root, refused_root = f"{output}/bonus_grades", f"{output}/refused"
+    judged_root, stored_root, refused_root = (f"{output}/{t}" for t in ("judged", "bonus_grades", "refused"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_once(batch.filter(F.col("outcome") == ACCEPTED), batch_path(stored_root, batch_id))
-        write_once(batch.filter(F.col("outcome") != ACCEPTED), batch_path(refused_root, batch_id))
-        batch.unpersist()
+        # Judged once and written; both tables derive from the written rows.
+        known = write_once(batch, batch_path(judged_root, batch_id))
+        write_once(known.filter(F.col("outcome") == ACCEPTED), batch_path(stored_root, batch_id))
+        write_once(known.filter(F.col("outcome") != ACCEPTED), batch_path(refused_root, batch_id))
 
     run_available(judged.writeStream.foreachBatch(publish), f"{output}/_checkpoints/bonus_requests")
     parts = [read_batches(spark, r) for r in (stored_root, refused_root)]

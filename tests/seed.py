@@ -1,7 +1,7 @@
-"""The lab's published sample data (with the vulnerability insert repaired), written as raw tables.
+"""A small invented lab whose reports can be worked out by hand, written as raw tables.
 
-Names and dates are made up for the test; ids, links, times and grades are the
-ones the hand-worked expected results depend on.
+Three groups attempt four scenarios in six exercises.  Everything here, people and
+grades included, is made up for the tests.
 """
 
 from __future__ import annotations
@@ -11,79 +11,42 @@ from decimal import Decimal
 
 from labledger.model import RAW_SCHEMAS
 
+BORN = dt.date(2001, 5, 17)
+#: exercise: (group, scenario, VM, start, minutes, report's author, exercise grade, report grade)
+ATTEMPTS = {
+    1: (1, 1, 1, "2025-03-03 09:00", 70, 1, 15, 10),   # early; final grade 13
+    2: (2, 1, 2, "2025-03-04 09:00", 90, 3, 10, 20),   # exactly on time; 14
+    3: (1, 3, 3, "2025-03-05 13:00", 100, 2, 20, 10),  # early; 16
+    4: (2, 3, 3, "2025-03-06 13:00", 150, 4, 5, 10),   # late; 7
+    5: (3, 2, 4, "2025-03-07 10:00", 50, 7, 10, 15),   # early; 12
+    6: (3, 4, 1, "2025-03-10 10:00", 40, 5, 20, 20),   # early; 20
+}
+
 
 def _t(s: str) -> dt.datetime:
     return dt.datetime.fromisoformat(s)
 
 
-def _d(s: str) -> dt.date:
-    return dt.date.fromisoformat(s)
-
-
-INSTRUCTORS = [(i, f"Inst{i}", f"Teacher{i}", _d("1980-01-01")) for i in range(1, 7)]
-GROUPS = [(i, i) for i in range(1, 7)]
-STUDENT_GROUP = {1: 1, 2: 1, 3: 2, 4: 2, 5: 3, 6: 3, 7: 4, 8: 4, 9: 5, 10: 5, 11: 6, 12: 6, 13: 4, 14: 5}
-STUDENTS = [(i, f"First{i:02d}", f"Last{i:02d}", _d("2003-01-01"), g) for i, g in STUDENT_GROUP.items()]
-# id, level, type, needed time, instructor
-SCENARIOS = [
-    (1, "beginner", "web", "01:30:00", 1), (2, "intermediate", "network", "02:00:00", 2),
-    (3, "advanced", "active_directory", "03:00:00", 3), (4, "advanced", "privilege_escalation", "02:30:00", 1),
-    (5, "intermediate", "password", "01:45:00", 2), (6, "beginner", "forensics", "01:15:00", 4),
-    (7, "intermediate", "crypto", "01:50:00", 5), (8, "advanced", "web", "02:15:00", 6),
-    (9, "beginner", "password", "01:00:00", 4), (10, "intermediate", "forensics", "01:40:00", 5),
-]
-CVES = [(i, f"CVE-REF-{i}", f"Vuln{i}") for i in range(1, 9)]
-SCENARIO_CVES = [(1, 1), (2, 3), (3, 2), (4, 4), (5, 5), (3, 1), (7, 7), (8, 6), (9, 8)]
-VMS = [(1, "192.168.1.10", 1), (2, "192.168.1.11", 1), (3, "192.168.2.10", 2), (4, "192.168.2.11", 2),
-       (5, "192.168.3.10", 3), (6, "192.168.4.10", 4), (7, "192.168.4.11", 4), (8, "192.168.5.10", 5)]
-# id, group, scenario, vm, start, end
-EXERCISES = [
-    (1, 1, 1, 1, "2026-09-01 09:00", "2026-09-01 10:10"), (2, 1, 2, 2, "2026-09-03 09:00", "2026-09-03 10:45"),
-    (3, 2, 3, 3, "2026-09-05 08:00", "2026-09-05 10:40"), (4, 2, 4, 4, "2026-09-07 08:30", "2026-09-07 10:15"),
-    (5, 3, 5, 5, "2026-09-09 09:00", "2026-09-09 10:20"), (6, 4, 6, 6, "2026-09-11 09:00", "2026-09-11 10:00"),
-    (7, 4, 9, 6, "2026-09-13 09:00", "2026-09-13 09:55"), (8, 5, 7, 7, "2026-09-14 08:30", "2026-09-14 10:00"),
-    (9, 5, 10, 7, "2026-09-16 09:00", "2026-09-16 10:20"), (10, 6, 8, 8, "2026-09-17 09:00", "2026-09-17 11:00"),
-    (11, 1, 3, 3, "2026-09-18 08:00", "2026-09-18 10:50"), (12, 2, 1, 1, "2026-09-19 09:00", "2026-09-19 10:20"),
-    (13, 3, 2, 2, "2026-09-20 09:00", "2026-09-20 10:50"), (14, 6, 6, 6, "2026-09-21 09:00", "2026-09-21 10:05"),
-    (15, 4, 7, 7, "2026-09-22 08:30", "2026-09-22 10:10"),
-]
-REPORT_BY = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 7, 7: 8, 8: 9, 9: 10, 10: 11, 11: 1, 12: 3, 13: 5, 14: 13, 15: 7}
-STATUS = {1: "graded", 2: "graded", 3: "graded", 4: "under_review", 5: "submitted", 6: "graded", 7: "graded",
-          8: "graded", 9: "under_review", 10: "submitted", 11: "graded", 12: "graded", 13: "graded",
-          14: "graded", 15: "under_review"}
-# exercise grade, report grade per exercise n (report n, grade n)
-GRADES = {1: (17, 20), 2: (15, 18), 3: (19, 16), 4: (16, 14), 5: (18, 12), 6: (14, 15), 7: (16, 13),
-          8: (12, 14), 9: (17, 16), 10: (19, 18), 11: (15, 17), 12: (18, 19), 13: (13, 12), 14: (16, 15),
-          15: (11, 10)}
-BONUS = [(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 5), (7, 6), (8, 7), (9, 8), (10, 9), (11, 10),
-         (1, 11), (3, 12), (5, 13), (13, 14), (7, 15)]
-RESERVATIONS = [
-    (1, 1, "2026-09-01 08:00", "2026-09-01 12:00"), (2, 2, "2026-09-05 08:00", "2026-09-05 12:00"),
-    (3, 3, "2026-09-09 08:00", "2026-09-09 12:00"), (4, 4, "2026-09-11 08:00", "2026-09-11 12:00"),
-    (5, 5, "2026-09-14 08:00", "2026-09-14 12:00"), (4, 6, "2026-09-17 08:00", "2026-09-17 12:00"),
-    (1, 1, "2026-09-18 07:30", "2026-09-18 11:30"), (2, 2, "2026-09-20 08:00", "2026-09-20 12:00"),
-]
-
-
 def seed_rows() -> dict[str, list[tuple]]:
-    ex_end = {e[0]: _t(e[5]) for e in EXERCISES}
+    ends = {n: _t(a[3]) + dt.timedelta(minutes=a[4]) for n, a in ATTEMPTS.items()}
+    group_of = {1: 1, 2: 1, 3: 2, 4: 2, 5: 3, 6: 3, 7: 3}
     return {
-        "instructors": INSTRUCTORS,
-        "student_groups": GROUPS,
-        "students": STUDENTS,
-        "attack_scenarios": [(i, lv, ty, f"Scenario {i} description.", nt, ins)
-                             for i, lv, ty, nt, ins in SCENARIOS],
-        "cves": CVES,
-        "attack_scenario_cves": SCENARIO_CVES,
-        "vms": VMS,
-        "exercises": [(i, g, s, v, _t(a), _t(b)) for i, g, s, v, a, b in EXERCISES],
-        "reports": [(n, n, REPORT_BY[n], f"Report {n}.", ex_end[n] + dt.timedelta(minutes=20), STATUS[n])
-                    for n in range(1, 16)],
-        "grades": [(n, n, Decimal(e), n, Decimal(r), None) for n, (e, r) in GRADES.items()],
-        "bonus_requests": [(i, s, e, Decimal(0), _t("2026-09-25 12:00") + dt.timedelta(minutes=i))
-                           for i, (s, e) in enumerate(BONUS, start=1)],
-        "reservation_requests": [(i, lab, ins, _t(a), _t(b), _t("2026-08-01 09:00") + dt.timedelta(minutes=i))
-                                 for i, (lab, ins, a, b) in enumerate(RESERVATIONS, start=1)],
+        "instructors": [(i, f"Guide{i}", "Marsh", BORN) for i in (1, 2, 3)],
+        "student_groups": [(1, 1), (2, 1), (3, 2)],
+        "students": [(i, f"Pupil{i}", "Reed", BORN, g) for i, g in group_of.items()],
+        "attack_scenarios": [(1, "beginner", "web", "Form.", "01:30:00", 1), (2, "intermediate", "network", "Port.", "01:00", 1),
+                             (3, "advanced", "crypto", "Key.", "02:00:00", 2), (4, "advanced", "web", "Cookie.", "00:45:00", 3)],
+        "cves": [(i, f"REF-{i}", f"Flaw {i}") for i in (1, 2, 3)],
+        "attack_scenario_cves": [(1, 1), (2, 1), (3, 2), (4, 3)],
+        "vms": [(1, "10.1.0.1", 1), (2, "10.1.0.2", 1), (3, "10.2.0.1", 2), (4, "10.3.0.1", 3)],
+        "exercises": [(n, a[0], a[1], a[2], _t(a[3]), ends[n]) for n, a in ATTEMPTS.items()],
+        "reports": [(n, n, a[5], f"Findings {n}.", ends[n] + dt.timedelta(hours=1), "graded") for n, a in ATTEMPTS.items()],
+        "grades": [(n, n, Decimal(a[6]), n, Decimal(a[7]), None) for n, a in ATTEMPTS.items()],
+        "bonus_requests": [(k, student, exercise, Decimal(0), _t("2025-03-12 08:00"))
+                           for k, (student, exercise) in enumerate([(1, 1), (3, 2), (2, 3), (5, 6)], start=1)],
+        "reservation_requests": [(k, lab, instructor, _t(start), _t(start) + dt.timedelta(hours=2), _t("2025-02-01 08:00"))
+                                 for k, (lab, instructor, start) in enumerate(
+                                     [(1, 1, "2025-03-03 09:00"), (2, 2, "2025-03-05 13:00"), (1, 3, "2025-03-10 09:00")], 1)],
     }
 
 

@@ -34,12 +34,12 @@ def test_final_grade_rounding_and_nulls(spark, tmp_path_factory):
 
 def test_bonus_rule_cases(spark, tmp_path_factory):
     # exercise 1 lasts 70 minutes against 90 needed (early); exercise 6 lasts exactly
-    # its needed 75 minutes after the change below (not early)
+    # its needed 45 minutes after the change below (not early)
     carried = [D(4), D("4.5"), D(5), D("5.5"), D(-6), D("-6.25")]
 
     def change(rows):
         ex = [list(e) for e in rows["exercises"]]
-        ex[5][5] = _t("2026-09-11 10:15")
+        ex[5][5] = _t("2025-03-10 10:45")
         rows["exercises"] = [tuple(e) for e in ex]
         reqs = [(i + 1, 1, 1, b, _t("2026-09-25 12:00")) for i, b in enumerate(carried)]
         reqs += [(7, 7, 6, D(0), _t("2026-09-25 12:00")), (8, 1, 999, D(0), _t("2026-09-25 12:00")),
@@ -124,6 +124,7 @@ def test_scenario_grade_clamps(spark, tmp_path_factory, grade, carried, final):
 
 def test_leaderboard_exact_mean_and_null_first(spark, tmp_path_factory):
     def change(rows):
+        rows["student_groups"] = [(i, 1) for i in range(1, 6)]
         grades = []
         gid = 0
         plan = {1: ["15.00"] * 4 + ["15.02"], 2: ["15.00"] * 4 + ["14.98"], 3: ["12.00"], 4: [None]}
@@ -154,7 +155,7 @@ def test_leaderboard_exact_mean_and_null_first(spark, tmp_path_factory):
 def test_namesakes_repeat_in_the_completion_report(spark, tmp_path_factory):
     def change(rows):
         rows["students"] = [(1, "Ana", "Silva", dt.date(2003, 1, 1), 1), (2, "Ana", "Silva", dt.date(2003, 2, 2), 1)]
-        rows["exercises"] = [(i, 1, i, 1, _t("2026-09-01 09:00"), _t("2026-09-01 10:00")) for i in range(1, 11)]
+        rows["exercises"] = [(i, 1, i, 1, _t("2026-09-01 09:00"), _t("2026-09-01 10:00")) for i in range(1, 5)]
         rows["exercises"].append((11, 1, 1, 1, _t("2026-09-02 09:00"), _t("2026-09-02 10:00")))
         rows["reports"], rows["grades"], rows["bonus_requests"] = [], [], []
     folder = _write(spark, tmp_path_factory, change)
@@ -185,9 +186,9 @@ def test_delete_lab_and_blocked_student(spark, tmp_path_factory):
     folder = _write(spark, tmp_path_factory, lambda rows: None)
     lab = {(r.table_name, r.row_id, r.effect, r.column_name) for r in jobs.delete_lab_cascade(spark, folder).collect()}
     assert lab == {("vms", 1, "deleted", None), ("vms", 2, "deleted", None),
-                   ("lab_reservations", 1, "deleted", None), ("lab_reservations", 7, "deleted", None),
+                   ("lab_reservations", 1, "deleted", None), ("lab_reservations", 3, "deleted", None),
                    ("exercises", 1, "set_null", "vm_id"), ("exercises", 2, "set_null", "vm_id"),
-                   ("exercises", 12, "set_null", "vm_id"), ("exercises", 13, "set_null", "vm_id")}
+                   ("exercises", 6, "set_null", "vm_id")}
     student = {(r.table_name, r.row_id, r.effect) for r in jobs.delete_student_blockers(spark, folder).collect()}
-    # student 7 wrote the reports of exercises 6 and 15, and both are graded
-    assert student == {("grades", 6, "blocked"), ("grades", 15, "blocked")}
+    # student 7 wrote the report of exercise 5, which is graded
+    assert student == {("grades", 5, "blocked")}

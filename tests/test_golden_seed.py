@@ -1,4 +1,4 @@
-"""The sample data's reports and views against results worked out by hand from the lab's SQL."""
+"""Reports and views of the small invented lab against results worked out by hand."""
 
 from __future__ import annotations
 
@@ -21,78 +21,50 @@ def rows(df, *cols):
     return [tuple(r[c] for c in cols) for r in df.collect()]
 
 
-def test_bonus_requests_all_accepted_at_one_point(spark, seed):
-    out = jobs.bonus_award(spark, seed).collect()
-    assert len(out) == 16
-    assert {r.outcome for r in out} == {"accepted"}
-    assert {r.stored_bonus for r in out} == {D("1.00")}
+def test_bonus_requests(spark, seed):
+    got = dict(rows(jobs.bonus_award(spark, seed), "id", "outcome"))
+    assert got == {1: "accepted", 2: "not_early", 3: "accepted", 4: "accepted"}
 
 
 def test_final_grades(spark, seed):
-    finals = dict(rows(jobs.grade_finalization(spark, seed), "id", "final_grade"))
-    assert finals[1] == D("18.20") and finals[3] == D("17.80") and finals[15] == D("10.60")
-    assert sum(finals.values()) == D("233.20")
+    got = dict(rows(jobs.grade_finalization(spark, seed), "id", "final_grade"))
+    assert got == {1: 13, 2: 14, 3: 16, 4: 7, 5: 12, 6: 20}
 
 
-def test_scenario_grade_view_totals(spark, seed):
-    v1 = jobs.student_scenario_final_grades(spark, seed).collect()
-    assert len(v1) == 35
-    assert sum(r.scenario_grade for r in v1) == D("535.60")
-    assert sum(r.total_bonus for r in v1) == D("15.00")
-    names = [(r.first_name, r.last_name) for r in v1]
-    assert names == sorted(names)
+def test_scenario_grades_add_bonuses_up_to_twenty(spark, seed):
+    got = rows(jobs.student_scenario_final_grades(spark, seed), "attack_scenario_id", "student_id", "final_scenario_grade")
+    assert sorted(got) == [(1, 1, 14), (1, 2, 13), (1, 3, 14), (1, 4, 14), (2, 5, 12), (2, 6, 12), (2, 7, 12),
+                           (3, 1, 16), (3, 2, 17), (3, 3, 7), (3, 4, 7), (4, 5, 20), (4, 6, 20), (4, 7, 20)]
 
 
-def test_group_leaderboard(spark, seed):
-    got = sorted(rows(jobs.group_leaderboard(spark, seed), "group_id", "exercises_completed",
-                      "average_grade", "rank"), key=lambda r: r[3])
-    assert got == [(2, 3, D("17.13"), 1), (6, 2, D("17.10"), 2), (1, 3, D("16.73"), 3),
-                   (5, 2, D("14.70"), 4), (3, 2, D("14.10"), 5), (4, 3, D("13.27"), 6)]
+def test_group_reports(spark, seed):
+    got = sorted(rows(jobs.group_leaderboard(spark, seed), "rank", "group_id", "exercises_completed", "average_grade"))
+    assert got == [(1, 3, 2, D("16.00")), (2, 1, 2, D("14.50")), (3, 2, 2, D("10.50"))]
+    # the mean of all six grades is 13.67
+    above = sorted(rows(jobs.above_average_groups(spark, seed), "rank", "group_id", "average_grades"))
+    assert above == [(1, 3, D("16.00")), (2, 1, D("14.50"))]
 
 
-def test_top_advanced_students(spark, seed):
-    got = rows(jobs.top_advanced_students(spark, seed), "attack_scenario_id", "student_id",
-               "final_scenario_grade")
-    assert got == [(8, 11, D("19.60")), (3, 3, D("18.80")), (3, 4, D("18.80")), (8, 12, D("18.60")),
-                   (3, 1, D("16.80"))]
-
-
-def test_hard_scenario_masters(spark, seed):
-    got = rows(jobs.hard_scenario_masters(spark, seed), "attack_scenario_id", "student_id",
-               "final_scenario_grade")
-    assert sorted(got) == sorted([(7, 9, D("13.80")), (9, 8, D("15.80")), (4, 3, D("15.20")),
-                                  (4, 4, D("15.20")), (6, 11, D("15.60")), (6, 12, D("15.60")),
-                                  (2, 1, D("16.20")), (2, 2, D("16.20"))])
-    assert [g[0] for g in got][0] == 7
-
-
-def test_above_average_groups(spark, seed):
-    got = sorted(rows(jobs.above_average_groups(spark, seed), "group_id", "average_grades", "rank"))
-    assert got == [(1, D("16.73"), 3), (2, D("17.13"), 1), (6, D("17.10"), 2)]
-
-
-def test_students_completing_all_is_empty(spark, seed):
+def test_student_reports(spark, seed):
+    top = rows(jobs.top_advanced_students(spark, seed), "attack_scenario_id", "student_id")
+    assert top == [(4, 5), (4, 6), (4, 7), (3, 2), (3, 1)]
+    masters = rows(jobs.hard_scenario_masters(spark, seed), "attack_scenario_id", "student_id")
+    assert sorted(masters) == [(1, 1), (1, 3), (1, 4), (2, 5), (2, 6), (2, 7), (3, 2)]
     assert jobs.students_completing_all(spark, seed).count() == 0
 
 
-def test_catalogue_counts(spark, seed):
-    by_type = dict(rows(jobs.scenarios_by_type(spark, seed), "type", "total"))
-    assert by_type == {"web": 2, "password": 2, "forensics": 2, "network": 1, "active_directory": 1,
-                       "privilege_escalation": 1, "crypto": 1}
-    by_level = rows(jobs.scenarios_by_level(spark, seed), "level", "total")
-    assert by_level[0] == ("intermediate", 4) and sorted(by_level[1:]) == [("advanced", 3), ("beginner", 3)]
-
-
-def test_most_used_cves(spark, seed):
-    got = {r[0]: r[1] for r in rows(jobs.most_used_cves(spark, seed), "reference", "times_used")}
-    assert got == {"CVE-REF-1": 4, "CVE-REF-2": 2, "CVE-REF-3": 2, "CVE-REF-7": 2, "CVE-REF-4": 1,
-                   "CVE-REF-5": 1, "CVE-REF-6": 1, "CVE-REF-8": 1}
+def test_catalogue_reports(spark, seed):
+    assert dict(rows(jobs.scenarios_by_type(spark, seed), "type", "total")) == {"web": 2, "network": 1, "crypto": 1}
+    levels = rows(jobs.scenarios_by_level(spark, seed), "level", "total")
+    assert levels[0] == ("advanced", 2) and sorted(levels[1:]) == [("beginner", 1), ("intermediate", 1)]
+    assert rows(jobs.most_used_cves(spark, seed), "reference", "times_used") == [("REF-1", 3), ("REF-2", 2), ("REF-3", 1)]
+    machines = rows(jobs.vm_scenario_counts(spark, seed), "ip", "scenarios")
+    assert machines == [("10.1.0.1", 2), ("10.1.0.2", 1), ("10.2.0.1", 1), ("10.3.0.1", 1)]
 
 
-def test_no_reservation_conflicts(spark, seed):
+def test_clean_tables_pass_every_check(spark, seed, scratch):
     assert {r.outcome for r in jobs.reservation_conflicts(spark, seed).collect()} == {"clear"}
     assert {r.outcome for r in jobs.reservation_admission(spark, seed).collect()} == {"admitted"}
-
-
-def test_clean_seed_has_no_quarantine(spark, seed, scratch):
     assert jobs.lab_bulk_load(spark, seed, output=scratch).count() == 0
+    assert jobs.quarantine_summary(spark, seed).count() == 0
+    assert jobs.check_duplicate_keys(spark, seed).count() == 0

@@ -25,11 +25,11 @@ def test_job_matches_reference_sql(spark, name, folder):
     assert not only_spark and not only_sql, (only_spark, only_sql)
 
 
-@pytest.mark.parametrize("name", ["top_advanced_students", "scenarios_by_level", "most_used_cves"])
+@pytest.mark.parametrize("name", ["top_advanced_students", "scenarios_by_level"])
 def test_ordered_reports_keep_their_order(spark, name):
     path = data_dir("odd")
     df = getattr(jobs, name)(spark, path)
     got = spark_rows(df)
     want = duck_rows(path, reference_sql(name), df.columns)
-    key = {"top_advanced_students": 5, "scenarios_by_level": 1, "most_used_cves": 2}[name]
+    key = {"top_advanced_students": 5, "scenarios_by_level": 1}[name]
     assert [r[key] for r in got] == [r[key] for r in want]
