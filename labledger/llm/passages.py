@@ -68,7 +68,7 @@ def _fold(ufunc: np.ufunc, values: np.ndarray, starts: np.ndarray, ends: np.ndar
 
 def _lists(parts: list[np.ndarray], kind) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts) if parts else np.zeros(0, kind), kind))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts) if parts else [], kind))
 
 
 def passages(text: Column) -> Column:
