@@ -7,8 +7,8 @@ Equal passages share a digest.  Different ones that fall into one band are compa
 by the exact Jaccard similarity of their word shingles, and what is alike forms
 clusters.
 
-The texts are read three times, for the bands, for the passages in repeated bands and
-for the shingles of those to compare, so that no shingles of unique text are stored.
+The texts are read twice, for the passages with their bands and for the shingles of
+those to compare, so that no shingles of unique text are stored.
 """
 
 from __future__ import annotations
@@ -122,9 +122,9 @@ def _each_passage(docs: DataFrame) -> DataFrame:
             .select("key", "one.*", F.slice("bands", F.col("at") * BANDS + 1, BANDS).alias("bands")))
 
 
-def alike(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+def alike(docs: DataFrame, cuts: DataFrame, repeated: DataFrame) -> DataFrame:
     """Edges (a, b) between digests of different passages that are similar enough, from bands that hold several."""
-    found = (_each_passage(docs).select("digest", F.explode("bands").alias("value"))
+    found = (cuts.select("digest", F.explode("bands").alias("value"))
              .join(sized(repeated.where("banded").select("value", "low", "high"), SENT_ROWS), "value"))
     # Each is compared with two passages of every band it is in.
     pairs = cut_lineage(found.select(F.col("digest").alias("a"), F.explode(F.array("low", "high")).alias("b"))
@@ -149,19 +149,19 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     part; repeated rows of one key are one document.
     """
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    # One pass finds digests in several documents and bands with several digests.
-    values = F.concat(F.array(F.struct(F.col("digest").alias("value"), F.col("key").cast("long").alias("member"), F.lit(False).alias("banded"))),
-                      F.transform("bands", lambda b: F.struct(b.alias("value"), F.col("digest").alias("member"), F.lit(True).alias("banded"))))
-    repeated = cut_lineage(_each_passage(docs).select(F.explode(values).alias("one")).select("one.*")
-                           .groupBy("value", "banded").agg(F.min("member").alias("low"), F.max("member").alias("high"))
-                           .where("low != high"))
-    linked = connected_components(alike(docs, repeated), "a", "b")
+    cuts = cut_lineage(_each_passage(docs))
+    # A digest or band counts if several documents hold it; passages of one text overlap and share bands anyway.
+    values = F.transform(F.concat(F.array("digest"), F.col("bands")), lambda v, i: F.struct(v.alias("value"), (i > 0).alias("banded")))
+    repeated = cut_lineage(cuts.select("key", "digest", F.inline(values)).groupBy("value", "banded").agg(
+        F.min("key").alias("first"), F.max("key").alias("last"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+        .where("first != last and (low != high or not banded)").select("value", "banded", "low", "high"))
+    linked = connected_components(alike(docs, cuts, repeated), "a", "b")
     roots = linked.select("root").distinct()
     clusters = cut_lineage(
         repeated.where("not banded").select("value").union(linked.select("node")).union(roots).distinct()
         .join(linked, F.col("value") == F.col("node"), "left")
         .select("value", F.coalesce("root", "value").alias("cluster")))
-    held = cut_lineage(_each_passage(docs).select("key", "start", "size", "digest")
+    held = cut_lineage(cuts.select("key", "start", "size", "digest")
                        .join(sized(clusters, SENT_ROWS), F.col("digest") == F.col("value"))
                        .select("key", "start", "size", "cluster"))
     spread = (held.groupBy(F.col("cluster").alias("of")).agg(F.min("key").alias("first"), F.max("key").alias("last"))
