@@ -163,12 +163,11 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
         .select("value", F.coalesce("root", "value").alias("cluster")))
     held = cut_lineage(cuts.select("key", "start", "size", "digest")
                        .join(sized(clusters, SENT_ROWS), F.col("digest") == F.col("value"))
-                       .select("key", "start", "size", "cluster"))
+                       .select("key", "start", "size", "cluster").distinct())
     spread = (held.groupBy(F.col("cluster").alias("of")).agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .where("first != last").select("of", "first").repartition("of", "first"))
     return (held.join(spread, F.col("cluster") == F.col("of"))
-            .select(F.col("key").alias(key), "start", "size", "cluster", (F.col("key") != F.col("first")).alias("removed"))
-            .distinct())
+            .select(F.col("key").alias(key), "start", "size", "cluster", (F.col("key") != F.col("first")).alias("removed")))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
