@@ -1,8 +1,9 @@
 """Passages that repeat across documents, exactly or nearly, by MinHash banding.
 
-A passage begins at the start of a sentence and runs over whole sentences to
-MIN_WORDS words or more, so a text pasted into the middle of another is cut the
-same way there.  Of two neighbouring starts the one with the lower hash is kept.
+A passage has SIZE words and begins where the shingle has the lowest hash of WINDOW
+neighbouring ones.  That depends on the words there alone, so a text pasted into the
+middle of another is cut the same way, and two documents that share SIZE + WINDOW - 1
+words in a row always share a passage.
 Equal passages share a digest.  Different ones that fall into one band are compared
 by the exact Jaccard similarity of their word shingles, and what is alike forms
 clusters.
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from labledger.llm.components import connected_components
 from labledger.llm.shared import cut_lineage, sized, table
 
-MIN_WORDS, SHINGLE_WORDS, SIMILARITY = 20, 5, 0.8
-#: Passages of similarity 0.8 share one of 6 bands of 3 values with a chance of 0.987.
-BANDS, ROWS = 6, 3
+SIZE, WINDOW, SHINGLE_WORDS, SIMILARITY = 25, 27, 5, 0.8
+#: Passages of similarity 0.8 share one of 4 bands of 2 values with a chance of 0.983.
+BANDS, ROWS = 4, 2
 SENT_ROWS = 2_000_000
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -36,13 +37,31 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * _PRIME
 
 
+def _sliding(ufunc: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """``ufunc`` (minimum or maximum) over each run of ``size`` values."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values, done = ufunc(values[:-step], values[step:]), done + step
+    return values
+
+
+def _chosen(hashes: np.ndarray) -> np.ndarray:
+    """Places with the lowest hash of some WINDOW in a row; in a run of equal ones, every SIZE-th."""
+    size, places = min(WINDOW, len(hashes)), np.arange(len(hashes))
+    lowest = np.pad(_sliding(np.minimum, hashes, size), size - 1)
+    begins = np.append(True, hashes[1:] != hashes[:-1])
+    in_run = places - np.maximum.accumulate(np.where(begins, places, 0))
+    return np.flatnonzero((_sliding(np.maximum, lowest, size) == hashes) & (in_run % SIZE == 0))
+
+
 def cut(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Arrays (starts, ends, shingles): the passages of a text in words, and the hash of the shingle at each word."""
     nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     data = np.frombuffer(f" {text or ''}\n".encode().lower(), np.uint8)
     gaps = np.flatnonzero((data == 32) | ((data >= 9) & (data <= 13)))
     long = np.diff(gaps) > 1
-    if long.sum() < MIN_WORDS:
+    if long.sum() < SIZE:
         return nothing
     place = np.arange(len(data)) - np.repeat(gaps, np.diff(gaps, append=len(data)))
     letters = np.where(place > 0, (data.astype(np.uint64) + np.uint64(1)) * _POWERS[place & 63], np.uint64(0))
@@ -51,14 +70,8 @@ def cut(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for k in range(1, SHINGLE_WORDS):
         shingles = shingles * np.uint64(31) + word[k:len(word) - SHINGLE_WORDS + 1 + k]
     shingles = _mix(shingles)
-    after = gaps[1:][long]  # the character behind each word
-    stops = np.flatnonzero(np.isin(data[after - 1], list(b".!?")) | (data[after] == 10)) + 1
-    starts = np.append(0, stops[:-1])
-    slot = np.searchsorted(stops, starts + MIN_WORDS)
-    starts, slot = starts[slot < len(stops)], slot[slot < len(stops)]
-    first = shingles[starts]
-    kept = np.append(first[:-1] <= first[1:], True)[:len(starts)]
-    return starts[kept], stops[slot][kept], shingles
+    starts = _chosen(shingles[:len(word) - SIZE + 1])
+    return starts, starts + SIZE, shingles
 
 
 def _fold(ufunc: np.ufunc, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -72,11 +85,11 @@ def _lists(parts: list[np.ndarray], kind) -> pa.ListArray:
 
 
 def passages(text: Column) -> Column:
-    """Array of (start, size, digest, bands) for the passages of each text, counted in words."""
+    """Lists (start, digest, bands) of the passages of each text; starts count words."""
 
-    @F.arrow_udf("struct<start:array<int>,size:array<int>,digest:array<bigint>,bands:array<bigint>>")
+    @F.arrow_udf("struct<start:array<int>,digest:array<bigint>,bands:array<bigint>>")
     def found(texts: pa.Array) -> pa.Array:
-        columns = [[], [], [], []]
+        columns = [[], [], []]
         for text in texts:
             starts, ends, shingles = cut(text.as_py())
             last = ends - SHINGLE_WORDS + 1
@@ -87,11 +100,11 @@ def passages(text: Column) -> Column:
                 for k, factor in enumerate(_FACTORS):
                     low = _fold(np.minimum, shingles * factor, starts, last)
                     bands[:, k // ROWS] = _mix(bands[:, k // ROWS] + low + np.uint64(k + 1))
-            for column, values in zip(columns, (starts, ends - starts, digest.view(np.int64), bands.view(np.int64).ravel()), strict=True):
+            for column, values in zip(columns, (starts, digest.view(np.int64), bands.view(np.int64).ravel()), strict=True):
                 column.append(values)
-        kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64())
+        kinds = (pa.int32(), pa.int64(), pa.int64())
         return pa.StructArray.from_arrays([_lists(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                          ["start", "size", "digest", "bands"])
+                                          ["start", "digest", "bands"])
 
     return found(text)
 
@@ -116,9 +129,9 @@ def shingle_sets(text: Column) -> Column:
 
 
 def _each_passage(docs: DataFrame) -> DataFrame:
-    """Rows (key, start, size, digest, bands) from (key, text)."""
+    """Rows (key, start, digest, bands) from (key, text)."""
     cuts = docs.select("key", passages(F.col("text")).alias("cut"))
-    return (cuts.select("key", "cut.bands", F.posexplode(F.arrays_zip("cut.start", "cut.size", "cut.digest")).alias("at", "one"))
+    return (cuts.select("key", "cut.bands", F.posexplode(F.arrays_zip("cut.start", "cut.digest")).alias("at", "one"))
             .select("key", "one.*", F.slice("bands", F.col("at") * BANDS + 1, BANDS).alias("bands")))
 
 
@@ -161,13 +174,13 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
         repeated.where("not banded").select("value").union(linked.select("node")).union(roots).distinct()
         .join(linked, F.col("value") == F.col("node"), "left")
         .select("value", F.coalesce("root", "value").alias("cluster")))
-    held = cut_lineage(cuts.select("key", "start", "size", "digest")
+    held = cut_lineage(cuts.select("key", "start", "digest")
                        .join(sized(clusters, SENT_ROWS), F.col("digest") == F.col("value"))
-                       .select("key", "start", "size", "cluster").distinct())
+                       .select("key", "start", "cluster").distinct())
     spread = (held.groupBy(F.col("cluster").alias("of")).agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .where("first != last").select("of", "first").repartition("of", "first"))
     return (held.join(spread, F.col("cluster") == F.col("of"))
-            .select(F.col("key").alias(key), "start", "size", "cluster", (F.col("key") != F.col("first")).alias("removed")))
+            .select(F.col("key").alias(key), "start", F.lit(SIZE).alias("size"), "cluster", (F.col("key") != F.col("first")).alias("removed")))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

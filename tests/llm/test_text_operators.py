@@ -131,3 +131,12 @@ def test_passages_shared_by_documents(spark, prose):
     assert {r.doc_id for r in got} == {0, 1, 2, 3}
     assert {r.doc_id for r in got if r.removed} == {1, 3}
     assert passages.repeated_passages(frame(spark, []).limit(0)).count() == 0
+
+
+def test_any_shared_run_of_words_shares_a_passage(prose):
+    length = passages.SIZE + passages.WINDOW - 1
+    for _ in range(200):
+        run = " ".join(prose(12).split()[3:3 + length])
+        pair = [f"{prose(3)[:-20]} {run} {prose(2)}", f"{prose(7)} {run}"]
+        cuts = [{tuple(text.lower().split()[a:b]) for a, b in zip(*passages.cut(text)[:2], strict=True)} for text in pair]
+        assert cuts[0] & cuts[1]
