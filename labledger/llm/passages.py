@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labledger.llm.components import connected_components
-from labledger.llm.shared import cut_lineage, sized, table
+from labledger.llm.shared import cut_lineage, sized, stored, table
 
 SIZE, WINDOW, SHINGLE_WORDS, SIMILARITY = 25, 27, 5, 0.8
 #: Passages of similarity 0.8 share one of 4 bands of 2 values with a chance of 0.983.
@@ -137,19 +137,20 @@ def _each_passage(docs: DataFrame) -> DataFrame:
 
 def alike(docs: DataFrame, cuts: DataFrame, repeated: DataFrame) -> DataFrame:
     """Edges (a, b) between digests of different passages that are similar enough, from bands that hold several."""
-    found = (cuts.select("digest", F.explode("bands").alias("value"))
+    found = (cuts.select("key", "digest", F.explode("bands").alias("value"))
              .join(sized(repeated.where("banded").select("value", "low", "high"), SENT_ROWS), "value"))
     # Each is compared with two passages of every band it is in.
-    pairs = cut_lineage(found.select(F.col("digest").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-                        .where("a != b").distinct())
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct())
-    sets = (docs.select(F.explode(shingle_sets(F.col("text"))).alias("one")).select("one.*")
-            .join(sized(wanted, SENT_ROWS), F.col("digest") == F.col("wanted"))
+    pairs = cut_lineage(found.select("key", F.col("digest").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+                        .where("a != b").groupBy("a", "b").agg(F.min("key").alias("holder")))
+    # Each side of a pair is the left one of some pair.  One document that holds a passage gives its shingles.
+    wanted = cut_lineage(pairs.groupBy(F.col("a").alias("wanted")).agg(F.min("holder").alias("holder")))
+    sets = (docs.select("key", F.explode(shingle_sets(F.col("text"))).alias("one")).select("key", "one.*")
+            .join(sized(wanted, SENT_ROWS), (F.col("digest") == F.col("wanted")) & (F.col("key") == F.col("holder")))
             .groupBy("wanted").agg(F.first("shingles").alias("shingles")))
     sets = cut_lineage(sets)
     left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (pairs.select("a", "b").join(left, "a").join(right, "b")
             .where(shared >= SIMILARITY * F.size(F.array_union("set_a", "set_b"))).select("a", "b"))
 
 
@@ -162,7 +163,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     part; repeated rows of one key are one document.
     """
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    cuts = cut_lineage(_each_passage(docs))
+    cuts = stored(_each_passage(docs))
     # A digest or band counts if several documents hold it; passages of one text overlap and share bands anyway.
     values = F.transform(F.concat(F.array("digest"), F.col("bands")), lambda v, i: F.struct(v.alias("value"), (i > 0).alias("banded")))
     repeated = cut_lineage(cuts.select("key", "digest", F.inline(values)).groupBy("value", "banded").agg(

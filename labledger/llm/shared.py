@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,19 +19,33 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared checkpoint folder, so that a lost executor costs no recomputation.
+def _checkpoint_dir(spark: SparkSession) -> str:
+    """The session's folder for checkpoints, within the shared one that ``spark.checkpoint.dir`` names.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only a session that names
-    none, such as a local one, gets a temporary folder.
+    Only a session that names none, such as a local one, gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None)
-                                 or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder, so that a lost executor costs no recomputation."""
+    _checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table beside the checkpoints: smaller than one, and read by columns.
+
+    The table lies in the session's checkpoint folder and goes when that is cleared.
+    """
+    path = f"{_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def bind(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
