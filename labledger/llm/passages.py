@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from labledger.llm.components import connected_components
 from labledger.llm.shared import cut_lineage, sized, stored, table
 
-SIZE, WINDOW, SHINGLE_WORDS, SIMILARITY = 25, 27, 5, 0.8
+SIZE, WINDOW, SHINGLE_WORDS, SIMILARITY = 20, 32, 5, 0.8
 #: Passages of similarity 0.8 share one of 4 bands of 2 values with a chance of 0.983.
 BANDS, ROWS = 4, 2
 SENT_ROWS = 2_000_000
