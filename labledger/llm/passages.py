@@ -1,15 +1,14 @@
 """Passages that repeat across documents, exactly or nearly, by MinHash banding.
 
-A passage has SIZE words and begins where the shingle has the lowest hash of WINDOW
-neighbouring ones.  That depends on the words there alone, so a text pasted into the
-middle of another is cut the same way, and two documents that share SIZE + WINDOW - 1
-words in a row always share a passage.
+Every paragraph, a line with at least one word, is a passage as a whole.  For text
+pasted into other text there are pieces besides.  A piece has SIZE words and begins
+where the shingle has the lowest hash of WINDOW neighbouring ones.  That depends on
+the words there alone, so two documents that share SIZE + WINDOW - 1 words in a row
+always share a piece, and a shared piece is widened to the whole run of shared words.
+
 Equal passages share a digest.  Different ones that fall into one band are compared
 by the exact Jaccard similarity of their word shingles, and what is alike forms
 clusters.
-
-The texts are read twice, for the passages with their bands and for the shingles of
-those to compare, so that no shingles of unique text are stored.
 """
 
 from __future__ import annotations
@@ -26,6 +25,10 @@ SIZE, WINDOW, SHINGLE_WORDS, SIMILARITY = 20, 32, 5, 0.8
 #: Passages of similarity 0.8 share one of 4 bands of 2 values with a chance of 0.983.
 BANDS, ROWS = 4, 2
 SENT_ROWS = 2_000_000
+#: Members of a group above which it is dealt out to cells, and rows that one shard of cells should hold.
+CELL, SHARD_ROWS = 500, 2_000
+#: Words beside a piece that can belong to its run without another piece of the run covering them.
+BESIDE = WINDOW - 1
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.cumprod(np.full(64, 0x100000001B3, np.uint64))
@@ -55,23 +58,44 @@ def _chosen(hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero((_sliding(np.maximum, lowest, size) == hashes) & (in_run % SIZE == 0))
 
 
-def cut(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Arrays (starts, ends, shingles): the passages of a text in words, and the hash of the shingle at each word."""
-    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def _hashed_words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of a text, and the number of the line it stands in."""
     data = np.frombuffer(f" {text or ''}\n".encode().lower(), np.uint8)
     gaps = np.flatnonzero((data == 32) | ((data >= 9) & (data <= 13)))
     long = np.diff(gaps) > 1
-    if long.sum() < SIZE:
-        return nothing
+    if not long.any():
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     place = np.arange(len(data)) - np.repeat(gaps, np.diff(gaps, append=len(data)))
     letters = np.where(place > 0, (data.astype(np.uint64) + np.uint64(1)) * _POWERS[place & 63], np.uint64(0))
-    word = _mix(np.add.reduceat(letters, gaps[:-1][long] + 1))
+    begins = gaps[:-1][long] + 1
+    return _mix(np.add.reduceat(letters, begins)), np.searchsorted(np.flatnonzero(data == 10), begins)
+
+
+def cut(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Arrays (starts, ends, first, last, shingles): the passages of a text in words, and the range of shingles of each."""
+    word, line = _hashed_words(text)
+    if not len(word):
+        return *(np.zeros(0, np.int64) for _ in range(4)), word
     shingles = word[:1 - SHINGLE_WORDS].copy()
     for k in range(1, SHINGLE_WORDS):
         shingles = shingles * np.uint64(31) + word[k:len(word) - SHINGLE_WORDS + 1 + k]
     shingles = _mix(shingles)
-    starts = _chosen(shingles[:len(word) - SIZE + 1])
-    return starts, starts + SIZE, shingles
+    starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+    ends = np.append(starts[1:], len(word))
+    if len(word) >= SIZE:
+        pieces = _chosen(shingles[:len(word) - SIZE + 1])
+        pieces = np.setdiff1d(pieces, starts[ends - starts == SIZE], assume_unique=True)
+        starts, ends = np.append(starts, pieces), np.append(ends, pieces + SIZE)
+    first, last = starts.copy(), ends - SHINGLE_WORDS + 1
+    # A paragraph too short for a shingle has one of all its words.
+    short = np.flatnonzero(ends - starts < SHINGLE_WORDS)
+    sizes = (ends - starts)[short]
+    whole = sizes.astype(np.uint64)
+    for k in range(SHINGLE_WORDS - 1):
+        whole = np.where(k < sizes, whole * np.uint64(31) + word[np.minimum(starts[short] + k, len(word) - 1)], whole)
+    first[short] = len(shingles) + np.arange(len(short))
+    last[short] = first[short] + 1
+    return starts, ends, first, last, np.append(shingles, _mix(whole))
 
 
 def _fold(ufunc: np.ufunc, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -85,56 +109,92 @@ def _lists(parts: list[np.ndarray], kind) -> pa.ListArray:
 
 
 def passages(text: Column) -> Column:
-    """Lists (start, digest, bands) of the passages of each text; starts count words."""
+    """Lists (start, size, digest, bands) of the passages of each text; starts and sizes count words."""
 
-    @F.arrow_udf("struct<start:array<int>,digest:array<bigint>,bands:array<bigint>>")
+    @F.arrow_udf("struct<start:array<int>,size:array<int>,digest:array<bigint>,bands:array<bigint>>")
     def found(texts: pa.Array) -> pa.Array:
-        columns = [[], [], []]
+        columns = [[], [], [], []]
         for text in texts:
-            starts, ends, shingles = cut(text.as_py())
-            last = ends - SHINGLE_WORDS + 1
+            starts, ends, first, last, shingles = cut(text.as_py())
             bands = np.zeros((len(starts), BANDS), np.uint64)
             digest = np.zeros(len(starts), np.uint64)
             if len(starts):
-                digest = _fold(np.add, _mix(shingles), starts, last)
+                digest = _fold(np.add, _mix(shingles), first, last)
                 for k, factor in enumerate(_FACTORS):
-                    low = _fold(np.minimum, shingles * factor, starts, last)
+                    low = _fold(np.minimum, shingles * factor, first, last)
                     bands[:, k // ROWS] = _mix(bands[:, k // ROWS] + low + np.uint64(k + 1))
-            for column, values in zip(columns, (starts, digest.view(np.int64), bands.view(np.int64).ravel()), strict=True):
-                column.append(values)
-        kinds = (pa.int32(), pa.int64(), pa.int64())
+            values = starts, ends - starts, digest.view(np.int64), bands.view(np.int64).ravel()
+            for column, value in zip(columns, values, strict=True):
+                column.append(value)
+        kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64())
         return pa.StructArray.from_arrays([_lists(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                          ["start", "digest", "bands"])
+                                          ["start", "size", "digest", "bands"])
 
     return found(text)
 
 
-def shingle_sets(text: Column) -> Column:
-    """Array of (digest, shingles) for the passages of each text."""
+def shingle_sets(text: Column, wanted: Column) -> Column:
+    """Array of (digest, shingles) for the passages of each text whose digests are wanted."""
 
     @F.arrow_udf("array<struct<digest:bigint,shingles:array<bigint>>>")
-    def found(texts: pa.Array) -> pa.Array:
+    def found(texts: pa.Array, wanted: pa.Array) -> pa.Array:
         sizes, digests, sets = [0], [np.zeros(0, np.int64)], []
-        for text in texts:
-            starts, ends, shingles = cut(text.as_py())
-            sizes.append(len(starts))
-            if len(starts):
-                last = ends - SHINGLE_WORDS + 1
-                digests.append(_fold(np.add, _mix(shingles), starts, last).view(np.int64))
-                sets += [shingles[a:b].view(np.int64) for a, b in zip(starts.tolist(), last.tolist(), strict=True)]
+        for text, asked in zip(texts, wanted, strict=True):
+            _, _, first, last, shingles = cut(text.as_py())
+            own = _fold(np.add, _mix(shingles), first, last).view(np.int64) if len(first) else digests[0]
+            own, at = np.unique(own, return_index=True)
+            held = np.isin(own, asked.values.to_numpy())
+            sizes.append(int(held.sum()))
+            digests.append(own[held])
+            sets += [np.unique(shingles[first[i]:last[i]]).view(np.int64) for i in at[held].tolist()]
         rows = pa.StructArray.from_arrays([pa.array(np.concatenate(digests)), _lists(sets, pa.int64())], ["digest", "shingles"])
         return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), rows)
 
-    return found(text)
+    return found(text, wanted)
+
+
+def surroundings(text: Column, starts: Column) -> Column:
+    """Array of (start, before, after): hashes of the words beside each piece, nearest first, and zeros past the text."""
+
+    @F.arrow_udf("array<struct<start:int,before:binary,after:binary>>")
+    def found(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        out, steps = [], np.arange(BESIDE)
+        for text, places in zip(texts, starts, strict=True):
+            word = np.pad((_hashed_words(text.as_py())[0] >> np.uint64(32)).astype(np.uint32) | np.uint32(1), BESIDE)
+            at = places.values.to_numpy().astype(np.int64)
+            at = at[at + SIZE + 2 * BESIDE <= len(word)]
+            before, after = word[at[:, None] + BESIDE - 1 - steps], word[at[:, None] + BESIDE + SIZE + steps]
+            out.append([{"start": s, "before": b.tobytes(), "after": a.tobytes()} for s, b, a in zip(at.tolist(), before, after, strict=True)])
+        return pa.array(out, pa.list_(pa.struct({"start": pa.int32(), "before": pa.binary(), "after": pa.binary()})))
+
+    return found(text, starts)
 
 
 def _each_passage(docs: DataFrame) -> DataFrame:
-    """Rows (key, start, digest, bands) from (key, text)."""
+    """Rows (key, start, size, digest, bands) from (key, text)."""
     cuts = docs.select("key", passages(F.col("text")).alias("cut"))
-    return (cuts.select("key", "cut.bands", F.posexplode(F.arrays_zip("cut.start", "cut.digest")).alias("at", "one"))
+    return (cuts.select("key", "cut.bands", F.posexplode(F.arrays_zip("cut.start", "cut.size", "cut.digest")).alias("at", "one"))
             .select("key", "one.*", F.slice("bands", F.col("at") * BANDS + 1, BANDS).alias("bands")))
 
 
+def in_cells(rows: DataFrame, group: str, member: Column) -> DataFrame:
+    """``rows`` with columns (cell, shard), repeated so that any two rows of one group meet in a cell.
+
+    A crowded group is dealt into parts, and each two parts are a cell.  A shard
+    holds whole cells, of one or of many groups.
+    """
+    counts = cut_lineage(rows.groupBy(F.col(group).alias("crowd")).count())
+    shards = max(1, (counts.agg(F.sum("count")).first()[0] or 0) // SHARD_ROWS)
+    crowds = cut_lineage(counts.where(F.col("count") > CELL).select("crowd", F.ceil(F.col("count") / CELL).alias("parts")))
+    own = F.pmod(F.xxhash64(member), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda i: i != own)
+    cells = (F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long")))
+             .otherwise(F.transform(others, lambda i: F.least(i, own) * F.col("parts") + F.greatest(i, own))))
+    return (rows.join(sized(crowds, SENT_ROWS), F.col(group) == F.col("crowd"), "left")
+            .withColumn("cell", F.explode(cells)).drop("crowd", "parts")
+            .withColumn("shard", F.pmod(F.xxhash64(group, "cell"), F.lit(shards))))
+
+
 def alike(docs: DataFrame, cuts: DataFrame, repeated: DataFrame) -> DataFrame:
     """Edges (a, b) between digests of different passages that are similar enough, from bands that hold several."""
     found = (cuts.select("key", "digest", F.explode("bands").alias("value"))
@@ -143,24 +203,62 @@ def alike(docs: DataFrame, cuts: DataFrame, repeated: DataFrame) -> DataFrame:
     pairs = cut_lineage(found.select("key", F.col("digest").alias("a"), F.explode(F.array("low", "high")).alias("b"))
                         .where("a != b").groupBy("a", "b").agg(F.min("key").alias("holder")))
     # Each side of a pair is the left one of some pair.  One document that holds a passage gives its shingles.
-    wanted = cut_lineage(pairs.groupBy(F.col("a").alias("wanted")).agg(F.min("holder").alias("holder")))
-    sets = (docs.select("key", F.explode(shingle_sets(F.col("text"))).alias("one")).select("key", "one.*")
-            .join(sized(wanted, SENT_ROWS), (F.col("digest") == F.col("wanted")) & (F.col("key") == F.col("holder")))
-            .groupBy("wanted").agg(F.first("shingles").alias("shingles")))
-    sets = cut_lineage(sets)
+    wanted = cut_lineage(pairs.groupBy("a").agg(F.min("holder").alias("holder"))
+                         .groupBy("holder").agg(F.collect_list("a").alias("wanted")))
+    sets = cut_lineage(docs.join(sized(wanted, SENT_ROWS // 10), F.col("key") == F.col("holder"))
+                       .select(F.inline(shingle_sets(F.col("text"), F.col("wanted"))))
+                       .groupBy("digest").agg(F.first("shingles").alias("shingles")))
     left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.select("a", "b").join(left, "a").join(right, "b")
             .where(shared >= SIMILARITY * F.size(F.array_union("set_a", "set_b"))).select("a", "b"))
 
 
+def widened(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Rows (wide_key, wide_start, before, after): words beside each piece that a document of lower key has there too.
+
+    ``pieces`` has rows (key, start, digest).
+    """
+    places = pieces.groupBy(F.col("key").alias("place_key")).agg(F.collect_list("start").alias("starts"))
+    beside = (docs.join(places, F.col("key") == F.col("place_key"))
+              .select("key", F.inline(surroundings(F.col("text"), F.col("starts")))))
+    kind = pieces.schema["key"].dataType.simpleString()
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("key")
+        _, key = np.unique(rows["key"].to_numpy(), return_inverse=True)
+        group = _mix(rows["digest"].to_numpy().view(np.uint64) + _mix(rows["cell"].to_numpy().view(np.uint64)))
+        out = {"key": rows["key"], "start": rows["start"]}
+        for side in ("before", "after"):
+            beside = np.frombuffer(b"".join(rows[side].to_pylist()), np.uint32).reshape(-1, BESIDE)
+            run, same, length = group, np.ones(len(key), bool), np.zeros(len(key), np.int32)
+            for word in beside.T:
+                run = _mix(run * np.uint64(31) + word)
+                # Rows are in the order of keys, so the first of equal runs has the lowest.
+                _, first, which = np.unique(run, return_index=True, return_inverse=True)
+                same = same & (word > 0) & (key[first[which]] < key)
+                if not same.any():
+                    break
+                length += same
+            out[side] = pa.array(length)
+        return pa.table(out)
+
+    dealt = in_cells(pieces, "digest", F.struct("key", "start")).withColumnsRenamed({"key": "piece_key", "start": "piece_start"})
+    return (dealt.join(beside, (F.col("piece_key") == F.col("key")) & (F.col("piece_start") == F.col("start")))
+            .select("shard", "cell", "digest", "key", "start", "before", "after")
+            .groupBy("shard").applyInArrow(compare, f"key {kind}, start int, before int, after int")
+            .groupBy(F.col("key").alias("wide_key"), F.col("start").alias("wide_start"))
+            .agg(F.max("before").alias("before"), F.max("after").alias("after")))
+
+
 def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, start, size, cluster, removed) for each passage that another document holds too.
 
     ``start`` and ``size`` count words.  ``cluster`` names the group of alike
     passages, and ``removed`` is false in the document with the lowest key of the
-    group, where the passage stays.  Rows with a null key and null texts take no
-    part; repeated rows of one key are one document.
+    group, where the passage stays.  A removed piece reaches as far as the words
+    around it are those of a document with a lower key.  Rows with a null key and
+    null texts take no part; repeated rows of one key are one document.
     """
     docs = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     cuts = stored(_each_passage(docs))
@@ -175,13 +273,18 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
         repeated.where("not banded").select("value").union(linked.select("node")).union(roots).distinct()
         .join(linked, F.col("value") == F.col("node"), "left")
         .select("value", F.coalesce("root", "value").alias("cluster")))
-    held = cut_lineage(cuts.select("key", "start", "digest")
+    held = cut_lineage(cuts.select("key", "start", "size", "digest")
                        .join(sized(clusters, SENT_ROWS), F.col("digest") == F.col("value"))
-                       .select("key", "start", "cluster").distinct())
+                       .select("key", "start", "size", "digest", "cluster").distinct())
     spread = (held.groupBy(F.col("cluster").alias("of")).agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .where("first != last").select("of", "first").repartition("of", "first"))
+    wide = widened(docs, held.where(F.col("size") == SIZE).select("key", "start", "digest"))
+    removed = F.col("key") != F.col("first")
+    before, after = (F.when(removed, F.coalesce(c, F.lit(0))).otherwise(0) for c in ("before", "after"))
     return (held.join(spread, F.col("cluster") == F.col("of"))
-            .select(F.col("key").alias(key), "start", F.lit(SIZE).alias("size"), "cluster", (F.col("key") != F.col("first")).alias("removed")))
+            .join(wide, (F.col("size") == SIZE) & (F.col("key") == F.col("wide_key")) & (F.col("start") == F.col("wide_start")), "left")
+            .select(F.col("key").alias(key), (F.col("start") - before).alias("start"), (F.col("size") + before + after).alias("size"),
+                    "cluster", removed.alias("removed")))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -128,8 +128,9 @@ def test_passages_shared_by_documents(spark, prose):
     changed[30] = "changed"
     texts = [f"{prose(5)[:-1]} {shared} {prose(4)}", f"{prose(6)}\n{shared}", near, " ".join(changed), prose(20), *ODD]
     got = passages.repeated_passages(frame(spark, texts)).collect()
-    assert {r.doc_id for r in got} == {0, 1, 2, 3}
-    assert {r.doc_id for r in got if r.removed} == {1, 3}
+    single = [len(texts) - len(ODD) + i for i, t in enumerate(ODD) if t and t.split() == ["a"]]
+    assert {r.doc_id for r in got} == {0, 1, 2, 3, *single}
+    assert {r.doc_id for r in got if r.removed} == {1, 3, *single[1:]}
     assert passages.repeated_passages(frame(spark, []).limit(0)).count() == 0
 
 
@@ -140,3 +141,18 @@ def test_any_shared_run_of_words_shares_a_passage(prose):
         pair = [f"{prose(3)[:-20]} {run} {prose(2)}", f"{prose(7)} {run}"]
         cuts = [{tuple(text.lower().split()[a:b]) for a, b in zip(*passages.cut(text)[:2], strict=True)} for text in pair]
         assert cuts[0] & cuts[1]
+
+
+def test_whole_paragraphs_and_full_runs_are_removed(spark, prose):
+    words = prose(30).split()
+    near = words[:50]
+    changed = [*near[:25], "changed", *near[26:]]
+    run = words[60:130]
+    texts = ["Only four words here", "Only four words here", f"{prose(3)}\n{' '.join(near)}\n{prose(3)}", f"{prose(4)}\n{' '.join(changed)}\n{prose(2)}",
+             f"{prose(3)} {' '.join(run)} {prose(3)}", f"{prose(2)} {' '.join(run)} {prose(4)}"]
+    gone = {i: set() for i in range(len(texts))}
+    for r in passages.repeated_passages(frame(spark, texts)).where("removed").collect():
+        gone[r.doc_id].update(range(r.start, r.start + r.size))
+    begin = next(i for i in range(999) if texts[5].split()[i:i + 70] == run)
+    places = {1: (0, 4), 3: (texts[3].split().index("changed") - 25, 50), 5: (begin, 70)}
+    assert gone == {i: set(range(places[i][0], sum(places[i]))) if i in places else set() for i in gone}
