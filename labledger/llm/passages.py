@@ -8,7 +8,8 @@ always share a piece, and a shared piece is widened to the whole run of shared w
 
 Equal passages share a digest.  Different ones that fall into one band are compared
 by the exact Jaccard similarity of their word shingles, and what is alike forms
-clusters.
+clusters.  Crowded bands are compared in cells, so that any two of their passages
+meet in one of them.
 """
 
 from __future__ import annotations
@@ -195,23 +196,57 @@ def in_cells(rows: DataFrame, group: str, member: Column) -> DataFrame:
             .withColumn("shard", F.pmod(F.xxhash64(group, "cell"), F.lit(shards))))
 
 
+def link_alike(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Edges that join all sets of enough Jaccard similarity, as a forest: never all pairs of a dense group."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, len(values), 4096):
+        inside = (place >= start) & (place < start + 4096)
+        holds = np.zeros((len(sets), min(4096, len(values) - start)), np.float32)
+        holds[owner[inside], place[inside] - start] = 1
+        shared += holds @ holds.T
+    sizes = shared.diagonal().astype(np.float64)
+    close = shared >= SIMILARITY * (sizes[:, None] + sizes - shared)
+    edges, left = [], np.ones(len(sets), bool)
+    for root in np.flatnonzero(close.sum(axis=1) > 1).tolist():
+        todo = [root] if left[root] else []
+        left[root] = False
+        while todo:
+            node = todo.pop()
+            fresh = np.flatnonzero(close[node] & left).tolist()
+            left[fresh] = False
+            edges += [(node, other) for other in fresh]
+            todo += fresh
+    return edges
+
+
 def alike(docs: DataFrame, cuts: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Edges (a, b) between digests of different passages that are similar enough, from bands that hold several."""
-    found = (cuts.select("key", "digest", F.explode("bands").alias("value"))
-             .join(sized(repeated.where("banded").select("value", "low", "high"), SENT_ROWS), "value"))
-    # Each is compared with two passages of every band it is in.
-    pairs = cut_lineage(found.select("key", F.col("digest").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-                        .where("a != b").groupBy("a", "b").agg(F.min("key").alias("holder")))
-    # Each side of a pair is the left one of some pair.  One document that holds a passage gives its shingles.
-    wanted = cut_lineage(pairs.groupBy("a").agg(F.min("holder").alias("holder"))
-                         .groupBy("holder").agg(F.collect_list("a").alias("wanted")))
+    """Edges (a, b) that connect all digests of different passages that share a band and are similar enough."""
+    members = cut_lineage(cuts.select("key", "digest", F.explode("bands").alias("value"))
+                          .join(sized(repeated.where("banded").select("value"), SENT_ROWS), "value")
+                          .groupBy("value", "digest").agg(F.min("key").alias("holder")))
+    # One document that holds a passage gives its shingles.
+    wanted = cut_lineage(members.groupBy("digest").agg(F.min("holder").alias("holder"))
+                         .groupBy("holder").agg(F.collect_list("digest").alias("wanted")))
     sets = cut_lineage(docs.join(sized(wanted, SENT_ROWS // 10), F.col("key") == F.col("holder"))
                        .select(F.inline(shingle_sets(F.col("text"), F.col("wanted"))))
-                       .groupBy("digest").agg(F.first("shingles").alias("shingles")))
-    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
-            .where(shared >= SIMILARITY * F.size(F.array_union("set_a", "set_b"))).select("a", "b"))
+                       .groupBy(F.col("digest").alias("of")).agg(F.first("shingles").alias("shingles")))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("value", "ascending"), ("cell", "ascending")]).combine_chunks()
+        value, cell, digest = (rows[c].to_numpy() for c in ("value", "cell", "digest"))
+        lists = rows["shingles"].combine_chunks()
+        sets = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        edges = np.flatnonzero((value[1:] != value[:-1]) | (cell[1:] != cell[:-1])) + 1
+        found = [(a + i, a + j) for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(value)], strict=True) if b - a > 1
+                 for i, j in link_alike(sets[a:b])]
+        found = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": digest[found[:, 0]], "b": digest[found[:, 1]]})
+
+    dealt = in_cells(members.select("value", "digest"), "value", F.col("digest"))
+    return (dealt.join(sets, F.col("digest") == F.col("of")).select("shard", "value", "cell", "digest", "shingles")
+            .groupBy("shard").applyInArrow(compare, "a long, b long"))
 
 
 def widened(docs: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -266,7 +301,7 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     values = F.transform(F.concat(F.array("digest"), F.col("bands")), lambda v, i: F.struct(v.alias("value"), (i > 0).alias("banded")))
     repeated = cut_lineage(cuts.select("key", "digest", F.inline(values)).groupBy("value", "banded").agg(
         F.min("key").alias("first"), F.max("key").alias("last"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-        .where("first != last and (low != high or not banded)").select("value", "banded", "low", "high"))
+        .where("first != last and (low != high or not banded)").select("value", "banded"))
     linked = connected_components(alike(docs, cuts, repeated), "a", "b")
     roots = linked.select("root").distinct()
     clusters = cut_lineage(

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
@@ -156,3 +157,16 @@ def test_whole_paragraphs_and_full_runs_are_removed(spark, prose):
     begin = next(i for i in range(999) if texts[5].split()[i:i + 70] == run)
     places = {1: (0, 4), 3: (texts[3].split().index("changed") - 25, 50), 5: (begin, 70)}
     assert gone == {i: set(range(places[i][0], sum(places[i]))) if i in places else set() for i in gone}
+
+
+def test_crowded_bands_are_compared_completely(spark):
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 1 << 60, 40) for _ in range(300)]
+    sets += [np.append(s[:38], rng.integers(0, 1 << 60, 2)) for s in sets]
+    assert {tuple(sorted(e)) for e in passages.link_alike(sets)} == {(i, i + 300) for i in range(300)}
+    rows = spark.range(3 * passages.CELL).select(F.lit(7).cast("long").alias("value"), "id")
+    cells = [set(r.ids) for r in passages.in_cells(rows, "value", F.col("id")).groupBy("cell").agg(F.collect_list("id").alias("ids")).collect()]
+    met = np.zeros((3 * passages.CELL,) * 2, bool)
+    for cell in cells:
+        met[np.ix_(list(cell), list(cell))] = True
+    assert len(cells) > 1 and met.all()
