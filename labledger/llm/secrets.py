@@ -21,14 +21,25 @@ from labledger.llm.shared import table
 SCOPE = 300
 MASK = "[SECRET]"
 #: Kinds of spans, in the order in which spans of one start are listed.
-KINDS = ("assign", "access", "hex", "login", "pass", "endpoint")
+KINDS = ("assign", "access", "hex", "login", "pass", "endpoint", "bare")
 
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_LOGIN = re.compile(r"""(?ai:\b(?:user(?:name|_?id)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,})""")
-_PASS = re.compile(r"""(?ai:\b(?:password|passwd|passphrase|pwd|pass|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,})""")
-_ENDPOINT = re.compile(r"""(?ai:\b(?:[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]{4,}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.:-]{4,}))""")
+#: Key words count inside longer names too, with parts joined by underscores or hyphens: DB_PASSWORD, secret_access_key.
+_BEGIN, _SET = r"(?<![a-z0-9])", r"""(?:[_-][a-z0-9]+){0,8}+["']?\x20*[:=]\x20*["']?"""
+_LOGIN = re.compile(rf"""(?ai:{_BEGIN}(?:user(?:name|_?id)?|login|account|client_?id){_SET}[\w.@+-]{{3,}})""")
+_PASS = re.compile(rf"""(?ai:{_BEGIN}(?:password|passwd|passphrase|pwd|pass|secret|token|api[_-]?key){_SET}[^\s"',;]{{4,}})""")
+_ENDPOINT = re.compile(rf"""(?ai:\b[a-z][a-z0-9+.-]{{1,20}}://[^\s"'<>]{{4,}}|{_BEGIN}(?:host|endpoint|server){_SET}[\w.:-]{{4,}})""")
+#: Strings without a label that may be the key to an access identifier nearby, if their characters vary enough.
+_BARE = re.compile(r"(?<![A-Za-z0-9/+_=-])[A-Za-z0-9/+_-]{20,}={0,2}(?![A-Za-z0-9/+_=-])")
+BARE_BITS = 3.7
+
+
+def _bits(text: str) -> float:
+    """Entropy of a string's characters, in bits for each."""
+    shares = np.unique(list(text), return_counts=True)[1] / len(text)
+    return float(-(shares * np.log2(shares)).sum())
 
 
 def _near(starts: list[int], others: list[int], scope: int) -> np.ndarray:
@@ -61,6 +72,11 @@ def find_secrets(text: str | None, scope: int = SCOPE) -> list[tuple[int, int, i
             spans += [(a, 3, b) for (a, b), ok in zip(logins, by_login, strict=True) if ok]
             spans += [(a, 4, b) for (a, b), ok in zip(passes, by_pass, strict=True) if ok and a not in strong]
             spans += [(a, 5, b) for (a, b), ok in zip(ends, by_place, strict=True) if ok]
+    access = [s for s, kind, _ in spans if kind == 1]
+    if access:
+        bare = [m.span() for m in _BARE.finditer(text) if re.search("[0-9A-Z]", m[0]) and re.search("[a-z]", m[0]) and _bits(m[0]) >= BARE_BITS]
+        bare = [(a, b) for a, b in bare if not any(s < b and a < e for s, _, e in spans)] if bare else []
+        spans += [(a, 6, b) for (a, b), ok in zip(bare, _near([a for a, _ in bare], access, scope), strict=True) if ok]
     return sorted(spans)
 
 

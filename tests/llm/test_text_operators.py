@@ -74,6 +74,21 @@ def test_secrets_strong_weak_and_masked(spark):
     assert masked[0] == "[SECRET] and [SECRET]" and masked[3] == "pwd=hunter2" and masked[6] is None
 
 
+def test_credentials_of_several_parts():
+    # Every credential here is made up for the test.
+    access, key = "AKIA" + "Q7" * 8, "wJ4lrXUt/nFEMI+K7MDENGbPxRfiCYz0a8Qe5T1k"
+
+    def found(text):
+        return [(secrets.KINDS[kind], text[a:b]) for a, kind, b in secrets.find_secrets(text)]
+
+    assert found(f"aws_access_key_id = {access}\naws_secret_access_key = {key}") == [("access", access), ("pass", f"secret_access_key = {key}")]
+    assert found("DB_HOST=db.local DB_USER=admin DB_PASSWORD=hunter2") == [
+        ("endpoint", "HOST=db.local"), ("login", "USER=admin"), ("pass", "PASSWORD=hunter2")]
+    assert found("client_id=shop client_secret=s3cr3t") == [("login", "client_id=shop"), ("pass", "secret=s3cr3t")]
+    assert found(f"{access} {key}") == [("access", access), ("bare", key)]
+    assert found(key) == found("DB_PASSWORD=hunter2") == []
+
+
 def test_counts_of_words_and_lines_equal_brute_force(spark, prose):
     texts = ["one two three four five six " * 3, "a\na\n\n \nb\na", "x# y$ <z>", *ODD, prose(4) + "\n" + prose(3)]
     for text, row in zip(texts, lines.judge_documents(frame(spark, texts)).where("doc_id is not null").orderBy("doc_id").collect(), strict=True):
