@@ -4,6 +4,7 @@ Both sides are turned into templates: each word that is a number, a name or a un
 becomes a typed slot.  Windows of template words are hashed and joined.  A document
 that holds enough of a question's windows leaks it, provided that the slots were
 filled consistently: one value of the question always became one value of the text.
+A question whose plain words all stand in a row in a document is leaked in any case.
 """
 
 from __future__ import annotations
@@ -25,8 +26,13 @@ _NUMBERS = (
     (rf"(?<=[0-9] ?)(?:{'|'.join(UNITS)}|%|°C|°F)(?![\p{{L}}])", "<unit>"),
     (r"[$€£]?[0-9]+(?:[.,:/][0-9]+)*", "<number>"),
 )
-#: A capital that begins no sentence begins a name.
-_NAME = (r"(?<=[^.!?:\x20\x09-\x0D][\x20\x09-\x0D])\p{Lu}[\p{L}'-]*", "<name>")
+#: Words that often begin a sentence, and so are no names for their capital.
+OPENERS = ("A About After All Also An And Another Any Are As At Because Before Both But By Can Could Did Do Does During Each Every Few "
+           "Find For From Given Had Has Have He Her Here His How However I If In Is It Its Let Many More Most My No Not Now Of On Once One "
+           "Or Our She Should Since So Some Such Suppose That The Their Then There These They This Those Through To Today Under Until Was "
+           "We Were What When Where Which While Who Whose Why Will With Would Yes You Your").split()
+#: Any other capitalised word is a name, wherever it stands, so that what comes before a text changes nothing.
+_NAME = (rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}'-])(?!(?:{'|'.join(OPENERS)})(?!\p{{L}}))\p{{Lu}}[\p{{L}}'-]*", "<name>")
 
 
 def template_words(text: Column) -> Column:
@@ -55,12 +61,23 @@ def _consistent(question: Column, template: Column, passage: Column) -> Column:
     return F.size(F.array_distinct(F.transform(filled, lambda s: s.q))) / F.greatest(F.size(pairs), F.lit(1))
 
 
+def _verbatim(keyed: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows (key, digest, item, shared) for the questions whose words all stand in a row in a text, in any case."""
+    plain = items.select("item", F.xxhash64("q").alias("version"), windows(F.transform("q", F.lower)).alias("asked"))
+    wanted = cut_lineage(plain.select("item", "version", F.size("asked").alias("size"), F.posexplode("asked").alias("place", "window")).distinct())
+    seen = keyed.select("key", "digest", F.posexplode(windows(words(F.lower("body")))).alias("at", "window"))
+    return (seen.join(sized(wanted, SENT_ROWS), "window")
+            .groupBy("key", "digest", "item", "version", "size", (F.col("at") - F.col("place")).alias("begin"))
+            .agg(F.count_distinct("place").alias("found")).where("found = size")
+            .select("key", "digest", "item", F.lit(1.0).alias("shared")).distinct())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text",
                item: str = "item_id", question: str = "text") -> DataFrame:
     """Rows (key, digest, item_id, shared) for each question that a document leaks.
 
     ``shared`` is the share of the question's distinct template windows found in
-    the document.  ``digest`` is a hash of the text, which tells documents of one
+    the document, and one for a question that it holds word for word.  ``digest`` is a hash of the text, which tells documents of one
     key apart; equal documents give one row.  Null texts and questions, and those
     shorter than a window, neither leak nor are leaked.
     """
@@ -85,8 +102,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", te
                           & (F.col("digest") == F.col("leak_digest")))
                .where(_consistent(F.col("q"), F.col("t"), passage) < CONSISTENT)
                .select(F.col("key").alias("bad_key"), F.col("digest").alias("bad_digest"), F.col("item").alias("bad_item")))
-    return (near.join(changed, F.col("key").eqNullSafe(F.col("bad_key")) & (F.col("digest") == F.col("bad_digest"))
-                      & F.col("item").eqNullSafe(F.col("bad_item")), "left_anti")
+    alike = near.join(changed, F.col("key").eqNullSafe(F.col("bad_key")) & (F.col("digest") == F.col("bad_digest"))
+                      & F.col("item").eqNullSafe(F.col("bad_item")), "left_anti").select("key", "digest", "item", "shared")
+    return (alike.union(_verbatim(keyed, items)).groupBy("key", "digest", "item").agg(F.max("shared").alias("shared"))
             .select(F.col("key").alias(key), "digest", F.col("item").alias(item), "shared"))
 
 

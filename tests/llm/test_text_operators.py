@@ -118,6 +118,14 @@ def test_leaks_verbatim_and_with_other_values(spark, prose):
     assert templates.find_leaks(docs, items.limit(0)).count() == templates.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_leaks_do_not_depend_on_what_stands_before(spark):
+    asked = ["Tom has 3 apples. Tom buys 4 more. How many apples does Tom have?", "What is the capital of France?", "Trains leave the Old Town at noon"]
+    docs = frame(spark, ["Anna has 5 apples. Anna buys 9 more. How many apples does Anna have?", "Quiz\nWhat is the capital of France?",
+                         "we know that trains leave the old town at noon", "What is the capital?"])
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
 def test_url_rules_and_models(spark):
     pages = [(f"http://h{i}.good.org/news/{i}", f"http://h{i}.shop.com/de/{i}") for i in range(60)]
     odd = [None, "", "no scheme", "http://A.Example.ORG/es/1?x", "http://example.org/en/12#a", "http://x.org", "http://q.net/news/3"]
