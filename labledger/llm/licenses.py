@@ -117,3 +117,9 @@ def page_licenses(spark: SparkSession, folder: str) -> DataFrame:
     lines = F.regexp_replace("html", r"<[^>]*>", "\n")
     return scan_licenses(pages.select("page_id", path.alias("path"), F.when(F.col("html").rlike(HINT), lines).alias("text")),
                          key="page_id", path="path", text="text")
+
+
+def text_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence of every page and document, by ``page_id`` or ``doc_id``; documents have no path and inherit nothing."""
+    docs = table(spark, folder, "documents").select("doc_id", F.lit(None).cast("string").alias("path"), "text")
+    return page_licenses(spark, folder).unionByName(scan_licenses(docs, key="doc_id", path="path", text="text"), allowMissingColumns=True)

@@ -146,6 +146,14 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
                    4: ("CC-BY-NC-4.0", "own"), 5: (None, None)}
 
 
+def test_licenses_of_pages_and_documents(spark, scratch):
+    notice = "Released under the MIT License."
+    spark.createDataFrame([(1, "http://a.org/x", f"<p>{notice}</p>")], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    spark.createDataFrame([(1, f"some text\n{notice}"), (2, "none")], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {(r.page_id, r.doc_id, r.license) for r in licenses.text_licenses(spark, scratch).collect()}
+    assert got == {(1, None, "MIT"), (None, 1, "MIT"), (None, 2, None)}
+
+
 def test_passages_shared_by_documents(spark, prose):
     shared, near = prose(9), prose(12)
     changed = near.split(" ")
