@@ -1,7 +1,7 @@
 """Licences of files by the likeness of their notices to known ones, inherited down the folders.
 
-The lines of a file that may be a notice are compared with licence templates by the
-cosine of their TF-IDF vectors.  A licence file, known by its name or by being a
+The lines and the paragraphs of a file that may be a notice are compared with licence
+templates by the cosine of their TF-IDF vectors; SPDX tags count by their identifier.  A licence file, known by its name or by being a
 notice throughout, also covers the folder it lies in: files without a notice of their
 own take the licence of the nearest folder above them that has one.
 """
@@ -14,15 +14,28 @@ from pyspark.sql import functions as F
 from labledger.llm.shared import cut_lineage, table
 from labledger.llm.urls import host_of, path_of
 
-#: Usual notices of common licences, by SPDX identifier.
+#: Usual notices, headers and titles of common licences, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0",
-                   "You may not use this file except in compliance with the License"),
+                   "You may not use this file except in compliance with the License",
+                   "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
+                   "with the License. You may obtain a copy of the License at",
+                   "Apache License", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     "MIT": ("Released under the MIT License", "Licensed under the MIT license",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+            "files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+            "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+            "Software is furnished to do so, subject to the following conditions:"),
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
-                "This program is free software: you can redistribute it under the GNU General Public License version 3"),
-    "GPL-2.0": ("Licensed under the GNU General Public License, version 2",),
+                "This program is free software: you can redistribute it under the GNU General Public License version 3",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+                "GNU General Public License Version 3, 29 June 2007"),
+    "GPL-2.0": ("Licensed under the GNU General Public License, version 2",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                "as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+                "GNU General Public License Version 2, June 1991"),
     "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3",),
     "BSD-3-Clause": ("Licensed under the BSD 3-Clause License",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -35,6 +48,11 @@ TEMPLATES = {
 LIKENESS = 0.8
 #: Words that a line needs one of to be compared.
 HINT = r"(?i)licen[sc]|redistribut|permission is hereby|creative commons|free software|\bcc by"
+#: The identifier or expression of an SPDX tag.
+TAG = r"SPDX-License-Identifier:\s*([\w.+-]+(?: (?:AND|OR|WITH) [\w.+-]+)*)"
+#: What begins a comment line, and a run of such lines.
+_MARK = r"[ \t]*(?:/?\*+/?|//+|#+|--+|;+|<!--)"
+_COMMENT = rf"(?m)(?:^{_MARK}[^\n]*+(?:\n|$))++"
 FILE_NAMES = r"(?i)(^|/)(licen[sc]e|copying|notice|unlicense)[^/]*$"
 
 
@@ -66,11 +84,20 @@ def recognise(notices: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLA
     # Templates are a constant of this module, so their vectors fit every executor.
     wanted = F.broadcast(_vectors(known.select("notice"), weights).toDF("template", "term", "wanted")
                          .join(known.withColumnRenamed("notice", "template"), "template"))
+    tagged = notices.select("notice", F.regexp_extract("notice", TAG, 1).alias("license"), F.lit(1.0).alias("likeness")).where("license != ''")
     return (_vectors(notices, weights).join(wanted, "term").groupBy("notice", "template", "license")
             .agg(F.sum(F.col("weight") * F.col("wanted")).alias("likeness")).where(F.col("likeness") >= LIKENESS)
+            .select("notice", "license", "likeness").union(tagged)
             .groupBy("notice").agg(F.max("likeness").alias("likeness"), F.min_by("license", F.struct(-F.col("likeness"), "license")).alias("license")))
 
 
+def paragraphs(text: Column) -> Column:
+    """Paragraphs of a text and of its comments, each on one line without comment marks."""
+    runs = F.concat(F.array(text), F.regexp_extract_all(text, F.lit(_COMMENT), F.lit(0)))
+    parts = F.flatten(F.transform(runs, lambda r: F.split(F.regexp_replace(r, rf"(?m)^{_MARK}", ""), r"\n\s*\n")))
+    return F.transform(parts, lambda x: F.trim(F.regexp_replace(x, r"\s+", " ")))
+
+
 def folders(path: Column) -> Column:
     """Every folder above a path, nearest first; the root is empty."""
     parts = F.split(path, "/")
@@ -86,7 +113,8 @@ def scan_licenses(files: DataFrame, *, key: str, path: str, text: str) -> DataFr
     counts.  Null texts have no notice, and null paths inherit none.
     """
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(HINT))
-    held = F.when(F.col(text).rlike(HINT), F.transform(lines, F.trim)).otherwise(F.array().cast("array<string>"))
+    held = F.when(F.col(text).rlike(HINT), F.array_distinct(F.concat(
+        F.transform(lines, F.trim), F.filter(paragraphs(F.col(text)), lambda x: x.rlike(HINT))))).otherwise(F.array().cast("array<string>"))
     read = cut_lineage(files.select(F.col(key).alias("key"), F.col(path).alias("path"), held.alias("notices"),
                                     F.length(F.trim(text)).alias("chars")))
     notices = read.select(F.explode("notices").alias("notice")).distinct()

@@ -146,6 +146,16 @@ def test_licenses_are_inherited_from_the_nearest_folder(spark):
                    4: ("CC-BY-NC-4.0", "own"), 5: (None, None)}
 
 
+def test_license_headers_titles_and_tags(spark):
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\nimport os\n")
+    texts = {header: "GPL-3.0", "// SPDX-License-Identifier: Apache-2.0\nint x;": "Apache-2.0", "Apache License\nmore": "Apache-2.0",
+             "   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble": "GPL-3.0", "import os": None}
+    files = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "file long, path string, text string")
+    got = {r.file: r.license for r in licenses.scan_licenses(files, key="file", path="path", text="text").collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_licenses_of_pages_and_documents(spark, scratch):
     notice = "Released under the MIT License."
     spark.createDataFrame([(1, "http://a.org/x", f"<p>{notice}</p>")], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
