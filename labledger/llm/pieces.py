@@ -24,8 +24,8 @@ from labledger.llm.shared import Remembered, table, text_blocks
 MODEL = "piece_bpe_32k.model"
 #: Stands for a space inside pieces.
 MARK = "▁"
-#: Distinct words that a worker remembers, and bytes of text that it handles at once.
-REMEMBERED, BLOCK_BYTES = 600_000, 4_000_000
+#: Bytes of words that a worker remembers, and of text that it handles at once.
+REMEMBERED_BYTES, BLOCK_BYTES = 64_000_000, 4_000_000
 
 _CUT = re.compile("(?<=[^ ]) (?=[^ ])")
 _STEP = np.uint64(0x100000001B3)
@@ -133,7 +133,7 @@ class Encoder:
     """Encodes texts word by word, remembering the words it has seen."""
 
     def __init__(self, pieces: Pieces):
-        self.known = Remembered(lambda found: pieces.segment([MARK + w.replace(" ", MARK) for w in found]), REMEMBERED)
+        self.known = Remembered(lambda found: pieces.segment([MARK + w.replace(" ", MARK) for w in found]), REMEMBERED_BYTES)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         texts = [(t or "").replace(MARK, " ") for t in texts]

@@ -36,12 +36,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as a table beside the checkpoints: smaller than one, and read by columns.
+def new_table_path(spark: SparkSession) -> str:
+    """A path not used yet, beside the checkpoints; what is written there goes when their folder is cleared."""
+    return f"{_checkpoint_dir(spark)}/table-{uuid.uuid4()}"
 
-    The table lies in the session's checkpoint folder and goes when that is cleared.
-    """
-    path = f"{_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4()}"
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, after as many underscores as it takes to differ from all names in ``taken``."""
+    while name.lower() in {t.lower() for t in taken}:
+        name = f"_{name}"
+    return name
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table beside the checkpoints: smaller than one, and read by columns."""
+    path = new_table_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -81,25 +90,35 @@ def text_blocks(texts, limit: int):
 
 
 class Remembered:
-    """What a worker has worked out about the distinct chunks of texts; few chunks of a new text are new."""
+    """What a worker has worked out about the distinct chunks of texts; few chunks of a new text are new.
+
+    ``limit`` bounds the bytes of the chunks, each with a fixed share for what is known about it.
+    """
+
+    SHARE = 100
 
     def __init__(self, learn, limit: int):
-        self.learn, self.limit, self.known = learn, limit, {}
+        self.learn, self.limit, self.known, self.size = learn, limit, {}, 0
 
     def cover(self, split: list[list[str]]) -> dict:
         """A dictionary with every chunk of ``split``, filled by ``learn`` of those that are new.
 
         Above the limit, only chunks that ``split`` holds stay known.
         """
-        if len(self.known) > self.limit:
+        if self.size > self.limit:
             self.known = {c: self.known[c] for c in set().union(*split) if c in self.known}
+            self.size = self._size(self.known)
         fresh = set()
         for chunks in split:
             fresh.update(set(chunks).difference(self.known))
         fresh = list(fresh)
         self.known.update(zip(fresh, self.learn(fresh), strict=True))
+        self.size += self._size(fresh)
         return self.known
 
+    def _size(self, chunks) -> int:
+        return sum(map(len, chunks)) + self.SHARE * len(chunks)
+
 
 def sized(df: DataFrame, rows: int) -> DataFrame:
     """``df`` for the small side of a join: sent to all executors if it has at most ``rows`` rows.

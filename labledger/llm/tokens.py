@@ -25,8 +25,8 @@ from labledger.llm.shared import Remembered, table, text_blocks
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
-#: Distinct chunks that a worker remembers, and bytes of text that it handles at once.
-REMEMBERED, BLOCK_BYTES = 600_000, 8_000_000
+#: Bytes of chunks that a worker remembers, and of text that it handles at once.
+REMEMBERED_BYTES, BLOCK_BYTES = 64_000_000, 8_000_000
 
 _ODD_START = re.compile(r"[^ ]*\s |\s*$| ")
 
@@ -102,7 +102,7 @@ class Counter:
 
     def __init__(self, merges: Merges):
         self.merges, self.pattern = merges, regex.compile(PRE_TOKEN)
-        self.known = Remembered(self.learn, REMEMBERED)
+        self.known = Remembered(self.learn, REMEMBERED_BYTES)
         longest_first = sorted(merges.special, key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, longest_first))) if longest_first else None
 
