@@ -36,7 +36,7 @@ from labledger.llm.tokens import PRE_TOKEN, printable_bytes
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 MARK = "▁"
 #: Bytes of chunks that a worker remembers, and of text that makes up a block.
-REMEMBERED_BYTES, BLOCK_BYTES = 40_000_000, 6_000_000
+REMEMBERED_BYTES, BLOCK_BYTES = 32_000_000, 4_000_000
 
 #: What stands before an id: after another of its side, as the first of a group, as the first of its B side.
 _MARKS = ",;|"
@@ -143,10 +143,10 @@ class Aligner:
         """What a block of texts yields: columns of its documents, its links and its counts of equal ids."""
         split = [_CUT.split(t) if t else [] for t in texts]
         known, n = self.known.cover(split), len(texts)
-        number = {c: i for i, c in enumerate(set(chain.from_iterable(split)))}
-        if lost := {c for c in number if known[c] is None}:
+        if lost := {c for c in set(chain.from_iterable(split)) if known[c] is None}:
             split = [[] if lost.intersection(chunks) else chunks for chunks in split]
-        facts = [known[c] or ("", 0, 0, 0, b"") for c in number]
+        number = {c: i for i, c in enumerate(set(chain.from_iterable(split)))}
+        facts = [known[c] for c in number]
         sizes = np.array([len(chunks) for chunks in split], np.int64)
         chunk = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
         owner = np.repeat(np.arange(n), sizes)

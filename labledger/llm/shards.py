@@ -12,6 +12,7 @@ by their range.
 from __future__ import annotations
 
 import heapq
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -56,19 +57,19 @@ def _drawn(sizes: DataFrame, step: float) -> list:
 def _splitters(drawn: list, mixed: dict[int, bool]) -> set[int]:
     """Keys that cut each range where another ``DRAWS`` draws are full.
 
-    Ranges that ``mixed`` marks hold several texts and are cut between them only.
+    Ranges that ``mixed`` marks hold several texts and are cut between them only.  What has the draws of
+    a whole range, a document or all copies of a text, gets one of its own.
     """
-    out, ranges = set(), {}
+    out, ranges = set(), defaultdict(Counter)
     for number, key, draws in drawn:
-        ranges.setdefault(number, []).append((key, draws))
+        ranges[number][key & -_HALF if mixed[number] else key] += draws
     for number, found in ranges.items():
-        total = 0
-        for key, draws in sorted(found):
-            start, after = (key & -_HALF, (key & -_HALF) + _HALF) if mixed[number] else (key, key + 1)
+        total, width = 0, _HALF if mixed[number] else 1
+        for start, draws in sorted(found.items()):
             if total // DRAWS < (total + draws) // DRAWS:
                 out.add(start)
-                if draws >= DRAWS:  # a document as large as a range gets one of its own
-                    out.add(after)
+                if draws >= DRAWS:
+                    out.add(start + width)
             total += draws
     return {k for k in out if k < 1 << 63}
 
@@ -120,12 +121,13 @@ def write_shards(docs: DataFrame, path: str, *, shards: int = SHARDS, text: str
     splitters, shard_of = plan_ranges(sizes, shards)
     key, number, place = (free_name(name, kept) for name in ("key", "range", "place"))
     in_range = Window.partitionBy("shard", number).orderBy(key)
-    (docs.select(*kept, _key(content).alias(key))
-     .withColumns({number: _of_range(splitters, np.arange(len(shard_of)), F.col(key)),
-                   "shard": _of_range(splitters, shard_of, F.col(key))})
-     .withColumn(place, F.row_number().over(in_range)).drop(key)
-     .write.partitionBy("shard").parquet(path))
-    written = docs.sparkSession.read.parquet(path)
+    placed = (
+        docs.select(*kept, _key(content).alias(key))
+        .withColumns({number: _of_range(splitters, np.arange(len(shard_of)), F.col(key)),
+                      "shard": _of_range(splitters, shard_of, F.col(key))})
+        .withColumn(place, F.row_number().over(in_range)).drop(key))
+    placed.write.partitionBy("shard").parquet(path)
+    written = docs.sparkSession.read.schema(placed.schema).parquet(path)
     before = Window.partitionBy("shard").orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     starts = (written.groupBy("shard", number).agg(F.count("*").alias("rows"))
               .select("shard", number, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")))
