@@ -43,6 +43,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "cves": _schema(("id", LongType()), ("reference", StringType()), ("name", StringType())),
     "attack_scenario_cves": _schema(("id_attack_scenario", LongType()), ("id_cve", LongType())),
     "vms": _schema(("id", LongType()), ("ip", StringType()), ("lab_id", LongType())),
+    "attack_scenario_vms": _schema(("id_attack_scenario", LongType()), ("id_vm", LongType())),
     "exercises": _schema(
         ("id", LongType()), ("group_id", LongType()), ("attack_scenario_id", LongType()),
         ("vm_id", LongType()), ("start_time", TimestampNTZType()), ("end_time", TimestampNTZType())),
@@ -61,7 +62,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("requested_at", TimestampNTZType())),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# Tables that the checks over raw rows cover.  The links to prepared VMs come from the
+# machine rooms and not with the lab's records; they are only validated when they are used.
+RAW_TABLES: tuple[str, ...] = tuple(t for t in RAW_SCHEMAS if t != "attack_scenario_vms")
 
 # The ten entity tables of the bulk load, in a valid load order (parents first).
 LOAD_ORDER: tuple[str, ...] = (
@@ -69,9 +72,10 @@ LOAD_ORDER: tuple[str, ...] = (
     "attack_scenario_cves", "vms", "exercises", "reports", "grades",
 )
 
-# Key columns.  The junction table has a composite key; every other table is keyed by id.
-KEYS: dict[str, tuple[str, ...]] = {t: ("id",) for t in RAW_TABLES}
+# Key columns.  The link tables have composite keys; every other table is keyed by id.
+KEYS: dict[str, tuple[str, ...]] = {t: ("id",) for t in RAW_SCHEMAS}
 KEYS["attack_scenario_cves"] = ("id_attack_scenario", "id_cve")
+KEYS["attack_scenario_vms"] = ("id_attack_scenario", "id_vm")
 
 # Columns that may be null.  Every other column is required.
 OPTIONAL: dict[str, frozenset[str]] = {
@@ -82,6 +86,7 @@ OPTIONAL: dict[str, frozenset[str]] = {
     "cves": frozenset(),
     "attack_scenario_cves": frozenset(),
     "vms": frozenset({"lab_id"}),
+    "attack_scenario_vms": frozenset(),
     "exercises": frozenset({"group_id", "vm_id"}),
     "reports": frozenset(),
     "grades": frozenset({"report_grade", "final_grade"}),
@@ -148,6 +153,8 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("attack_scenarios", "instructor_id", "instructors", "cascade"),
     ForeignKey("attack_scenario_cves", "id_attack_scenario", "attack_scenarios", "cascade"),
     ForeignKey("attack_scenario_cves", "id_cve", "cves", "cascade"),
+    ForeignKey("attack_scenario_vms", "id_attack_scenario", "attack_scenarios", "cascade"),
+    ForeignKey("attack_scenario_vms", "id_vm", "vms", "cascade"),
     ForeignKey("exercises", "group_id", "student_groups", "set_null"),
     ForeignKey("exercises", "attack_scenario_id", "attack_scenarios", "cascade"),
     ForeignKey("exercises", "vm_id", "vms", "set_null"),

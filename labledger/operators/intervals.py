@@ -16,24 +16,18 @@ maximum is a prefix scan: it is computed inside (lab, day) chunks and the
 chunks' maxima are carried forward per lab, so no task ever holds a whole lab.
 
 Admission.  First come, first served: requests are taken by ascending id and
-each is refused if it overlaps an already admitted one.  Decisions in
-different islands are independent, so only islands with more than one request
-need the sequential pass, one island per group of ``applyInPandas``.
+each is refused if it overlaps an already admitted one.  Each claims the hours it
+covers, and the claims are settled in rounds (see ``admission``).
 """
 
 from __future__ import annotations
 
-import bisect
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from labledger.functions.numeric import floor_div
 from labledger.functions.times import micros_between
+from labledger.operators.admission import admitted_in_order
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -84,11 +78,11 @@ def overlap_pairs(periods: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUT
 
 def overlaps_earlier(periods: DataFrame, candidates: DataFrame,
                      bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-                     earlier_only: bool = True) -> DataFrame:
+                     earlier_only: bool | None = True) -> DataFrame:
     """Ids of ``periods`` overlapping some period of ``candidates`` in the same lab.
 
-    With ``earlier_only`` the candidate must have a lower id, otherwise any
-    other id.  Both inputs carry id, lab_id, _s, _e.  A left semi join stops
+    With ``earlier_only`` the candidate must have a lower id, without it any
+    other id; None, for ids that name different things, allows every candidate.  Both inputs carry id, lab_id, _s, _e.  A left semi join stops
     at the first witness.
     """
     width = bucket_minutes * MICROS_PER_MINUTE
@@ -101,7 +95,7 @@ def overlaps_earlier(periods: DataFrame, candidates: DataFrame,
             & (F.col("l._s") < F.col("r._ce")) & (F.col("l._e") > F.col("r._cs")))
     if earlier_only:
         cond = cond & (F.col("r._cid") < F.col("l.id"))
-    else:
+    elif earlier_only is not None:
         cond = cond & (F.col("r._cid") != F.col("l.id"))
     return left.join(right, cond, "left_semi").select("id").distinct()
 
@@ -141,42 +135,13 @@ def overlap_islands(periods: DataFrame, chunk_micros: int = MICROS_PER_DAY) -> D
     return p.join(islands, ["lab_id", "island_no"], "inner")
 
 
-# Executors may not have this package installed; ship the per-island function by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_ADMIT_SCHEMA = StructType([StructField("id", LongType()), StructField("outcome", StringType())])
-
-
-def _admit_island(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sequential first-come-first-served pass over one island (ids ascending)."""
-    rows = rows.sort_values("id", kind="stable")
-    starts: list[int] = []
-    ends: list[int] = []
-    outcome = []
-    for s, e in zip(rows["_s"].tolist(), rows["_e"].tolist()):
-        i = bisect.bisect_right(starts, s)
-        clash = (i > 0 and ends[i - 1] > s) or (i < len(starts) and starts[i] < e)
-        if clash:
-            outcome.append(OVERLAP)
-        else:
-            starts.insert(i, s)
-            ends.insert(i, e)
-            outcome.append(ADMITTED)
-    return pd.DataFrame({"id": rows["id"].to_numpy(), "outcome": outcome})
-
-
-def admit_first_come(periods: DataFrame, chunk_micros: int = MICROS_PER_DAY) -> DataFrame:
+def admit_first_come(periods: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
     """Outcome admitted or overlap for each period (id, lab_id, _s, _e; non-null lab).
 
-    A refused request blocks nobody.  Single-request islands are admitted with
-    a plain projection; only contested islands go through Python.
+    Periods are taken by ascending id, and a refused one blocks nobody.
     """
-    # Both branches below read the islands; checkpointing them computes the scan once.
-    isl = overlap_islands(periods, chunk_micros).select("id", "lab_id", "island_no", "island_size",
-                                                         "_s", "_e").checkpoint()
-    alone = isl.filter(F.col("island_size") == 1).select("id", F.lit(ADMITTED).alias("outcome"))
-    contested = (isl.filter(F.col("island_size") > 1)
-                 .select("lab_id", "island_no", "id", "_s", "_e")
-                 .groupBy("lab_id", "island_no")
-                 .applyInPandas(_admit_island, _ADMIT_SCHEMA))
-    return alone.unionByName(contested)
+    claims = _bucketed(periods.select("id", "lab_id", "_s", "_e"), bucket_minutes * MICROS_PER_MINUTE)
+    overlap = (F.col("w._s") < F.col("a._e")) & (F.col("w._e") > F.col("a._s"))
+    admitted = admitted_in_order(claims, ["lab_id", "_b"], overlap).withColumn("_in", F.lit(True))
+    return periods.select("id").join(admitted, "id", "left").select(
+        "id", F.when(F.col("_in"), F.lit(ADMITTED)).otherwise(F.lit(OVERLAP)).alias("outcome"))

@@ -52,15 +52,18 @@ def _earlier_ranges(summary: DataFrame, value: str, agg) -> DataFrame:
 
 
 def number_in_order(df: DataFrame, order_col: str, out_col: str,
-                    ranges: int | None = None) -> DataFrame:
-    """Add ``out_col`` = 1, 2, 3 ... following ``order_col`` (unique), with no gaps."""
+                    ranges: int | None = None, last: int = 0) -> DataFrame:
+    """Add ``out_col`` = 1, 2, 3 ... following ``order_col`` (unique), with no gaps.
+
+    Numbers go on from ``last``, the highest one given before.
+    """
     ranged = with_ranges(df, order_col, ranges)
     counts = ranged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     offsets = _earlier_ranges(counts, "_n", F.sum)
     within = F.row_number().over(Window.partitionBy(BUCKET).orderBy(order_col))
     # The offsets table has one row per range, a bound fixed by construction.
     return (ranged.join(F.broadcast(offsets), BUCKET, "inner")
-            .withColumn(out_col, (F.coalesce(F.col("_before__n"), F.lit(0)) + within).cast("bigint"))
+            .withColumn(out_col, (F.coalesce(F.col("_before__n"), F.lit(0)) + within + F.lit(last)).cast("bigint"))
             .drop(BUCKET, "_before__n"))
 
 

@@ -32,7 +32,7 @@ DELETE_EDGES: tuple[ForeignKey, ...] = FOREIGN_KEYS + (
 
 DELETE_ORDER: tuple[str, ...] = (
     LABS, "instructors", "student_groups", "students", "attack_scenarios", "cves",
-    "attack_scenario_cves", "vms", "lab_reservations", "exercises", "reports", "grades",
+    "attack_scenario_cves", "vms", "attack_scenario_vms", "lab_reservations", "exercises", "reports", "grades",
     "bonus_grades",
 )
 
@@ -135,10 +135,13 @@ class CascadeDelete:
         return everything.filter(F.col("effect") != "blocked")
 
     def changed_tables(self) -> dict[str, DataFrame]:
-        """Every stored table after the delete (survivors with set-null columns cleared)."""
+        """The stored tables that the delete changes (survivors with set-null columns cleared)."""
         everything = self._all_effects()
+        changed = {r.table_name for r in everything.select("table_name").distinct().collect()}
         out = {}
         for t, rows in self.db.items():
+            if t not in changed:
+                continue
             k = list(_key(t))
             gone = everything.filter((F.col("table_name") == t) & (F.col("effect") == "deleted"))
             gone = gone.select(*[F.col(c).alias(n) for c, n in zip(("row_id", "row_id2"), k)])

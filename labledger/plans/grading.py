@@ -83,8 +83,8 @@ def award_bonus(requests_raw: DataFrame, exercises: DataFrame, scenarios: DataFr
 
 def stored_bonuses(awarded: DataFrame) -> DataFrame:
     """The stored bonus table: accepted requests keyed by request id."""
-    return (awarded.filter(F.col("outcome") == ACCEPTED)
-            .select("id", "student_id", "exercise_id", F.col("stored_bonus").alias("bonus_grade")))
+    return awarded.filter(F.col("outcome") == ACCEPTED).select(
+        "id", "student_id", "exercise_id", F.col("stored_bonus").alias("bonus_grade"))
 
 
 def number_bonuses(stored: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def final_grade_histogram(spark: SparkSession, path: str) -> DataFrame:
 
 def grade_finalization(spark: SparkSession, path: str) -> DataFrame:
     """Every distinct raw grade row with its final grade derived."""
-    return grading.distinct_grades(Lab.stored(spark, path).raw["grades"])
+    return Lab.stored(spark, path).finalized_grades
 
 
 def bonus_award(spark: SparkSession, path: str) -> DataFrame:
@@ -163,12 +163,15 @@ def bonus_outcome_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def bonus_grades_numbering(spark: SparkSession, path: str) -> DataFrame:
-    return grading.number_bonuses(Lab.stored(spark, path).bonuses)
+    return Lab.stored(spark, path).numbered_bonuses
 
 
 def bonus_update_reapply(spark: SparkSession, path: str) -> DataFrame:
     lab = Lab.stored(spark, path)
-    return grading.reapply_bonus(lab.bonuses, lab.accepted("exercises"), lab.accepted("attack_scenarios"))
+    outcome = grading.reapply_bonus(lab.bonuses, lab.accepted("exercises"), lab.accepted("attack_scenarios"))
+    changed = outcome.filter(F.col("new_bonus") != F.col("old_bonus")).select("id", F.col("new_bonus").alias("bonus_grade"))
+    lab.updated("bonus_grades_reapplied", lab.bonuses, changed)
+    return outcome
 
 
 def bonus_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -184,7 +187,10 @@ def reservation_conflicts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reservation_admission(spark: SparkSession, path: str) -> DataFrame:
-    return Lab.stored(spark, path).admission
+    """Outcome of every request; admitted ones are written as the lab reservation table."""
+    lab = Lab.stored(spark, path)
+    lab.lab_reservations  # written on first use
+    return lab.admission
 
 
 def reservation_overlap_islands(spark: SparkSession, path: str) -> DataFrame:
@@ -204,16 +210,20 @@ def lab_utilization(spark: SparkSession, path: str) -> DataFrame:
 
 
 def reservation_extension_update(spark: SparkSession, path: str) -> DataFrame:
-    return reservations.extend_reservations(Lab.stored(spark, path).lab_reservations)
+    lab = Lab.stored(spark, path)
+    outcome = reservations.extend_reservations(lab.lab_reservations)
+    lab.updated("lab_reservations_extended", lab.lab_reservations,
+                outcome.filter(F.col("outcome") == "accepted").select("id", "end_time"))
+    return outcome
 
 
 # Loading, checks and merges ----------------------------------------------------------
 
 def _inputs(spark: SparkSession, path: str) -> str:
-    from labledger.model import RAW_TABLES
+    from labledger.model import RAW_SCHEMAS
     from labledger.sources.store import source_fingerprint
     from labledger.sources.tables import table_path
-    return source_fingerprint(spark, [table_path(path, t) for t in RAW_TABLES])
+    return source_fingerprint(spark, [table_path(path, t) for t in RAW_SCHEMAS])
 
 
 def _out(spark: SparkSession, job: str, path: str, output: str | None) -> str:
@@ -337,6 +347,7 @@ def stored_tables(lab: Lab) -> dict[str, DataFrame]:
     """The stored tables a delete works on."""
     from labledger.model import LOAD_ORDER
     db = {t: lab.accepted(t) for t in LOAD_ORDER}
+    db["attack_scenario_vms"] = lab.vm_links
     db["bonus_grades"] = lab.bonuses
     db["lab_reservations"] = lab.lab_reservations
     return db
@@ -371,13 +382,18 @@ def delete_instructor_cascade(spark: SparkSession, path: str) -> DataFrame:
         "table_name", "row_id", "row_id2", "effect", "column_name")
 
 
+def _records(effects: DataFrame) -> DataFrame:
+    """Effects on the lab's own records, without the links to prepared VMs, which go with either end."""
+    return effects.filter(F.col("table_name") != "attack_scenario_vms")
+
+
 def delete_lab_cascade(spark: SparkSession, path: str) -> DataFrame:
-    return run_delete(spark, path, "labs", 1, "delete_lab_cascade").select(
+    return _records(run_delete(spark, path, "labs", 1, "delete_lab_cascade")).select(
         "table_name", "row_id", "effect", "column_name")
 
 
 def delete_scenario_cascade(spark: SparkSession, path: str) -> DataFrame:
-    return run_delete(spark, path, "attack_scenarios", 3, "delete_scenario_cascade").select(
+    return _records(run_delete(spark, path, "attack_scenarios", 3, "delete_scenario_cascade")).select(
         "table_name", "row_id", "row_id2", "effect")
 
 

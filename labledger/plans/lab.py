@@ -12,11 +12,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labledger.model import RAW_TABLES
-from labledger.plans import grading, reports, reservations, views
+from labledger.functions.rules import ACCEPTED
+from labledger.model import RAW_SCHEMAS, RAW_TABLES
+from labledger.plans import grading, reservations, views
 from labledger.plans.load import BulkLoad
-from labledger.sources.store import is_committed, shared_root, source_fingerprint, write_once
+from labledger.sources.parts import create_table, read_table, update_rows
+from labledger.sources.store import is_committed, shared_root, source_fingerprint, write_once, write_split
 from labledger.sources.tables import RawTables, table_path
 
 
@@ -27,7 +30,7 @@ def stored_root(spark: SparkSession, root: str) -> str:
     the raw files, so every job over the same inputs reads the same validated
     tables, and changed inputs get a new folder.
     """
-    paths = [table_path(root, t) for t in RAW_TABLES]
+    paths = [table_path(root, t) for t in RAW_SCHEMAS]
     return f"{shared_root(spark)}/labledger/stored/{source_fingerprint(spark, paths)}"
 
 
@@ -86,24 +89,57 @@ class Lab:
 
     @cached_property
     def awarded(self) -> DataFrame:
-        return self._keep("bonus_judgments", lambda: grading.award_bonus(
-            self.raw["bonus_requests"], self.accepted("exercises"),
-            self.accepted("attack_scenarios"), self.accepted("students")))
+        """Every bonus request with its outcome.
+
+        With a store, accepted requests are written as the stored bonus table, refused ones beside it.
+        """
+        def judge() -> DataFrame:
+            return grading.award_bonus(self.raw["bonus_requests"], self.accepted("exercises"),
+                                       self.accepted("attack_scenarios"), self.accepted("students"))
+        if not self.store:
+            return judge()
+        stored, refused = f"{self.store}/bonus_grades", f"{self.store}/bonus_refusals"
+        if not (is_committed(self.spark, stored) and is_committed(self.spark, refused)):
+            write_split(judge(), {stored: grading.stored_bonuses,
+                                  refused: lambda judged: judged.where(F.col("outcome") != ACCEPTED).drop("stored_bonus")})
+        held = self.spark.read.parquet(stored).select(
+            "id", "student_id", "exercise_id", F.lit(ACCEPTED).alias("outcome"), F.col("bonus_grade").alias("stored_bonus"))
+        return held.unionByName(self.spark.read.parquet(refused), allowMissingColumns=True)
 
     @cached_property
     def bonuses(self) -> DataFrame:
         """The stored bonus table, keyed by request id."""
-        return grading.stored_bonuses(self.awarded)
+        awarded = self.awarded  # with a store, this writes the table
+        return self.spark.read.parquet(f"{self.store}/bonus_grades") if self.store else grading.stored_bonuses(awarded)
+
+    @cached_property
+    def numbered_bonuses(self) -> DataFrame:
+        """The stored bonus table with serial ids in arrival order."""
+        return self._keep("numbered_bonuses", lambda: grading.number_bonuses(self.bonuses))
+
+    @cached_property
+    def finalized_grades(self) -> DataFrame:
+        """Every distinct raw grade row with its derived final grade."""
+        return self._keep("finalized_grades", lambda: grading.distinct_grades(self.raw["grades"]))
 
     @cached_property
     def admission(self) -> DataFrame:
+        """Every reservation request with its outcome."""
         return self._keep("reservation_outcomes", lambda: reservations.reservation_admission(
             self.raw["reservation_requests"], self.accepted("instructors")))
 
     @cached_property
     def lab_reservations(self) -> DataFrame:
         """The stored lab reservation table: admitted requests, keyed by request id."""
-        return reservations.admitted_reservations(self.raw["reservation_requests"], self.admission)
+        return self._keep("lab_reservations", lambda: reservations.admitted_reservations(
+            self.raw["reservation_requests"], self.admission))
+
+    def updated(self, table: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """``rows`` stored as ``table`` and updated once by ``changes``, which name them by id."""
+        root = f"{self.store}/{table}"
+        create_table(rows, root)
+        update_rows(changes, root, version=1)
+        return read_table(self.spark, root)
 
     @cached_property
     def scenario_grades(self) -> DataFrame:
@@ -119,7 +155,8 @@ class Lab:
 
     @cached_property
     def vm_links(self) -> DataFrame:
-        return reports.scenario_vm_links(self.accepted("exercises"))
+        """Accepted links between scenarios and the VMs prepared for them."""
+        return self.accepted("attack_scenario_vms")
 
 
 def register_lab_views(lab: Lab) -> list[str]:

@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labledger.functions.numeric import final_grade
@@ -43,7 +43,7 @@ from labledger.model import (
     required_columns,
 )
 from labledger.operators.dedupe import VERSIONS, merge_copies
-from labledger.sources.store import is_committed, write_once
+from labledger.sources.store import is_committed, write_split
 from labledger.operators.validate import (
     BROKEN,
     Rule,
@@ -57,9 +57,6 @@ from labledger.operators.validate import (
 )
 
 
-VALID = "valid"
-
-
 def _value_rules(table: str) -> list[Rule]:
     """Rules on a single row's values (parse, enum and check)."""
     rules: list[Rule] = []
@@ -79,10 +76,22 @@ def _value_rules(table: str) -> list[Rule]:
 
 
 def row_ids(table: str) -> tuple:
-    """Columns naming a row in reports: the first column, and id_cve for link rows."""
-    if table == "attack_scenario_cves":
-        return F.col("id_attack_scenario"), F.col("id_cve")
-    return F.col(KEYS[table][0]), None
+    """Columns naming a row in reports: the first key column, and the second one for link rows."""
+    first, *second = KEYS[table]
+    return F.col(first), F.col(second[0]) if second else None
+
+
+def as_stored(table: str, column: str) -> Column:
+    """A text column as it is stored: cut to its declared length."""
+    limit = LENGTH_LIMITS.get(table, {}).get(column)
+    value = F.col(column)
+    return F.when(F.length(value) > limit, F.substring(value, 1, limit)).otherwise(value) if limit else value
+
+
+def row_rules(table: str) -> list[Rule]:
+    """Rules that a row breaks or keeps by itself, whatever else is stored."""
+    return (not_null_rules(required_columns(table)) + length_rules(LENGTH_LIMITS.get(table, {}))
+            + _value_rules(table))
 
 
 class BulkLoad:
@@ -112,55 +121,55 @@ class BulkLoad:
             return self._tagged[table]
         key = KEYS[table]
         rows = merge_copies(self.raw[table], key)
-        limits = LENGTH_LIMITS.get(table, {})
-        rules = not_null_rules(required_columns(table)) + length_rules(limits)
-        rules += _value_rules(table)
+        rules = row_rules(table)
         helpers = [VERSIONS]
-        if table != "attack_scenario_cves":
+        if len(key) == 1:
             rules.append(Rule("unique", "id", F.col(VERSIONS) > 1))
         for column in UNIQUE_COLUMNS.get(table, ()):
-            stored = F.col(column)
-            if column in limits:
-                stored = F.when(F.length(stored) > limits[column],
-                                F.substring(stored, 1, limits[column])).otherwise(stored)
+            stored = as_stored(table, column)
             first = f"_first_{column}"
             rows = rows.withColumn(
                 first, F.min("id").over(Window.partitionBy(stored)))
             rules.append(Rule("unique", column, stored.isNotNull() & (F.col(first) < F.col("id"))))
             helpers.append(first)
+        rows, orphan_rules = self.flag_orphans(rows, table)
+        rules += orphan_rules
+        helpers += [f"_orphan_{r.column}" for r in orphan_rules]
+        tagged = tag_broken(rows, rules).drop(*helpers)
+        self._tagged[table] = tagged
+        return tagged
+
+    def flag_orphans(self, rows: DataFrame, table: str) -> tuple[DataFrame, list[Rule]]:
+        """``rows`` with a column _orphan_<column> for each foreign key of ``table``, and its rules."""
+        rules = []
         for fk in load_foreign_keys(table):
             flag = f"_orphan_{fk.column}"
-            parent_key = KEYS[fk.parent][0]
             parents = self.parent_keys(fk.parent) if self.parent_keys is not None else None
             if parents is None:
-                parents = self.accepted(fk.parent).select(parent_key)
+                parents = self.accepted(fk.parent).select(KEYS[fk.parent][0])
             rows = flag_missing_parent(rows, fk.column, parents, flag)
             rules.append(Rule("foreign_key", fk.column, F.col(flag)))
-            helpers.append(flag)
-        tagged = tag_broken(rows, rules).drop(*helpers)
-        self._tagged[table] = tagged
-        return tagged
+        return rows, rules
 
-    def _finish(self, table: str, rows: DataFrame) -> DataFrame:
+    def finish(self, table: str, rows: DataFrame) -> DataFrame:
         """Values as stored: names cut to their limits, grades with their final grade."""
         rows = cut_to_limits(rows, LENGTH_LIMITS.get(table, {}))
         if table == "grades":
             rows = rows.withColumn("final_grade", final_grade("report_grade", "exercise_grade"))
         return rows
 
-    def _written(self, table: str) -> DataFrame:
-        """The table's validated rows, written once in one pass under ``valid=true|false``.
+    def _write(self, table: str) -> None:
+        """Write the table's accepted rows, and its rejected ones as they came with the rules they break.
 
-        Accepted rows and rejected rows (with the rules they break) come from the
-        same scan and dedupe, so validation runs once per table.
+        Both come from one validation.  Rejected rows go first, so that a table whose accepted rows
+        are complete is done.
         """
-        path = f"{self.store}/{table}"
-        spark = self.raw[table].sparkSession
-        if not is_committed(spark, path):
-            tagged = self._finish(table, self._tag(table))
-            tagged = tagged.withColumn(VALID, F.size(BROKEN) == 0)
-            write_once(tagged, path, partition_by=(VALID,))
-        return spark.read.parquet(path).withColumn(VALID, F.col(VALID).cast("boolean"))
+        accepted, rejected = f"{self.store}/{table}", f"{self.store}/rejected/{table}"
+        if not is_committed(self.raw[table].sparkSession, accepted):
+            columns = [f.name for f in RAW_SCHEMAS[table].fields]
+            write_split(self._tag(table), {
+                rejected: lambda tagged: tagged.filter(F.size(BROKEN) > 0).select(*columns, BROKEN),
+                accepted: lambda tagged: self.finish(table, passed(tagged)).select(*columns)})
 
     def accepted(self, table: str) -> DataFrame:
         """Rows of ``table`` that break no rule, as they are stored."""
@@ -168,16 +177,19 @@ class BulkLoad:
             return self._accepted[table]
         cols = [f.name for f in RAW_SCHEMAS[table].fields]
         if self.store is not None:
-            rows = self._written(table).filter(F.col(VALID)).select(*cols)
+            self._write(table)
+            rows = self.raw[table].sparkSession.read.parquet(f"{self.store}/{table}")
         else:
-            rows = self._finish(table, passed(self._tag(table))).select(*cols)
+            rows = self.finish(table, passed(self._tag(table))).select(*cols)
         self._accepted[table] = rows
         return rows
 
     def quarantine(self, table: str, merge: bool = True) -> DataFrame:
         rid, rid2 = row_ids(table)
         if self.store is not None:
-            return quarantine_rows(self._written(table).filter(~F.col(VALID)), table, rid, rid2, merge)
+            self._write(table)
+            rejected = self.raw[table].sparkSession.read.parquet(f"{self.store}/rejected/{table}")
+            return quarantine_rows(rejected, table, rid, rid2, merge)
         return quarantine_rows(self._tag(table), table, rid, rid2, merge)
 
     def prepare(self, tables: tuple[str, ...] = LOAD_ORDER, threads: int = 4) -> None:
@@ -207,10 +219,10 @@ class BulkLoad:
         for level in sorted(set(levels.values())):
             batch = [t for t in LOAD_ORDER if t in needed and levels[t] == level]
             if len(batch) == 1:
-                self._written(batch[0])
+                self._write(batch[0])
             elif batch:
                 with ThreadPoolExecutor(max_workers=min(threads, len(batch))) as pool:
-                    list(pool.map(self._written, batch))
+                    list(pool.map(self._write, batch))
 
     def all_quarantine(self) -> DataFrame:
         """Quarantine rows of every table; copies are merged once after the union."""

@@ -150,7 +150,7 @@ def nightly_refresh(spark: SparkSession, path: str, output: str,
             accepted["cves"], accepted["attack_scenario_cves"], accepted["attack_scenarios"],
             accepted["exercises"], accepted["grades"]),
         "vm_scenario_counts": reports.vm_scenario_counts(
-            accepted["vms"], reports.scenario_vm_links(accepted["exercises"])),
+            accepted["vms"], lab.vm_links),
     }
     for name in REPORT_QUERIES:
         written[name] = write_once(built[name], f"{output}/{name}")

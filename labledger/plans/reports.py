@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from labledger.functions.numeric import SUM_TYPE, from_cents, mean_grade_rounded, to_cents
-from labledger.functions.rules import ACCEPTED
 from labledger.functions.times import micros_between
 from labledger.operators.ranking import dense_rank_bounded
 from labledger.plans.views import grades_per_exercise
@@ -127,14 +126,6 @@ def most_used_cves(cves: DataFrame, links: DataFrame, scenarios: DataFrame, exer
             .select("reference", "name", "times_used"))
 
 
-def scenario_vm_links(exercises: DataFrame) -> DataFrame:
-    """Scenario-to-VM links derived from where exercises of each scenario ran."""
-    return (exercises.filter(F.col("vm_id").isNotNull())
-            .select(F.col("attack_scenario_id").alias("id_attack_scenario"),
-                    F.col("vm_id").alias("id_vm"))
-            .distinct())
-
-
 def vm_scenario_counts(vms: DataFrame, vm_links: DataFrame) -> DataFrame:
     """Per VM: the number of scenarios linked to it, largest first."""
     counts = vm_links.groupBy("id_vm").agg(F.count(F.lit(1)).alias("scenarios"))
@@ -308,7 +299,3 @@ def final_grade_histogram(grades: DataFrame, exercises: DataFrame) -> DataFrame:
     return (per_ex.join(ex, "exercise_id", "inner")
             .groupBy("attack_scenario_id", "bucket")
             .agg(F.sum("_n").cast("bigint").alias("grade_rows")))
-
-
-def accepted_only(awarded: DataFrame) -> DataFrame:
-    return awarded.filter(F.col("outcome") == ACCEPTED)

@@ -14,6 +14,7 @@ from labledger.functions.numeric import floor_div
 from labledger.functions.times import MICROS_PER_SECOND, seconds_between
 from labledger.operators.intervals import (
     ADMITTED,
+    OVERLAP,
     MICROS_PER_MINUTE,
     admit_first_come,
     as_micros,
@@ -21,8 +22,13 @@ from labledger.operators.intervals import (
     overlap_pairs,
     overlaps_earlier,
 )
+from labledger.operators.ordered import number_in_order
+from labledger.sources.store import is_committed, write_once
 
+RESERVATION_COLUMNS = ("id", "lab_id", "instructor_id", "start_time", "end_time")
 INVALID = "invalid"
+STORED_OVERLAP = "stored_overlap"
+BATCH_OVERLAP = "batch_overlap"
 CONFLICT = "conflict"
 CLEAR = "clear"
 EXTENSION_MINUTES = 30
@@ -69,8 +75,43 @@ def reservation_admission(requests: DataFrame, instructors: DataFrame) -> DataFr
 def admitted_reservations(requests: DataFrame, admission: DataFrame) -> DataFrame:
     """The stored lab reservation table: admitted requests, keyed by request id."""
     ok = admission.filter(F.col("outcome") == ADMITTED).select("id")
-    return requests.join(ok, "id", "left_semi").select(
-        "id", "lab_id", "instructor_id", "start_time", "end_time")
+    return requests.join(ok, "id", "left_semi").select(*RESERVATION_COLUMNS)
+
+
+def number_reservations(reservations: DataFrame, last: int = 0) -> DataFrame:
+    """The lab reservation table with serial numbers by ascending request id, going on from ``last``."""
+    return number_in_order(reservations, "id", "reservation_id", last=last).select("reservation_id", *RESERVATION_COLUMNS)
+
+
+def append_reservations(batch: DataFrame, instructors: DataFrame, root: str, name: str) -> DataFrame:
+    """Add the batch ``name`` of reservation requests to the reservations stored under ``root``.
+
+    Requests are taken by ascending id.  One is invalid as in ``reservation_admission``, else stored_overlap
+    if a stored reservation of its lab overlaps it, else batch_overlap if one admitted before it from
+    the batch does, else admitted.  Admitted ones are numbered on from the last stored number.
+
+    Returns id, lab_id, outcome and reservation_id, which is null for refused requests.  The stored table has one folder
+    for each batch.  A batch is judged against the others stored before it and written once, so that a rerun gives the
+    same outcomes and appends nothing twice.
+    """
+    spark, outcomes = batch.sparkSession, f"{root}/outcomes/batch={name}"
+    if is_committed(spark, outcomes):
+        return spark.read.parquet(outcomes)
+    stored = spark.read.option("basePath", f"{root}/reservations").parquet(f"{root}/reservations").where(F.col("batch") != name)
+    classified = classify_validity(batch, instructors).checkpoint()
+    periods = as_micros(classified.filter(F.col("valid") & F.col("lab_id").isNotNull()))
+    held = as_micros(stored.filter(F.col("lab_id").isNotNull())).withColumn("id", F.col("reservation_id"))
+    taken = overlaps_earlier(periods, held, earlier_only=None).withColumn("_taken", F.lit(True)).checkpoint()
+    decided = admit_first_come(periods.join(taken, "id", "left_anti")).withColumnRenamed("outcome", "_decided")
+    outcome = (F.when(~F.col("valid"), F.lit(INVALID)).when(F.col("_taken"), F.lit(STORED_OVERLAP))
+               .when(F.col("_decided") == OVERLAP, F.lit(BATCH_OVERLAP)).otherwise(F.lit(ADMITTED)))
+    judged = (classified.join(taken, "id", "left").join(decided, "id", "left")
+              .select(*RESERVATION_COLUMNS, outcome.alias("outcome")).checkpoint())
+    last = stored.agg(F.max("reservation_id")).first()[0] or 0
+    admitted = write_once(number_reservations(judged.filter(F.col("outcome") == ADMITTED), last),
+                          f"{root}/reservations/batch={name}")
+    return write_once(judged.join(admitted.select("id", "reservation_id"), "id", "left")
+                      .select("id", "lab_id", "outcome", "reservation_id"), outcomes)
 
 
 def reservation_overlap_islands(requests: DataFrame, instructors: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 #: Part of the name of every derived table's folder.  Raise it when a rule changes, so
 #: that no job reads tables built by the old one.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -83,6 +83,19 @@ def write_once(df: DataFrame, path: str, *, partition_by: Sequence[str] = (),
     return spark.read.parquet(path)
 
 
+def write_split(rows: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Write to each path what its function makes of ``rows``, computing ``rows`` once for all of them.
+
+    Complete tables stay as they are, so a rerun after a stop writes only what is missing.
+    """
+    missing = {path: part for path, part in tables.items() if not is_committed(rows.sparkSession, path)}
+    if missing:
+        rows = rows.persist()
+        for path, part in missing.items():
+            write_once(part(rows), path)
+        rows.unpersist()
+
+
 def source_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the paths and of the names, sizes and times of all files in them.
 

@@ -39,6 +39,7 @@ def seed_rows() -> dict[str, list[tuple]]:
         "cves": [(i, f"REF-{i}", f"Flaw {i}") for i in (1, 2, 3)],
         "attack_scenario_cves": [(1, 1), (2, 1), (3, 2), (4, 3)],
         "vms": [(1, "10.1.0.1", 1), (2, "10.1.0.2", 1), (3, "10.2.0.1", 2), (4, "10.3.0.1", 3)],
+        "attack_scenario_vms": [(1, 1), (1, 1), (2, 1), (4, 1), (2, 2), (3, 4), (1, 99), (99, 3)],
         "exercises": [(n, a[0], a[1], a[2], _t(a[3]), ends[n]) for n, a in ATTEMPTS.items()],
         "reports": [(n, n, a[5], f"Findings {n}.", ends[n] + dt.timedelta(hours=1), "graded") for n, a in ATTEMPTS.items()],
         "grades": [(n, n, Decimal(a[6]), n, Decimal(a[7]), None) for n, a in ATTEMPTS.items()],

@@ -178,8 +178,12 @@ def test_bulk_load_rejects_each_broken_rule(spark, tmp_path_factory, scratch):
     assert q == {("grades", 16, "check", "exercise_grade"), ("exercises", 16, "check", "end_time"),
                  ("attack_scenarios", 11, "enum", "level"), ("attack_scenarios", 12, "parse", "needed_time"),
                  ("instructors", 7, "length", "first_name"), ("student_groups", 7, "foreign_key", "instructor_id")}
-    stored = {r.id: r.first_name for r in spark.read.parquet(f"{scratch}/instructors").filter("valid = true").collect()}
-    assert stored[8] == "Pad" + " " * 29
+    accepted = spark.read.parquet(f"{scratch}/instructors")
+    assert accepted.columns == ["id", "first_name", "last_name", "date_birth"]
+    stored = {r.id: r.first_name for r in accepted.collect()}
+    assert stored[8] == "Pad" + " " * 29 and 7 not in stored
+    rejected = {r.id: r.first_name for r in spark.read.parquet(f"{scratch}/rejected/instructors").collect()}
+    assert rejected == {7: "N" * 33}
 
 
 def test_delete_lab_and_blocked_student(spark, tmp_path_factory):

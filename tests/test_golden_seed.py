@@ -58,8 +58,9 @@ def test_catalogue_reports(spark, seed):
     levels = rows(jobs.scenarios_by_level(spark, seed), "level", "total")
     assert levels[0] == ("advanced", 2) and sorted(levels[1:]) == [("beginner", 1), ("intermediate", 1)]
     assert rows(jobs.most_used_cves(spark, seed), "reference", "times_used") == [("REF-1", 3), ("REF-2", 2), ("REF-3", 1)]
+    # Repeated links count once, and those of missing scenarios or machines not at all.
     machines = rows(jobs.vm_scenario_counts(spark, seed), "ip", "scenarios")
-    assert machines == [("10.1.0.1", 2), ("10.1.0.2", 1), ("10.2.0.1", 1), ("10.3.0.1", 1)]
+    assert machines == [("10.1.0.1", 3), ("10.1.0.2", 1), ("10.3.0.1", 1)]
 
 
 def test_clean_tables_pass_every_check(spark, seed, scratch):

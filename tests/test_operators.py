@@ -86,7 +86,7 @@ def test_admission_matches_sequential_inserts(spark):
         want[i] = "overlap" if clash else "admitted"
         if not clash:
             bisect.insort(held, (s, e))
-    got = {r.id: r.outcome for r in admit_first_come(df, chunk_micros=6 * HOUR).collect()}
+    got = {r.id: r.outcome for r in admit_first_come(df, bucket_minutes=90).collect()}
     assert got == want
 
 

@@ -1,4 +1,4 @@
-"""Plan shape: no cartesian products, Python only where admission needs it, filters reach scans."""
+"""Plan shape: no cartesian products, no Python, filters reach scans."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 
 REPORTS = ["student_scenario_final_grades", "group_leaderboard", "top_advanced_students",
            "hard_scenario_masters", "above_average_groups", "students_completing_all",
-           "most_used_cves", "vm_scenario_counts", "bonus_award", "reservation_conflicts",
+           "most_used_cves", "vm_scenario_counts", "bonus_award", "reservation_conflicts", "reservation_admission",
            "reservation_overlap_pairs", "late_bonus_requests", "student_transcript"]
 
 
@@ -25,11 +25,6 @@ def test_no_cartesian_or_python(spark, name):
         assert op not in text, op
 
 
-def test_admission_uses_python_per_contested_island_only(spark):
-    text = plan_text(jobs.reservation_admission(spark, data_dir("sf0.001")))
-    assert "CartesianProduct" not in text
-
-
 def test_level_filter_and_columns_reach_the_scan(spark):
     from labledger.plans.lab import Lab
     from labledger.plans import reports

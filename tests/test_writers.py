@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from labledger.model import LAYOUTS, RAW_FOREIGN_KEYS
+from labledger.model import FOREIGN_KEYS, LAYOUTS, LOAD_ORDER
 from labledger.plans import jobs
 from labledger.plans.lab import Lab
 from tests.conftest import data_dir
@@ -47,11 +48,13 @@ def test_cascade_leaves_no_orphans(spark, folder, scratch):
     effects = jobs.run_delete(spark, folder, "instructors", 1, "t", output=scratch)
     if effects.filter(F.col("effect") == "blocked").count():
         pytest.skip("the delete is blocked on this data")
-    tables = {t: spark.read.parquet(f"{scratch}/{t}") for t in
-              ("instructors", "student_groups", "students", "attack_scenarios", "cves",
-               "attack_scenario_cves", "vms", "exercises", "reports", "grades")}
+    lab = Lab.stored(spark, folder)
+    tables = {t: spark.read.parquet(f"{scratch}/{t}") if Path(f"{scratch}/{t}").exists() else lab.accepted(t)
+              for t in (*LOAD_ORDER, "attack_scenario_vms")}
+    changed = {r.table_name for r in effects.select("table_name").distinct().collect()}
+    assert {p.name for p in Path(scratch).iterdir() if not p.name.startswith("_")} == changed
     assert tables["instructors"].filter(F.col("id") == 1).count() == 0
-    for fk in RAW_FOREIGN_KEYS:
+    for fk in FOREIGN_KEYS:
         if fk.table not in tables or fk.parent not in tables:
             continue
         child, parent = tables[fk.table], tables[fk.parent].select(F.col("id").alias("_p"))
