@@ -76,6 +76,22 @@ def overlap_pairs(periods: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUT
             .select("first_id", "second_id", "lab_id", "_s1", "_e1", "_s2", "_e2"))
 
 
+def overlaps_between(first: DataFrame, second: DataFrame,
+                     bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """Pairs of a period of ``first`` and one of ``second`` that overlap in the same lab, each once.
+
+    Both carry id, lab_id, _s, _e.  Output: first_id, second_id, _s1, _e1, _s2, _e2.
+    """
+    width = bucket_minutes * MICROS_PER_MINUTE
+    sides = [_bucketed(df.select("lab_id", F.col("id").alias(f"{side}_id"), F.col("_s").alias(f"_s{n}"),
+                                 F.col("_e").alias(f"_e{n}"), "_s", "_e"), width).drop("_s", "_e")
+             for n, (side, df) in enumerate((("first", first), ("second", second)), 1)]
+    return (sides[0].join(sides[1], ["lab_id", "_b"])
+            .where((F.col("_s1") < F.col("_e2")) & (F.col("_e1") > F.col("_s2"))
+                   & (F.col("_b") == floor_div(F.greatest("_s1", "_s2"), width)))
+            .drop("lab_id", "_b"))
+
+
 def overlaps_earlier(periods: DataFrame, candidates: DataFrame,
                      bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
                      earlier_only: bool | None = True) -> DataFrame:

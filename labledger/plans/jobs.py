@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labledger.functions.numeric import SUM_TYPE, GRADE_TYPE
-from labledger.plans import grading, reports, reservations, views
+from labledger.plans import grading, reports, reservations, usage, views
 from labledger.plans.lab import Lab
 
 
@@ -146,6 +146,27 @@ def final_grade_histogram(spark: SparkSession, path: str) -> DataFrame:
     return reports.final_grade_histogram(lab.grades, lab.accepted("exercises"))
 
 
+def group_monthly_progress(spark: SparkSession, path: str) -> DataFrame:
+    lab = Lab.stored(spark, path)
+    return reports.group_monthly_progress(lab.accepted("exercises"), lab.grades)
+
+
+def copied_reports(spark: SparkSession, path: str) -> DataFrame:
+    lab = Lab.stored(spark, path)
+    return reports.copied_reports(lab.accepted("reports"), lab.accepted("exercises"))
+
+
+def instructor_grading_load(spark: SparkSession, path: str) -> DataFrame:
+    lab = Lab.stored(spark, path)
+    return reports.instructor_grading_load(lab.accepted("instructors"), lab.accepted("student_groups"),
+                                           lab.accepted("exercises"), lab.grades)
+
+
+def vm_peak_concurrency(spark: SparkSession, path: str) -> DataFrame:
+    lab = Lab.stored(spark, path)
+    return usage.vm_peak_concurrency(lab.accepted("vms"), lab.accepted("exercises"))
+
+
 # Grading and bonuses ----------------------------------------------------------------
 
 def grade_finalization(spark: SparkSession, path: str) -> DataFrame:
@@ -209,6 +230,17 @@ def lab_utilization(spark: SparkSession, path: str) -> DataFrame:
     return reservations.lab_utilization(Lab.stored(spark, path).lab_reservations)
 
 
+def reservation_usage(spark: SparkSession, path: str) -> DataFrame:
+    lab = Lab.stored(spark, path)
+    return usage.reservation_usage(lab.lab_reservations, lab.accepted("vms"), lab.accepted("exercises"))
+
+
+def lab_hourly_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    """Labs without any reservation have rows too, if a raw VM row names them."""
+    lab = Lab.stored(spark, path)
+    return usage.lab_hourly_occupancy(lab.lab_reservations, lab.raw["vms"])
+
+
 def reservation_extension_update(spark: SparkSession, path: str) -> DataFrame:
     lab = Lab.stored(spark, path)
     outcome = reservations.extend_reservations(lab.lab_reservations)

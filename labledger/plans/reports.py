@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from labledger.functions.numeric import SUM_TYPE, from_cents, mean_grade_rounded, to_cents
+from labledger.functions.numeric import GRADE_TYPE, SUM_TYPE, from_cents, mean_grade_rounded, to_cents
 from labledger.functions.times import micros_between
 from labledger.operators.ranking import dense_rank_bounded
 from labledger.plans.views import grades_per_exercise
@@ -299,3 +299,48 @@ def final_grade_histogram(grades: DataFrame, exercises: DataFrame) -> DataFrame:
     return (per_ex.join(ex, "exercise_id", "inner")
             .groupBy("attack_scenario_id", "bucket")
             .agg(F.sum("_n").cast("bigint").alias("grade_rows")))
+
+
+def group_monthly_progress(exercises: DataFrame, grades: DataFrame) -> DataFrame:
+    """Per group and month with grades: their mean, its change since the group's last such month, and the mean to date.
+
+    Means are exact.  A month's grades are added up first, so the windows see one row for each month.
+    """
+    ex = exercises.filter(F.col("group_id").isNotNull()).select(
+        F.col("id").alias("exercise_id"), "group_id", F.trunc("start_time", "month").alias("month"))
+    monthly = (grades_per_exercise(grades.filter(F.col("final_grade").isNotNull())).join(ex, "exercise_id")
+               .groupBy("group_id", "month").agg(F.sum("g_sum").alias("_s"), F.sum("g_n").alias("_n")))
+    months = Window.partitionBy("group_id").orderBy("month")
+    mean, to_date = F.col("mean_grade"), months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (monthly.withColumn("mean_grade", mean_grade_rounded(F.col("_s"), F.col("_n")))
+            .select("group_id", "month", F.col("_n").cast("bigint").alias("grade_rows"), "mean_grade",
+                    (mean - F.lag(mean).over(months)).cast(GRADE_TYPE).alias("change"),
+                    mean_grade_rounded(F.sum("_s").over(to_date), F.sum("_n").over(to_date)).alias("mean_to_date")))
+
+
+def copied_reports(reports: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Reports whose text, apart from letter case and white space, another group handed in too.
+
+    Texts are compared by a SHA-256 digest, so no text is shuffled.  Empty and blank reports are left out.
+    """
+    groups = exercises.filter(F.col("group_id").isNotNull()).select(F.col("id").alias("exercise_id"), "group_id")
+    text = F.trim(F.regexp_replace(F.lower("content"), r"(?U)\s+", " "))
+    digests = (reports.select(F.col("id").alias("report_id"), "exercise_id", "submitted_at", text.alias("_text"))
+               .where("_text != ''").withColumn("_digest", F.sha2("_text", 256)).drop("_text")
+               .join(groups, "exercise_id"))
+    shared = (digests.groupBy("_digest", "group_id").agg(F.min(F.struct("submitted_at", "report_id")).alias("_first"))
+              .groupBy("_digest").agg(F.min("_first").alias("_first"), F.count("*").alias("groups"))
+              .where("groups > 1"))
+    return digests.join(shared, "_digest").select(
+        "report_id", "group_id", F.col("_first.report_id").alias("first_report_id"), "groups")
+
+
+def instructor_grading_load(instructors: DataFrame, groups: DataFrame, exercises: DataFrame, grades: DataFrame) -> DataFrame:
+    """Per instructor: the grade rows over the groups they supervise, and their exact mean final grade."""
+    per_group = (grades_per_exercise(grades).join(exercises.select(F.col("id").alias("exercise_id"), "group_id"), "exercise_id")
+                 .groupBy("group_id").agg(*(F.sum(c).alias(c) for c in ("g_rows", "g_sum", "g_n"))))
+    load = (groups.select(F.col("id").alias("group_id"), "instructor_id").join(per_group, "group_id")
+            .groupBy("instructor_id").agg(*(F.sum(c).alias(c) for c in ("g_rows", "g_sum", "g_n"))))
+    return (instructors.select(F.col("id").alias("instructor_id")).join(load, "instructor_id", "left")
+            .select("instructor_id", F.coalesce("g_rows", F.lit(0)).cast("bigint").alias("grade_rows"),
+                    mean_grade_rounded(F.col("g_sum"), F.col("g_n")).alias("mean_final_grade")))
