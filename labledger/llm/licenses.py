@@ -62,17 +62,16 @@ def terms(text: Column) -> Column:
 
 
 def _vectors(notices: DataFrame, weights: DataFrame) -> DataFrame:
-    """Rows (notice, term, weight) scaled to length one, from distinct (notice) texts."""
-    counted = notices.select("notice", F.explode(terms(F.col("notice"))).alias("term")).groupBy("notice", "term").count()
+    """Rows (digest, term, weight) scaled to length one, from distinct rows (digest, notice)."""
+    counted = notices.select("digest", F.explode(terms(F.col("notice"))).alias("term")).groupBy("digest", "term").count()
     weighted = (counted.join(weights, "term", "left")
                 .withColumn("weight", F.col("count") * F.coalesce("idf", F.lit(1.0))))
-    norms = weighted.groupBy(F.col("notice").alias("of")).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return (weighted.join(norms, F.col("notice") == F.col("of"))
-            .select("notice", "term", (F.col("weight") / F.col("norm")).alias("weight")))
+    norms = weighted.groupBy("digest").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    return weighted.join(norms, "digest").select("digest", "term", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
 def recognise(notices: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
-    """Rows (notice, license, likeness) of the distinct texts in column ``notice`` that are like a template.
+    """Rows (digest, license, likeness) of the notices that are like a template, from distinct rows (digest, notice).
 
     Terms weigh by how few templates hold them.  Of equal likeness the first licence
     in the alphabet counts.
@@ -82,13 +81,14 @@ def recognise(notices: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLA
     held = known.select("notice", F.explode(F.array_distinct(terms(F.col("notice")))).alias("term"))
     weights = F.broadcast(held.groupBy("term").agg((F.log(known.count() / F.count("*")) + 1).alias("idf")))
     # Templates are a constant of this module, so their vectors fit every executor.
-    wanted = F.broadcast(_vectors(known.select("notice"), weights).toDF("template", "term", "wanted")
-                         .join(known.withColumnRenamed("notice", "template"), "template"))
-    tagged = notices.select("notice", F.regexp_extract("notice", TAG, 1).alias("license"), F.lit(1.0).alias("likeness")).where("license != ''")
-    return (_vectors(notices, weights).join(wanted, "term").groupBy("notice", "template", "license")
+    known = known.withColumn("digest", F.md5("notice"))
+    wanted = F.broadcast(_vectors(known, weights).toDF("template", "term", "wanted")
+                         .join(known.select(F.col("digest").alias("template"), "license"), "template"))
+    tagged = notices.select("digest", F.regexp_extract("notice", TAG, 1).alias("license"), F.lit(1.0).alias("likeness")).where("license != ''")
+    return (_vectors(notices, weights).join(wanted, "term").groupBy("digest", "template", "license")
             .agg(F.sum(F.col("weight") * F.col("wanted")).alias("likeness")).where(F.col("likeness") >= LIKENESS)
-            .select("notice", "license", "likeness").union(tagged)
-            .groupBy("notice").agg(F.max("likeness").alias("likeness"), F.min_by("license", F.struct(-F.col("likeness"), "license")).alias("license")))
+            .select("digest", "license", "likeness").union(tagged)
+            .groupBy("digest").agg(F.max("likeness").alias("likeness"), F.min_by("license", F.struct(-F.col("likeness"), "license")).alias("license")))
 
 
 def paragraphs(text: Column) -> Column:
@@ -115,15 +115,21 @@ def scan_licenses(files: DataFrame, *, key: str, path: str, text: str) -> DataFr
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(HINT))
     held = F.when(F.col(text).rlike(HINT), F.array_distinct(F.concat(
         F.transform(lines, F.trim), F.filter(paragraphs(F.col(text)), lambda x: x.rlike(HINT))))).otherwise(F.array().cast("array<string>"))
-    read = cut_lineage(files.select(F.col(key).alias("key"), F.col(path).alias("path"), held.alias("notices"),
-                                    F.length(F.trim(text)).alias("chars")))
-    notices = read.select(F.explode("notices").alias("notice")).distinct()
-    found = cut_lineage(recognise(notices)).repartition("notice", "likeness")
-    lines = read.select("path", "chars", "notices", F.explode("notices").alias("line"))
-    matched = lines.join(found, F.col("line") == F.col("notice"))
+    # Files without notices or a path match nothing, so they are dealt out by their keys.
+    nothing = F.concat(F.lit("\n"), F.pmod(F.xxhash64("key"), F.lit(1024)).cast("string"))
+    read = cut_lineage(files.select(F.col(key).alias("key"), F.col(path).alias("path"), held.alias("notices"), F.length(F.trim(text)).alias("chars"))
+                       .withColumns({"held": F.when(F.size("notices") > 0, F.md5(F.array_join("notices", "\n"))).otherwise(nothing),
+                                     "within": F.coalesce(folders(F.col("path"))[0], nothing)}))
+    # From here on digests stand for notices and for lists of them.
+    notice = F.explode("notices").alias("notice")
+    notices = read.select(notice).select(F.md5("notice").alias("digest"), "notice").dropDuplicates(["digest"])
+    found = cut_lineage(recognise(notices))
     best = F.max_by(F.struct("license", "likeness"), F.struct("likeness", "license"))
-    own = matched.groupBy(F.col("notices").alias("held")).agg(best.alias("own")).repartition("held", "own")
-    covering = matched.where(F.col("path").rlike(FILE_NAMES) | (2 * F.length("line") > F.col("chars")))
+    own = (read.select("held", notice).select("held", F.md5("notice").alias("digest")).distinct()
+           .join(found, "digest").groupBy("held").agg(best.alias("own")).repartition("held", "own"))
+    covering = (read.where("path is not null").select("path", "chars", notice)
+                .where(F.col("path").rlike(FILE_NAMES) | (2 * F.length("notice") > F.col("chars")))
+                .select("path", F.md5("notice").alias("digest")).join(found, "digest"))
     by_folder = cut_lineage(covering.groupBy(folders(F.col("path"))[0].alias("folder")).agg(best.alias("from_folder")))
     # Each distinct folder looks upwards once, whatever the number of files in it.
     inside = read.select(folders(F.col("path"))[0].alias("inside")).where("inside is not null").distinct()
@@ -131,8 +137,8 @@ def scan_licenses(files: DataFrame, *, key: str, path: str, text: str) -> DataFr
                                                           .otherwise(F.array().cast("array<string>")))).alias("steps", "folder"))
     nearest = (above.join(by_folder, "folder").groupBy("inside").agg(F.min_by("from_folder", "steps").alias("inherited"))
                .repartition("inside", "inherited"))
-    joined = (read.join(own, F.col("notices") == F.col("held"), "left")
-              .join(nearest, folders(F.col("path"))[0] == F.col("inside"), "left"))
+    joined = (read.drop("notices").join(own, "held", "left")
+              .join(nearest, F.col("within") == F.col("inside"), "left"))
     chosen = F.coalesce("own", "inherited")
     return joined.select(F.col("key").alias(key), chosen.license.alias("license"), chosen.likeness.alias("likeness"),
                          F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").alias("origin"))
