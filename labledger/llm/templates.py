@@ -61,50 +61,74 @@ def _consistent(question: Column, template: Column, passage: Column) -> Column:
     return F.size(F.array_distinct(F.transform(filled, lambda s: s.q))) / F.greatest(F.size(pairs), F.lit(1))
 
 
-def _verbatim(keyed: DataFrame, items: DataFrame) -> DataFrame:
+def _verbatim(keyed: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Rows (key, digest, item, shared) for the questions whose words all stand in a row in a text, in any case."""
-    plain = items.select("item", F.xxhash64("q").alias("version"), windows(F.transform("q", F.lower)).alias("asked"))
+    plain = items.select("item", F.xxhash64("q").alias("version"), windows(F.transform("q", F.lower), window).alias("asked"))
     wanted = cut_lineage(plain.select("item", "version", F.size("asked").alias("size"), F.posexplode("asked").alias("place", "window")).distinct())
-    seen = keyed.select("key", "digest", F.posexplode(windows(words(F.lower("body")))).alias("at", "window"))
+    seen = keyed.select("key", "digest", F.posexplode(windows(words(F.lower("body")), window)).alias("at", "window"))
     return (seen.join(sized(wanted, SENT_ROWS), "window")
             .groupBy("key", "digest", "item", "version", "size", (F.col("at") - F.col("place")).alias("begin"))
             .agg(F.count_distinct("place").alias("found")).where("found = size")
             .select("key", "digest", "item", F.lit(1.0).alias("shared")).distinct())
 
 
+def _alike(keyed: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows (key, digest, item, shared, begins) for the questions of which a text holds enough template windows.
+
+    ``begins`` are the places where the question may begin: where half of the windows needed stand in
+    line, and where most do.
+    """
+    wanted = items.select("item", F.posexplode(windows(F.col("t"))).alias("place", "window"))
+    wanted = cut_lineage(wanted.groupBy("item", "window").agg(F.min("place").alias("place")))
+    sizes = wanted.groupBy("item").agg(F.count("*").alias("size"))
+    seen = keyed.select("key", "digest", F.posexplode(windows(template_words(F.col("body")))).alias("at", "window"))
+    in_line = (seen.join(sized(wanted, SENT_ROWS), "window")
+               .groupBy("key", "digest", "item", (F.col("at") - F.col("place")).alias("begin"))
+               .agg(F.collect_set("window").alias("windows")))
+    found = in_line.groupBy("key", "digest", "item").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("found"),
+        F.max(F.size("windows")).alias("most"), F.collect_list(F.struct(F.size("windows").alias("held"), "begin")).alias("places"))
+    enough = F.least(F.col("size") * F.lit(SHARED / 2), F.col("most"))
+    return (found.join(sized(sizes, SENT_ROWS), "item").withColumn("shared", F.col("found") / F.col("size"))
+            .where(F.col("shared") >= SHARED)
+            .select("key", "digest", "item", "shared", F.filter("places", lambda p: p.held >= enough).begin.alias("begins")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text",
                item: str = "item_id", question: str = "text") -> DataFrame:
     """Rows (key, digest, item_id, shared) for each question that a document leaks.
 
     ``shared`` is the share of the question's distinct template windows found in
-    the document, and one for a question that it holds word for word.  ``digest`` is a hash of the text, which tells documents of one
-    key apart; equal documents give one row.  Null texts and questions, and those
-    shorter than a window, neither leak nor are leaked.
+    the document, and one for a question that it holds word for word.  Of several passages
+    like a question, one with consistent slots is enough.  ``digest`` is a hash of the text, which
+    tells documents of one key apart; equal documents give one row.  Questions shorter than a window are
+    only found word for word.  Null texts, and questions that are null or have no words, neither leak nor are leaked.
     """
     items = cut_lineage(benchmark.where(F.col(question).isNotNull()).select(
         F.col(item).alias("item"), words(F.col(question)).alias("q"), template_words(F.col(question)).alias("t")))
-    wanted = items.select("item", "t", F.posexplode(windows(F.col("t"))).alias("place", "window"))
-    wanted = cut_lineage(wanted.groupBy("item", "window").agg(F.min("place").alias("place")))
-    sizes = wanted.groupBy("item").agg(F.count("*").alias("size"))
-
     keyed = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("digest"), F.col(text).alias("body"))
-    seen = keyed.select("key", "digest", F.posexplode(windows(template_words(F.col("body")))).alias("at", "window"))
-    hits = (seen.join(sized(wanted, SENT_ROWS), "window").groupBy("key", "digest", "item")
-            .agg(F.count_distinct("window").alias("found"), F.mode(F.col("at") - F.col("place")).alias("begin")))
-    near = cut_lineage(hits.join(sized(sizes, SENT_ROWS), "item").withColumn("shared", F.col("found") / F.col("size"))
-                       .where(F.col("shared") >= SHARED))
+    near = cut_lineage(_alike(keyed, items))
 
     # Only questions with slots need a second look at the texts.
     slotted = items.where(F.exists("t", lambda w: w.contains("<")))
-    doubtful = near.join(slotted, "item").withColumnsRenamed({"key": "leak_key", "digest": "leak_digest"})
-    passage = F.slice(words(F.col("body")), F.greatest("begin", F.lit(0)) + 1, F.size("q"))
+    doubtful = near.join(slotted.select("item").distinct(), "item", "left_semi").select(
+        F.col("key").alias("leak_key"), F.col("digest").alias("leak_digest"), "item", "begins")
+
+    def nowhere_consistent(body: Column) -> Column:
+        return F.forall("begins", lambda b: _consistent(
+            F.col("q"), F.col("t"), F.slice(body, F.greatest(b, F.lit(0)) + 1, F.size("q"))) < CONSISTENT)
+
     changed = (keyed.join(sized(doubtful, SENT_ROWS), F.col("key").eqNullSafe(F.col("leak_key"))
                           & (F.col("digest") == F.col("leak_digest")))
-               .where(_consistent(F.col("q"), F.col("t"), passage) < CONSISTENT)
+               .join(slotted, "item").where(bind(words(F.col("body")), nowhere_consistent))
                .select(F.col("key").alias("bad_key"), F.col("digest").alias("bad_digest"), F.col("item").alias("bad_item")))
     alike = near.join(changed, F.col("key").eqNullSafe(F.col("bad_key")) & (F.col("digest") == F.col("bad_digest"))
                       & F.col("item").eqNullSafe(F.col("bad_item")), "left_anti").select("key", "digest", "item", "shared")
-    return (alike.union(_verbatim(keyed, items)).groupBy("key", "digest", "item").agg(F.max("shared").alias("shared"))
+    short = items.where(F.size("q").between(1, WINDOW - 1))
+    leaks = alike.union(_verbatim(keyed, items, WINDOW))
+    for (size,) in short.select(F.size("q")).distinct().collect():  # at most one less than the window's words
+        leaks = leaks.union(_verbatim(keyed, short.where(F.size("q") == size), size))
+    return (leaks.groupBy("key", "digest", "item").agg(F.max("shared").alias("shared"))
             .select(F.col("key").alias(key), "digest", F.col("item").alias(item), "shared"))
 
 

@@ -126,6 +126,16 @@ def test_leaks_do_not_depend_on_what_stands_before(spark):
     assert {(r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()} == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_leaks_are_found_among_passages_of_the_same_form(spark):
+    asked = "Tom has 3 red apples and Tom gives 3 of them to Ann so what does Tom have left"
+    leaked = asked.replace("Tom", "Bob").replace("3", "7")
+    # Made up to be of the question's form, but with names and numbers that don't agree with each other.
+    other = "Ida has 1 red apples and Eva gives 2 of them to Kim so what does Lea have left"
+    docs = frame(spark, [f"{leaked} . {other}", f"{other} . {leaked}", f"{other} . {other}", "we ask who  IS it again", "who is that"])
+    items = spark.createDataFrame([(1, asked), (2, "Who is it"), (3, " ")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in templates.find_leaks(docs, items).collect()} == {(0, 1), (1, 1), (3, 2)}
+
+
 def test_url_rules_and_models(spark):
     pages = [(f"http://h{i}.good.org/news/{i}", f"http://h{i}.shop.com/de/{i}") for i in range(60)]
     odd = [None, "", "no scheme", "http://A.Example.ORG/es/1?x", "http://example.org/en/12#a", "http://x.org", "http://q.net/news/3"]
