@@ -6,10 +6,10 @@ where the shingle has the lowest hash of WINDOW neighbouring ones.  That depends
 the words there alone, so two documents that share SIZE + WINDOW - 1 words in a row
 always share a piece, and a shared piece is widened to the whole run of shared words.
 
-Equal passages share a digest.  Different ones that fall into one band are compared
-by the exact Jaccard similarity of their word shingles, and what is alike forms
-clusters.  Crowded bands are compared in cells, so that any two of their passages
-meet in one of them.
+Equal passages share a digest, which is all that pieces are matched by.  Different
+paragraphs that fall into one band are compared by the exact Jaccard similarity of
+their word shingles, and what is alike forms clusters.  Crowded bands are compared in
+cells, so that any two of their paragraphs meet in one of them.
 """
 
 from __future__ import annotations
@@ -110,19 +110,24 @@ def _lists(parts: list[np.ndarray], kind) -> pa.ListArray:
 
 
 def passages(text: Column) -> Column:
-    """Lists (start, size, digest, bands) of the passages of each text; starts and sizes count words."""
+    """Lists (start, size, digest, bands) of the passages of each text; starts and sizes count words.
+
+    The paragraphs come first, and only they have bands, BANDS each.
+    """
 
     @F.arrow_udf("struct<start:array<int>,size:array<int>,digest:array<bigint>,bands:array<bigint>>")
     def found(texts: pa.Array) -> pa.Array:
         columns = [[], [], [], []]
         for text in texts:
             starts, ends, first, last, shingles = cut(text.as_py())
-            bands = np.zeros((len(starts), BANDS), np.uint64)
+            # Paragraphs come first, and the last of them ends the text; only they have bands.
+            whole = int(np.argmax(ends == ends.max())) + 1 if len(ends) else 0
+            bands = np.zeros((whole, BANDS), np.uint64)
             digest = np.zeros(len(starts), np.uint64)
             if len(starts):
                 digest = _fold(np.add, _mix(shingles), first, last)
                 for k, factor in enumerate(_FACTORS):
-                    low = _fold(np.minimum, shingles * factor, first, last)
+                    low = _fold(np.minimum, shingles * factor, first[:whole], last[:whole])
                     bands[:, k // ROWS] = _mix(bands[:, k // ROWS] + low + np.uint64(k + 1))
             values = starts, ends - starts, digest.view(np.int64), bands.view(np.int64).ravel()
             for column, value in zip(columns, values, strict=True):
