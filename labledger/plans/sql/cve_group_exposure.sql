@@ -1,5 +1,6 @@
-SELECT c.id AS cve_id, c.reference, CAST(count(DISTINCT e.id) AS BIGINT) AS exercises,
-  CAST(count(DISTINCT e.group_id) AS BIGINT) AS groups
-FROM acc_cves c JOIN acc_attack_scenario_cves ac ON ac.id_cve = c.id
-JOIN acc_exercises e ON e.attack_scenario_id = ac.id_attack_scenario
-GROUP BY c.id, c.reference
+SELECT c.id AS cve_id, c.reference,
+  (SELECT count(*) FROM acc_exercises x WHERE list_contains(p.scenarios, x.attack_scenario_id)) AS exercises,
+  (SELECT count(DISTINCT x.group_id) FROM acc_exercises x WHERE list_contains(p.scenarios, x.attack_scenario_id)) AS groups
+FROM acc_cves c
+JOIN (SELECT id_cve, list(DISTINCT id_attack_scenario) AS scenarios FROM acc_attack_scenario_cves GROUP BY id_cve) p ON p.id_cve = c.id
+WHERE EXISTS (SELECT 1 FROM acc_exercises x WHERE list_contains(p.scenarios, x.attack_scenario_id))
