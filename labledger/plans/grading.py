@@ -23,6 +23,8 @@ from labledger.functions.rules import (
 from labledger.functions.times import MICROS_PER_SECOND, micros_between, needed_seconds
 from labledger.functions.numeric import floor_div
 from labledger.operators.ordered import number_in_order, running_max_before
+from labledger.plans.views import group_leaderboard
+from labledger.sources.store import is_committed, write_once
 
 GRADE_COLUMNS = ("id", "exercise_id", "exercise_grade", "report_id", "report_grade", "final_grade")
 
@@ -135,3 +137,47 @@ def late_bonus_requests(requests_raw: DataFrame) -> DataFrame:
             .filter(F.col("_late") > F.lit(86_400 * MICROS_PER_SECOND))
             .select("id", "requested_at",
                     floor_div(F.col("_late"), MICROS_PER_SECOND).alias("lateness_seconds")))
+
+
+def append_early_bonuses(numbered: DataFrame, students: DataFrame, exercises: DataFrame, scenarios: DataFrame,
+                         root: str) -> DataFrame:
+    """Award one point to every member of a group for each exercise the group finished early.
+
+    A student who holds a bonus on the exercise already gets no other.  ``numbered`` is the stored bonus table;
+    it is written to ``root`` as one batch and the new bonuses, numbered on from its last number, as another.
+    Returns the new bonuses.  A rerun finds them written and awards nothing twice.
+    """
+    spark, columns = numbered.sparkSession, ("student_id", "exercise_id", "bonus_grade", "bonus_id")
+    stored, awarded = write_once(numbered.select(*columns), f"{root}/batch=requested"), f"{root}/batch=early"
+    if is_committed(spark, awarded):
+        return spark.read.parquet(awarded)
+    early = exercise_timing(exercises, scenarios).filter("early").select("exercise_id", "group_id")
+    earned = (students.select(F.col("id").alias("student_id"), "group_id").join(early, "group_id")
+              .join(stored, ["student_id", "exercise_id"], "left_anti")
+              .select("student_id", "exercise_id", F.lit(1).cast(GRADE_TYPE).alias("bonus_grade"),
+                      F.xxhash64("student_id", "exercise_id").alias("_order")))
+    last = stored.agg(F.max("bonus_id")).first()[0] or 0
+    return write_once(number_in_order(earned, "_order", "bonus_id", last=last).select(*columns), awarded)
+
+
+def graded_again(grades: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split grades into the stored ones and their corrections.
+
+    Of several grades for one report and exercise the lowest id is the stored one.  The others correct it in the order
+    of their ids, so the last one holds.  Corrections carry the stored grade's id and the values it takes,
+    nulls included.  A grade without a report or exercise stands alone.
+    """
+    values = F.struct("exercise_grade", "report_grade", "final_grade")
+    alone = F.when(F.col("report_id").isNull() | F.col("exercise_id").isNull(), F.col("id"))
+    versions = grades.groupBy("exercise_id", "report_id", alone.alias("_alone")).agg(
+        F.min("id").alias("id"), F.max("id").alias("_last"), F.min_by(values, "id").alias("old"), F.max_by(values, "id").alias("new"))
+    return (versions.select("id", "exercise_id", "report_id", "old.*").select(*GRADE_COLUMNS),
+            versions.filter("_last > id").select("id", "new.*"))
+
+
+def leaderboard_moves(groups: DataFrame, exercises: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Average grade and rank of each group under two states of the same grade table."""
+    old, new = (group_leaderboard(groups, exercises, grades).select(
+        "group_id", F.col("exercises_completed").alias("grade_rows"), F.col("average_grade").alias(f"{name}_average"),
+        F.col("rank").cast("bigint").alias(f"{name}_rank")) for name, grades in (("old", before), ("new", after)))
+    return old.join(new.drop("grade_rows"), "group_id")

@@ -167,6 +167,26 @@ def vm_peak_concurrency(spark: SparkSession, path: str) -> DataFrame:
     return usage.vm_peak_concurrency(lab.accepted("vms"), lab.accepted("exercises"))
 
 
+def prepared_vm_assignment(spark: SparkSession, path: str) -> DataFrame:
+    lab = Lab.stored(spark, path)
+    return usage.prepared_vm_assignment(lab.accepted("exercises"), lab.vm_links)
+
+
+def comparable_grades(spark: SparkSession, path: str) -> DataFrame:
+    from labledger.plans import comparison
+    lab = Lab.stored(spark, path)
+    return comparison.comparable_grades(lab.accepted("exercises"), lab.grades)
+
+
+def student_record_lookup(spark: SparkSession, path: str, output: str | None = None,
+                          students: tuple[int, ...] = (5, 12)) -> DataFrame:
+    """Every stored row about ``students``, from tables written in the order of students."""
+    from labledger.plans import records
+    lab, out = Lab.stored(spark, path), _out(spark, "student_record_lookup", path, output)
+    records.write_by_student(lab.accepted("students"), lab.accepted("reports"), lab.grades, lab.bonuses, out)
+    return records.student_records(spark, out, students)
+
+
 # Grading and bonuses ----------------------------------------------------------------
 
 def grade_finalization(spark: SparkSession, path: str) -> DataFrame:
@@ -200,6 +220,21 @@ def bonus_ledger(spark: SparkSession, path: str) -> DataFrame:
     return grading.bonus_ledger(lab.bonuses, lab.accepted("students"), lab.accepted("exercises"))
 
 
+def automatic_bonus_award(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Bonuses for members of early groups who asked for none, added to the stored bonuses."""
+    lab, out = Lab.stored(spark, path), _out(spark, "automatic_bonus_award", path, output)
+    return grading.append_early_bonuses(lab.numbered_bonuses, lab.accepted("students"), lab.accepted("exercises"),
+                                        lab.accepted("attack_scenarios"), out)
+
+
+def grade_correction_update(spark: SparkSession, path: str) -> DataFrame:
+    """The leaderboard before and after later grades of a report correct its stored grade."""
+    lab = Lab.stored(spark, path)
+    stored, corrections = grading.graded_again(lab.grades)
+    corrected = lab.updated("grades_corrected", stored, corrections)
+    return grading.leaderboard_moves(lab.accepted("student_groups"), lab.accepted("exercises"), stored, corrected)
+
+
 # Reservations -------------------------------------------------------------------------
 
 def reservation_conflicts(spark: SparkSession, path: str) -> DataFrame:
@@ -241,6 +276,14 @@ def lab_hourly_occupancy(spark: SparkSession, path: str) -> DataFrame:
     return usage.lab_hourly_occupancy(lab.lab_reservations, lab.raw["vms"])
 
 
+def reservation_alternatives(spark: SparkSession, path: str) -> DataFrame:
+    """The next free time for every request that was refused for overlap."""
+    lab = Lab.stored(spark, path)
+    refused = lab.admission.filter(F.col("outcome") == reservations.OVERLAP).select("id")
+    return reservations.reservation_alternatives(lab.raw["reservation_requests"].join(refused, "id", "left_semi"),
+                                                 lab.lab_reservations)
+
+
 def reservation_extension_update(spark: SparkSession, path: str) -> DataFrame:
     lab = Lab.stored(spark, path)
     outcome = reservations.extend_reservations(lab.lab_reservations)

@@ -7,7 +7,9 @@ their half-open periods overlap; a request with no lab never conflicts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labledger.functions.numeric import floor_div
@@ -32,6 +34,8 @@ BATCH_OVERLAP = "batch_overlap"
 CONFLICT = "conflict"
 CLEAR = "clear"
 EXTENSION_MINUTES = 30
+#: Refused requests of one lab that are looked up together.
+LOOKUP_ROWS = 100_000
 
 
 def classify_validity(requests: DataFrame, instructors: DataFrame) -> DataFrame:
@@ -154,3 +158,42 @@ def extend_reservations(reservations: DataFrame, minutes: int = EXTENSION_MINUTE
     return out.select("id", "lab_id",
                       F.when(accepted, F.lit("accepted")).otherwise(F.lit("refused")).alias("outcome"),
                       new_end.alias("end_time"))
+
+
+def _first_gap(room: np.ndarray, at: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """For each place in ``at``, the first from there on with the needed room; the last has room for all."""
+    widest = [room]  # at level k, the most room in 2**k places from each
+    while 2 ** len(widest) <= len(room):
+        half = 2 ** (len(widest) - 1)
+        widest.append(np.maximum(widest[-1][:-half], widest[-1][half:]))
+    for k in reversed(range(len(widest))):
+        inside = at < len(widest[k])
+        narrow = inside & (widest[k][np.where(inside, at, 0)] < needed)
+        at = at + narrow * 2 ** k
+    return at
+
+
+def reservation_alternatives(refused: DataFrame, reservations: DataFrame, lookup_rows: int = LOOKUP_ROWS) -> DataFrame:
+    """For each refused request, the next time its lab is free for as long as it asked.
+
+    That is always the end of a reservation with enough room behind it.  A lab's reservations don't overlap, so
+    there are no more of them than fit in time, and each task holds those of one lab.  The requests of a lab
+    that many want are spread over several tasks.
+    """
+    asked = as_micros(refused).select("id", "lab_id", "_s", (F.col("_e") - F.col("_s")).alias("_needed"))
+    by_start = Window.partitionBy("lab_id").orderBy("_s")
+    gaps = (as_micros(reservations.filter(F.col("lab_id").isNotNull()))
+            .select("lab_id", "end_time", "_e", (F.lead("_s").over(by_start) - F.col("_e")).alias("_room")))
+    parts = asked.groupBy("lab_id").agg(F.ceil(F.count("*") / F.lit(lookup_rows)).alias("_parts"))
+
+    def look(asked: pa.Table, gaps: pa.Table) -> pa.Table:
+        gaps = gaps.sort_by("_e")
+        room = gaps["_room"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        at = np.searchsorted(gaps["_e"].to_numpy(), asked["_s"].to_numpy(), side="right")
+        found = _first_gap(room, at, asked["_needed"].to_numpy())
+        return pa.table({"id": asked["id"], "lab_id": asked["lab_id"], "next_start": gaps["end_time"].take(pa.array(found))})
+
+    asked = asked.join(parts, "lab_id").withColumn("_part", F.pmod(F.xxhash64("id"), F.col("_parts"))).drop("_parts")
+    gaps = gaps.join(parts, "lab_id").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1))).drop("_parts")
+    return (asked.groupBy("lab_id", "_part").cogroup(gaps.groupBy("lab_id", "_part"))
+            .applyInArrow(look, "id long, lab_id long, next_start timestamp_ntz"))

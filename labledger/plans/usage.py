@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from labledger.functions.numeric import floor_div
 from labledger.operators.intervals import MICROS_PER_MINUTE, as_micros, epoch_micros, overlaps_between
+from labledger.operators.placement import placed_in_order
 
 HOUR = 60 * MICROS_PER_MINUTE
 WEEK_HOURS = 168
@@ -88,3 +89,19 @@ def lab_hourly_occupancy(reservations: DataFrame, vms: DataFrame) -> DataFrame:
             .withColumn("_span", span.scalar()).where("_span is not null")
             .select("lab_id", (floor_div(F.col("_hour"), 24) + 1).cast("int").alias("weekday"), (F.col("_hour") % 24).cast("int").alias("hour"),
                     (total / (F.col("_span") / F.lit(WEEK_HOURS))).alias("occupancy")))
+
+
+def prepared_vm_assignment(exercises: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each exercise the lowest VM that is prepared for its scenario and free all the while.
+
+    Exercises are taken by start, then id.  ``links`` are the accepted (id_attack_scenario, id_vm) pairs.
+    Output: exercise_id, outcome (assigned, none_free or not_prepared), vm_id.
+    """
+    prepared = links.groupBy(F.col("id_attack_scenario").alias("attack_scenario_id")).agg(
+        F.sort_array(F.collect_set(F.col("id_vm").cast("bigint"))).alias("places"))
+    wanted = as_micros(exercises.join(prepared, "attack_scenario_id", "left")).select("id", "places", "_s", "_e").checkpoint()
+    placed = placed_in_order(wanted.where("places is not null"))
+    outcome = (F.when(F.col("place").isNotNull(), "assigned").when(F.col("places").isNotNull(), "none_free")
+               .otherwise("not_prepared"))
+    return (wanted.join(placed, "id", "left")
+            .select(F.col("id").cast("bigint").alias("exercise_id"), outcome.alias("outcome"), F.col("place").alias("vm_id")))

@@ -6,7 +6,10 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from labledger.operators.intervals import as_micros
+from labledger.operators.placement import placed_in_order
 from labledger.plans import usage
+from labledger.plans.reservations import reservation_alternatives
 
 MONDAY = dt.datetime(2026, 3, 2)
 EXERCISES = "id long, vm_id long, start_time timestamp_ntz, end_time timestamp_ntz"
@@ -79,3 +82,36 @@ def test_ten_years_make_few_rows(spark):
     years = 522 * 7 * 24 * 60
     found = hours_of(spark, [(1, 0, years)])
     assert set(found.values()) == {1.0}
+
+
+def test_prepared_machines_are_given_in_order(spark):
+    prepared = {1: [1, 2], 2: [2, 3], 3: [3]}
+    pick = random.Random(7)
+    rows = [(i, pick.choice([1, 1, 2, 3, 4]), s, e) for i, _, s, e in exercises(3, [1], rows=400, span=20_000)]
+    held, want = [], {}
+    for i, scenario, s, e in sorted(rows, key=lambda r: (r[2], r[0])):
+        free = [vm for vm in prepared.get(scenario, ()) if not any(v == vm and s < e2 and e > s2 for v, s2, e2 in held)]
+        want[i] = ("assigned", free[0]) if free else ("none_free" if scenario in prepared else "not_prepared", None)
+        held += [(free[0], s, e)] if free else []
+    assert {outcome for outcome, _ in want.values()} == {"assigned", "none_free", "not_prepared"}
+    frame = spark.createDataFrame([(i, c, at(s), at(e)) for i, c, s, e in rows],
+                                  "id long, attack_scenario_id long, start_time timestamp_ntz, end_time timestamp_ntz")
+    links = spark.createDataFrame([(s, vm) for s, vms in prepared.items() for vm in vms * 2], "id_attack_scenario long, id_vm long")
+    found = usage.prepared_vm_assignment(frame, links)
+    assert {r.exercise_id: (r.outcome, r.vm_id) for r in found.collect()} == want
+    # Short stretches, which items cross all the time, give the same places.
+    items = as_micros(frame).selectExpr("id", "case attack_scenario_id when 1 then array(1L, 2L) when 2 then array(2L, 3L) when 3 then array(3L) end as places", "_s", "_e")
+    assert {r.id: r.place for r in placed_in_order(items, 20).collect()} == {i: vm for i, (_, vm) in want.items()}
+    assert placed_in_order(items.limit(0)).count() == 0
+
+
+def test_next_free_time_for_refused_requests(spark):
+    held = [(1, 1, 480, 600), (2, 1, 660, 720), (3, 1, 720, 780), (4, 1, 1000, 1010), (5, 2, 0, 9000), (6, None, 0, 5)]
+    asked = [(10, 1, 540, 630), (11, 1, 540, 600), (12, 1, 490, 1490), (13, 1, 700, 901), (14, 1, 620, 700), (15, 2, 10, 20), (16, 1, 590, 650)]
+    want = {}
+    for i, lab, s, e in asked:
+        want[i] = next(t for t in range(s, 10_000) if not any(lab == k and t < e2 and t + e - s > s2 for _, k, s2, e2 in held))
+    frames = [spark.createDataFrame([(i, lab, at(s), at(e)) for i, lab, s, e in rows], RESERVATIONS) for rows in (asked, held)]
+    for size in (2, 100):
+        found = reservation_alternatives(*frames, lookup_rows=size).collect()
+        assert {r.id: r.next_start for r in found} == {i: at(t) for i, t in want.items()}
