@@ -540,10 +540,10 @@ def scenario_grades_stream(spark: SparkSession, path: str, output: str | None =
 
 
 def report_intake_stream(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    from labledger.streaming.reports import intake_verdicts, report_intake_stream as run
+    from labledger.streaming.reports import report_intake_stream as run
     out = _kept_out(spark, "report_intake_stream", path, output)
     static = _static(spark, path, out, ("exercises", "students"))
-    return intake_verdicts(run(spark, path, out, static))
+    return run(spark, path, out, static)
 
 
 # Stored-table writers -----------------------------------------------------------------------

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 #: Part of the name of every derived table's folder.  Raise it when a rule changes, so
 #: that no job reads tables built by the old one.
-RULES_VERSION = 3
+RULES_VERSION = 4
 
 
 def shared_root(spark: SparkSession) -> str:

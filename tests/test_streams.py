@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from labledger.model import RAW_SCHEMAS
 from labledger.plans import jobs
+from labledger.streaming.reports import accepted_reports, report_intake_stream
 from tests.compare import diff, spark_rows
 from tests.conftest import data_dir
 
@@ -71,3 +74,24 @@ def test_report_intake_matches_bulk_load_rules(spark, split_folder, scratch, sma
     for rid, (accepted, broken) in got.items():
         assert accepted == (rid not in rules)
         assert set(broken) == rules.get(rid, set())
+
+
+def test_reports_are_stored_once_and_refused_ones_kept_apart(spark, tmp_path, small_batches):
+    known = {t: spark.range(1, 4) for t in ("exercises", "students")}
+    noon = dt.datetime(2025, 5, 5, 12)
+
+    def report(key, exercise=1, student=1, content="x", moved=0, status="graded"):
+        return key, exercise, student, content, noon + dt.timedelta(microseconds=moved), status
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, RAW_SCHEMAS["reports"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/reports.parquet")
+        found = report_intake_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", known)
+        return {r.id: tuple(r.rules) for r in found.collect() if r.accepted == (not r.rules)}
+
+    first = arrive(report(1), report(1), report(2, content=""), report(3, exercise=9, status="Graded"), report(4, content=None), report(5))
+    assert first == {1: (), 2: (), 3: ("check", "foreign_key"), 4: ("not_null",), 5: ()}
+    # Report 1 comes again unchanged, 5 a microsecond later than before.
+    second = arrive(report(1), report(5, moved=1), report(6, student=2))
+    assert second == first | {5: ("unique",), 6: ()}
+    assert sorted(r.id for r in accepted_reports(spark, f"{tmp_path}/out").collect()) == [1, 2, 6]
+    assert sorted(r.id for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()) == [3, 4, 5]
