@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from labledger.model import RAW_SCHEMAS
 from labledger.plans import jobs
+from labledger.streaming.grades import scenario_grades_stream
 from labledger.streaming.reports import accepted_reports, report_intake_stream
 from tests.compare import diff, spark_rows
 from tests.conftest import data_dir
@@ -95,3 +97,32 @@ def test_reports_are_stored_once_and_refused_ones_kept_apart(spark, tmp_path, sm
     assert second == first | {5: ("unique",), 6: ()}
     assert sorted(r.id for r in accepted_reports(spark, f"{tmp_path}/out").collect()) == [1, 2, 6]
     assert sorted(r.id for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()) == [3, 4, 5]
+
+
+def test_scenario_grades_follow_late_bonuses_and_rewrite_only_what_moved(spark, tmp_path, small_batches):
+    """Two groups with an exercise each; the second batch resends a grade and brings a bonus for one student."""
+    nine = dt.datetime(2025, 5, 5, 9)
+
+    def rows(table, *values):
+        return spark.createDataFrame(values, RAW_SCHEMAS[table])
+
+    known = {
+        "student_groups": rows("student_groups", (1, None), (2, None)),
+        "students": rows("students", (1, "A", "A", None, 1), (2, "B", "B", None, 1), (3, "C", "C", None, 2)),
+        "attack_scenarios": rows("attack_scenarios", (1, "beginner", "web", "x", "02:00:00", 1)),
+        "exercises": rows("exercises", *((g, g, 1, None, nine, nine + dt.timedelta(hours=1)) for g in (1, 2))),
+        "reports": spark.range(1, 3)}
+
+    def arrive(grades, requests):
+        for table, new in (("grades", grades), ("bonus_requests", requests)):
+            rows(table, *new).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/{table}.parquet")
+        found = scenario_grades_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", known).collect()
+        return {r.student_id: (float(r.scenario_grade), float(r.total_bonus), float(r.final_scenario_grade)) for r in found}
+
+    ten, twelve = Decimal(10), Decimal(12)
+    grades = [(1, 1, ten, 1, ten, None), (2, 2, twelve, 2, twelve, None)]
+    first = arrive(grades, [(1, 3, 2, Decimal(0), nine)])
+    assert first == {1: (10, 0, 10), 2: (10, 0, 10), 3: (12, 1, 13)}
+    assert arrive(grades[:1], [(2, 1, 1, Decimal(2), nine)]) == first | {1: (10, 3, 13)}
+    moved = spark.read.parquet(f"{tmp_path}/out/student_scenario_final_grades/batch=1")
+    assert sorted(r.student_id for r in moved.collect()) == [1, 2]
