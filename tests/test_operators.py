@@ -136,3 +136,17 @@ def test_views_are_queryable_by_name(spark):
     top = spark.sql("SELECT group_id FROM group_leaderboard WHERE rank = 1").count()
     assert top >= 1
     assert spark.sql("SELECT count(*) AS n FROM accepted_grades").first().n > 0
+
+
+def test_rows_stay_in_place_while_they_are_merged_and_checked(spark):
+    """Only keys are shuffled to find copies and orphans, whatever size Spark expects the other side to have."""
+    from labledger.operators.dedupe import merge_copies
+    from labledger.operators.validate import flag_missing_parent
+    rows = spark.createDataFrame([(1, 1, "a"), (2, 9, "b"), (3, None, "c"), (3, None, "c")], "id long, parent long, text string")
+    parents = spark.createDataFrame([(1,), (2,)], "id long").checkpoint()
+    checked = flag_missing_parent(rows, "parent", parents, "_orphan")
+    assert "Exchange hashpartitioning" not in checked._jdf.queryExecution().toString()
+    assert sorted((r.id, r._orphan) for r in checked.collect()) == [(1, False), (2, True), (3, False), (3, False)]
+    merged = merge_copies(rows, ["id"])
+    assert "BroadcastHashJoin" in (plan := merged._jdf.queryExecution().toString()) and "LeftAnti, BuildRight" in plan
+    assert sorted(r.text for r in merged.collect()) == ["a", "b", "c"]
