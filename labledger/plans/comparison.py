@@ -6,7 +6,8 @@ cost too, so that a group with a single grade stays close to the mean.
 
 They solve a linear system with one unknown for each group and scenario.  It is solved by
 conjugate gradients: each step joins the current direction to the counts of grades by group and
-scenario and sums them up again, so neither the system nor its unknowns ever leave the cluster.
+scenario and sums them up again, so the system never leaves the cluster.  The counts are dealt out by
+group once and stay where they are: a step sends them the direction and shuffles only sums.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labledger.operators.lookup import SENT_ROWS
+
 #: The squared error left, as a share of that at the start, at which the solution counts as found.
 LEFT = 1e-14
 
@@ -32,17 +35,19 @@ def comparable_grades(exercises: DataFrame, grades: DataFrame) -> DataFrame:
     attempts = exercises.dropna(subset=["group_id"]).select(
         F.col("id").alias("exercise_id"), F.col("group_id").alias("group"), F.col("attack_scenario_id").alias("scenario"))
     cells = (attempts.join(grades.dropna(subset=["final_grade"]), "exercise_id").groupBy("group", "scenario")
-             .agg(F.count("*").alias("n"), F.sum("final_grade").cast("double").alias("total")).checkpoint())
+             .agg(F.count("*").alias("n"), F.sum("final_grade").cast("double").alias("total"))
+             .repartition("group").checkpoint())
     rows, total = cells.agg(F.sum("n"), F.sum("total")).first()
     mean = total / rows if rows else 0.0
     # Unknowns are what each side adds (x); the mean is one more, kept as a number.
     side = (_by_side(cells.withColumn("r", F.col("total") - F.col("n") * F.lit(mean)), "n", "r")
             .withColumns({"x": F.lit(0.0), "p": F.col("r") / (F.col("n") + 1)}).checkpoint())
     error = side.agg(F.sum(F.col("r") * F.col("p"))).first()[0] or 0.0
+    sent = F.broadcast if side.count() <= SENT_ROWS else lambda direction: direction
     mean_r = mean_p = 0.0
     goal = error * LEFT
     while error > goal:
-        p = {kind: side.where(F.col("kind") == kind).select(F.col("id").alias(kind), F.col("p").alias(f"p_{kind}"))
+        p = {kind: sent(side.where(F.col("kind") == kind).select(F.col("id").alias(kind), F.col("p").alias(f"p_{kind}")))
              for kind in ("group", "scenario")}
         moved = (cells.join(p["group"], "group").join(p["scenario"], "scenario")
                  .withColumn("q", F.col("n") * (F.col("p_group") + F.col("p_scenario") + F.lit(mean_p))))
