@@ -83,7 +83,8 @@ def append_batch(spark: SparkSession, full: BulkLoad, batch: Mapping[str, DataFr
              .select(F.lit(t).alias("table_name"), F.col("id").alias("row_id"),
                      F.when(F.col("_dup"), F.lit("duplicate")).when(F.col("_rej"), F.lit("rejected"))
                      .otherwise(F.lit("appended")).alias("outcome")))
-        new_rows = load.accepted(t).join(stored[t].select("id"), "id", "left_anti")
+        # Hashing the ids spares sorting the rows with their texts.
+        new_rows = load.accepted(t).join(stored[t].select("id").hint("shuffle_hash"), "id", "left_anti")
         write_once(new_rows, f"{stored_root}/{t}/batch={batch_name}")
         outcomes.append(o)
     out = outcomes[0]
@@ -95,7 +96,7 @@ def append_batch(spark: SparkSession, full: BulkLoad, batch: Mapping[str, DataFr
 def initial_store(lab: Lab, stored_root: str, before: str) -> None:
     """Stored set: accepted exercises starting before ``before``, with their reports and grades."""
     ex = lab.accepted("exercises").filter(F.col("start_time") < F.lit(before).cast("timestamp_ntz"))
-    ids = ex.select(F.col("id").alias("_x"))
+    ids = ex.select(F.col("id").alias("_x")).hint("shuffle_hash")
     write_once(ex, f"{stored_root}/exercises/batch=base")
     for t in ("reports", "grades"):
         rows = lab.accepted(t).join(ids, F.col("exercise_id") == F.col("_x"), "left_semi")
