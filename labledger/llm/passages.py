@@ -159,21 +159,26 @@ def shingle_sets(text: Column, wanted: Column) -> Column:
     return found(text, wanted)
 
 
-def surroundings(text: Column, starts: Column) -> Column:
-    """Array of (start, before, after): hashes of the words beside each piece, nearest first, and zeros past the text."""
+def surroundings(text: Column, starts: Column, digests: Column) -> Column:
+    """Array of (start, digest, before, after) for the pieces of each text.
 
-    @F.arrow_udf("array<struct<start:int,before:binary,after:binary>>")
-    def found(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    The last two are hashes of the words beside a piece, nearest first, and zeros past the text.
+    """
+
+    @F.arrow_udf("array<struct<start:int,digest:bigint,before:binary,after:binary>>")
+    def found(texts: pa.Array, starts: pa.Array, digests: pa.Array) -> pa.Array:
         out, steps = [], np.arange(BESIDE)
-        for text, places in zip(texts, starts, strict=True):
+        for text, places, names in zip(texts, starts, digests, strict=True):
             word = np.pad((_hashed_words(text.as_py())[0] >> np.uint64(32)).astype(np.uint32) | np.uint32(1), BESIDE)
-            at = places.values.to_numpy().astype(np.int64)
-            at = at[at + SIZE + 2 * BESIDE <= len(word)]
+            at, names = places.values.to_numpy().astype(np.int64), names.values.to_numpy()
+            inside = at + SIZE + 2 * BESIDE <= len(word)
+            at, names = at[inside], names[inside]
             before, after = word[at[:, None] + BESIDE - 1 - steps], word[at[:, None] + BESIDE + SIZE + steps]
-            out.append([{"start": s, "before": b.tobytes(), "after": a.tobytes()} for s, b, a in zip(at.tolist(), before, after, strict=True)])
-        return pa.array(out, pa.list_(pa.struct({"start": pa.int32(), "before": pa.binary(), "after": pa.binary()})))
+            out.append([{"start": s, "digest": d, "before": b.tobytes(), "after": a.tobytes()}
+                        for s, d, b, a in zip(at.tolist(), names.tolist(), before, after, strict=True)])
+        return pa.array(out, pa.list_(pa.struct({"start": pa.int32(), "digest": pa.int64(), "before": pa.binary(), "after": pa.binary()})))
 
-    return found(text, starts)
+    return found(text, starts, digests)
 
 
 def _each_passage(docs: DataFrame) -> DataFrame:
@@ -254,40 +259,119 @@ def alike(docs: DataFrame, cuts: DataFrame, repeated: DataFrame) -> DataFrame:
             .groupBy("shard").applyInArrow(compare, "a long, b long"))
 
 
+def _beside(docs: DataFrame, pieces: DataFrame, rows: int | None = None) -> DataFrame:
+    """Rows (key, start, digest, before, after): each piece with the words beside it.
+
+    If ``pieces`` has a known and small number of rows, they are sent to the texts instead of shuffling these.
+    """
+    places = pieces.groupBy(F.col("key").alias("place_key")).agg(F.collect_list(F.struct("start", "digest")).alias("places"))
+    if rows is not None and rows <= SENT_ROWS:
+        places = F.broadcast(places)
+    return (docs.join(places, F.col("key") == F.col("place_key"))
+            .select("key", F.inline(surroundings(F.col("text"), F.col("places.start"), F.col("places.digest")))))
+
+
+def _words(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, BESIDE)
+
+
+def _shared(group: np.ndarray, key: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """How many of the first words of each row a row of the same group and a lower key has too; rows are in the order of keys."""
+    run, same, length = group, np.ones(len(key), bool), np.zeros(len(key), np.int32)
+    for word in words.T:
+        run = _mix(run * np.uint64(31) + word)
+        # Rows are in the order of keys, so the first of equal runs has the lowest.
+        _, first, which = np.unique(run, return_index=True, return_inverse=True)
+        same = same & (word > 0) & (key[first[which]] < key)
+        if not same.any():
+            break
+        length += same
+    return length
+
+
+def _outermost(batches):
+    """Of sorted rows (digest, side, words, low), those that stand for all that other partitions can share words with.
+
+    Rows that begin with the same words are neighbours.  If some are in another partition, the ones here
+    include the first or the last row, and the lowest of them is enough.
+    """
+    rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+    if rows is None or not len(rows):
+        return
+    words, group = _words(rows["words"]), np.stack([rows[c].to_numpy() for c in ("digest", "side")])
+    by_key, chosen = np.unique(rows["low"].to_numpy(), return_inverse=True)[1].argsort(kind="stable"), set()
+    for end in (0, -1):
+        same = np.logical_and.accumulate(words == words[end], axis=1) & (group == group[:, [end]]).all(axis=0)[:, None]
+        chosen.update(by_key[same[by_key].argmax(axis=0)[same.any(axis=0)]].tolist())
+    yield from rows.take(sorted(chosen)).to_batches()
+
+
+def _shared_in_crowds(pieces: DataFrame, rows: int) -> DataFrame:
+    """Rows (key, start, before, after) like those of ``widened``, for passages with any number of pieces.
+
+    Equal surroundings are looked at once.  The different ones are sorted, so that each partition needs
+    only a few rows of the others, and no piece is ever copied.
+    """
+    pieces, order = stored(pieces), ("digest", "side", "words")
+    sorted_rows = cut_lineage(pieces.groupBy("digest", "before", "after").agg(F.min("key").alias("low"))
+                              .select("digest", "low", F.posexplode(F.array("before", "after")).alias("side", "words"))
+                              .groupBy(*order).agg(F.min("low").alias("low"))
+                              .repartitionByRange(1 + rows // (10 * SHARD_ROWS), *order).sortWithinPartitions(*order))
+    outer = sorted_rows.mapInArrow(_outermost, sorted_rows.schema).toArrow()
+
+    def compare(batches):
+        own = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if own is None or not len(own):
+            return
+        digest = own["digest"].to_numpy()
+        others = outer.filter(pa.array(np.isin(outer["digest"].to_numpy(), digest[[0, -1]]))).cast(own.schema)
+        both = pa.concat_tables([own, others])
+        _, low = np.unique(both["low"].to_numpy(), return_inverse=True)
+        by_key, words = low.argsort(kind="stable"), _words(both["words"])
+        group = both["digest"].to_numpy().view(np.uint64) + _mix(both["side"].to_numpy().astype(np.uint64) + np.uint64(1))
+        length = np.zeros(len(both), np.int32)
+        length[by_key] = _shared(group[by_key], low[by_key], words[by_key])
+        yield from own.append_column("length", pa.array(length[:len(own)])).append_column(
+            "full", pa.array((words[:len(own)] > 0).sum(axis=1).astype(np.int32))).to_batches()
+
+    kind = pieces.schema["key"].dataType.simpleString()
+    found = cut_lineage(sorted_rows.mapInArrow(compare, f"digest long, side int, words binary, low {kind}, length int, full int")
+                        .select(F.xxhash64(*order).alias("name"), "low", "length", "full"))
+    out = pieces.select("key", "start", *(F.xxhash64("digest", F.lit(i), c).alias(c) for i, c in enumerate(("before", "after"))))
+    for side in ("before", "after"):
+        # A higher key than the lowest one with the same surroundings shares them all.
+        length = F.when(F.col("key") > F.col("low"), F.col("full")).otherwise(F.col("length"))
+        out = (out.join(sized(found, SENT_ROWS), F.col(side) == F.col("name"))
+               .withColumn(side, length).drop("name", "low", "length", "full"))
+    return out.select("key", "start", "before", "after")
+
+
 def widened(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Rows (wide_key, wide_start, before, after): words beside each piece that a document of lower key has there too.
 
     ``pieces`` has rows (key, start, digest).
     """
-    places = pieces.groupBy(F.col("key").alias("place_key")).agg(F.collect_list("start").alias("starts"))
-    beside = (docs.join(places, F.col("key") == F.col("place_key"))
-              .select("key", F.inline(surroundings(F.col("text"), F.col("starts")))))
     kind = pieces.schema["key"].dataType.simpleString()
+    counts = cut_lineage(pieces.groupBy(F.col("digest").alias("crowd")).count())
+    crowded = F.col("count") > CELL
+    total, in_crowds = counts.agg(F.sum("count"), F.sum(F.when(crowded, F.col("count")))).first()
+    shards = max(1, (total or 0) // SHARD_ROWS)
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("key")
         _, key = np.unique(rows["key"].to_numpy(), return_inverse=True)
-        group = _mix(rows["digest"].to_numpy().view(np.uint64) + _mix(rows["cell"].to_numpy().view(np.uint64)))
-        out = {"key": rows["key"], "start": rows["start"]}
-        for side in ("before", "after"):
-            beside = np.frombuffer(b"".join(rows[side].to_pylist()), np.uint32).reshape(-1, BESIDE)
-            run, same, length = group, np.ones(len(key), bool), np.zeros(len(key), np.int32)
-            for word in beside.T:
-                run = _mix(run * np.uint64(31) + word)
-                # Rows are in the order of keys, so the first of equal runs has the lowest.
-                _, first, which = np.unique(run, return_index=True, return_inverse=True)
-                same = same & (word > 0) & (key[first[which]] < key)
-                if not same.any():
-                    break
-                length += same
-            out[side] = pa.array(length)
-        return pa.table(out)
-
-    dealt = in_cells(pieces, "digest", F.struct("key", "start")).withColumnsRenamed({"key": "piece_key", "start": "piece_start"})
-    return (dealt.join(beside, (F.col("piece_key") == F.col("key")) & (F.col("piece_start") == F.col("start")))
-            .select("shard", "cell", "digest", "key", "start", "before", "after")
-            .groupBy("shard").applyInArrow(compare, f"key {kind}, start int, before int, after int")
-            .groupBy(F.col("key").alias("wide_key"), F.col("start").alias("wide_start"))
+        group = rows["digest"].to_numpy().view(np.uint64)
+        lengths = {side: pa.array(_shared(group, key, _words(rows[side]))) for side in ("before", "after")}
+        return pa.table({"key": rows["key"], "start": rows["start"], **lengths})
+
+    crowds = sized(counts.where(crowded).select("crowd"), SENT_ROWS)
+    some = pieces.join(crowds, F.col("digest") == F.col("crowd"), "left_anti") if in_crowds else pieces
+    found = (_beside(docs, some).withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
+             .groupBy("shard").applyInArrow(compare, f"key {kind}, start int, before int, after int"))
+    if in_crowds:
+        many = pieces.join(crowds, F.col("digest") == F.col("crowd"), "left_semi")
+        found = found.union(_shared_in_crowds(_beside(docs, many, in_crowds), in_crowds))
+    return (found.groupBy(F.col("key").alias("wide_key"), F.col("start").alias("wide_start"))
             .agg(F.max("before").alias("before"), F.max("after").alias("after")))
 
 
@@ -313,9 +397,9 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
         repeated.where("not banded").select("value").union(linked.select("node")).union(roots).distinct()
         .join(linked, F.col("value") == F.col("node"), "left")
         .select("value", F.coalesce("root", "value").alias("cluster")))
-    held = cut_lineage(cuts.select("key", "start", "size", "digest")
-                       .join(sized(clusters, SENT_ROWS), F.col("digest") == F.col("value"))
-                       .select("key", "start", "size", "digest", "cluster").distinct())
+    held = stored(cuts.select("key", "start", "size", "digest")
+                  .join(sized(clusters, SENT_ROWS), F.col("digest") == F.col("value"))
+                  .select("key", "start", "size", "digest", "cluster").distinct())
     spread = (held.groupBy(F.col("cluster").alias("of")).agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .where("first != last").select("of", "first").repartition("of", "first"))
     wide = widened(docs, held.where(F.col("size") == SIZE).select("key", "start", "digest"))

@@ -221,3 +221,23 @@ def test_crowded_bands_are_compared_completely(spark):
     for cell in cells:
         met[np.ix_(list(cell), list(cell))] = True
     assert len(cells) > 1 and met.all()
+
+
+@pytest.mark.parametrize("partitions", ["1", "9"])
+def test_pieces_of_a_crowded_passage_are_widened_without_copies(spark, monkeypatch, partitions):
+    """A passage in more places than one cell holds, some with equal words beside it."""
+    monkeypatch.setattr(passages, "in_cells", None)
+    monkeypatch.setattr(passages, "CELL", 50)
+    monkeypatch.setattr(passages, "SHARD_ROWS", 10 if partitions == "9" else 2000)
+    rng, size = random.Random(3), passages.SIZE
+    beside = [([rng.choice("abc") for _ in range(rng.choice([0, 2, 5, 40]))], [rng.choice("xy") for _ in range(rng.choice([1, 6, 35]))])
+              for _ in range(300)]
+    beside += beside[:60]
+    docs = spark.createDataFrame([(i, " ".join([*b, *["same"] * size, *a])) for i, (b, a) in enumerate(beside)], "key long, text string")
+    pieces = spark.createDataFrame([(i, len(b), 7) for i, (b, _) in enumerate(beside)], "key long, start int, digest long")
+
+    def most(own, others):
+        return max((len(os.path.commonprefix([own[:passages.BESIDE], o])) for o in others), default=0)
+
+    got = {r.wide_key: (r.before, r.after) for r in passages.widened(docs, pieces).collect()}
+    assert got == {i: (most(b[::-1], [o[::-1] for o, _ in beside[:i]]), most(a, [o for _, o in beside[:i]])) for i, (b, a) in enumerate(beside)}
