@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labledger.model import FOREIGN_KEYS, KEYS, ForeignKey
+from labledger.operators.lookup import lookup
 
 LABS = "labs"
 
@@ -135,7 +136,10 @@ class CascadeDelete:
         return everything.filter(F.col("effect") != "blocked")
 
     def changed_tables(self) -> dict[str, DataFrame]:
-        """The stored tables that the delete changes (survivors with set-null columns cleared)."""
+        """The stored tables that the delete changes (survivors with set-null columns cleared).
+
+        The affected keys are sent to the tables, whose rows with all their text stay where they are.
+        """
         everything = self._all_effects()
         changed = {r.table_name for r in everything.select("table_name").distinct().collect()}
         out = {}
@@ -144,13 +148,13 @@ class CascadeDelete:
                 continue
             k = list(_key(t))
             gone = everything.filter((F.col("table_name") == t) & (F.col("effect") == "deleted"))
-            gone = gone.select(*[F.col(c).alias(n) for c, n in zip(("row_id", "row_id2"), k)])
+            gone = lookup(gone.select(*[F.col(c).alias(n) for c, n in zip(("row_id", "row_id2"), k)]))
             rows = rows.join(gone, k, "left_anti")
             for table, column, _ in self.nulled:
                 if table != t:
                     continue
-                hit = (everything.filter((F.col("table_name") == t) & (F.col("column_name") == column))
-                       .select(F.col("row_id").alias("_nid"), F.lit(True).alias("_hit")))
+                hit = lookup(everything.filter((F.col("table_name") == t) & (F.col("column_name") == column))
+                             .select(F.col("row_id").alias("_nid"), F.lit(True).alias("_hit")))
                 rows = (rows.join(hit, rows["id"] == hit["_nid"], "left")
                         .withColumn(column, F.when(F.col("_hit"), F.lit(None))
                                     .otherwise(F.col(column)).cast(rows.schema[column].dataType))
