@@ -160,12 +160,13 @@ def shingle_sets(text: Column, wanted: Column) -> Column:
 
 
 def surroundings(text: Column, starts: Column, digests: Column) -> Column:
-    """Array of (start, digest, before, after) for the pieces of each text.
+    """Array of (start, digest, before, after, behind) for the pieces of each text.
 
-    The last two are hashes of the words beside a piece, nearest first, and zeros past the text.
+    ``before`` and ``after`` are hashes of the words beside a piece, nearest first, and zeros past the
+    text.  ``behind`` is how many words ``after`` holds.
     """
 
-    @F.arrow_udf("array<struct<start:int,digest:bigint,before:binary,after:binary>>")
+    @F.arrow_udf("array<struct<start:int,digest:bigint,before:binary,after:binary,behind:int>>")
     def found(texts: pa.Array, starts: pa.Array, digests: pa.Array) -> pa.Array:
         out, steps = [], np.arange(BESIDE)
         for text, places, names in zip(texts, starts, digests, strict=True):
@@ -174,9 +175,11 @@ def surroundings(text: Column, starts: Column, digests: Column) -> Column:
             inside = at + SIZE + 2 * BESIDE <= len(word)
             at, names = at[inside], names[inside]
             before, after = word[at[:, None] + BESIDE - 1 - steps], word[at[:, None] + BESIDE + SIZE + steps]
-            out.append([{"start": s, "digest": d, "before": b.tobytes(), "after": a.tobytes()}
-                        for s, d, b, a in zip(at.tolist(), names.tolist(), before, after, strict=True)])
-        return pa.array(out, pa.list_(pa.struct({"start": pa.int32(), "digest": pa.int64(), "before": pa.binary(), "after": pa.binary()})))
+            behind = (after > 0).sum(axis=1)
+            out.append([{"start": s, "digest": d, "before": b.tobytes(), "after": a.tobytes(), "behind": n}
+                        for s, d, b, a, n in zip(at.tolist(), names.tolist(), before, after, behind.tolist(), strict=True)])
+        return pa.array(out, pa.list_(pa.struct({"start": pa.int32(), "digest": pa.int64(), "before": pa.binary(), "after": pa.binary(),
+                                                 "behind": pa.int32()})))
 
     return found(text, starts, digests)
 
@@ -260,7 +263,7 @@ def alike(docs: DataFrame, cuts: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def _beside(docs: DataFrame, pieces: DataFrame, rows: int | None = None) -> DataFrame:
-    """Rows (key, start, digest, before, after): each piece with the words beside it.
+    """Rows (key, start, digest, before, after, behind): each piece with the words beside it.
 
     If ``pieces`` has a known and small number of rows, they are sent to the texts instead of shuffling these.
     """
@@ -310,7 +313,8 @@ def _shared_in_crowds(pieces: DataFrame, rows: int) -> DataFrame:
     """Rows (key, start, before, after) like those of ``widened``, for passages with any number of pieces.
 
     Equal surroundings are looked at once.  The different ones are sorted, so that each partition needs
-    only a few rows of the others, and no piece is ever copied.
+    only a few rows of the others, and no piece is ever copied.  A piece shares all the words beside it
+    with the first document that has the same ones, so only that document's pieces are looked up.
     """
     pieces, order = stored(pieces), ("digest", "side", "words")
     sorted_rows = cut_lineage(pieces.groupBy("digest", "before", "after").agg(F.min("key").alias("low"))
@@ -336,26 +340,28 @@ def _shared_in_crowds(pieces: DataFrame, rows: int) -> DataFrame:
 
     kind = pieces.schema["key"].dataType.simpleString()
     found = cut_lineage(sorted_rows.mapInArrow(compare, f"digest long, side int, words binary, low {kind}, length int, full int")
-                        .select(F.xxhash64(*order).alias("name"), "low", "length", "full"))
-    out = pieces.select("key", "start", *(F.xxhash64("digest", F.lit(i), c).alias(c) for i, c in enumerate(("before", "after"))))
-    for side in ("before", "after"):
-        # A higher key than the lowest one with the same surroundings shares them all.
-        length = F.when(F.col("key") > F.col("low"), F.col("full")).otherwise(F.col("length"))
-        out = (out.join(sized(found, SENT_ROWS), F.col(side) == F.col("name"))
-               .withColumn(side, length).drop("name", "low", "length", "full"))
-    return out.select("key", "start", "before", "after")
+                        .where("length < full")
+                        .select(F.xxhash64(*order).alias("name"), "low", (F.col("full") - F.col("length")).alias("own")))
+    out = pieces.select("key", "start", F.least("start", F.lit(BESIDE)).alias("before"), F.col("behind").alias("after"))
+    for i, side in enumerate(("before", "after")):
+        same = (F.xxhash64("digest", F.lit(i), side) == F.col("name")) & (F.col("key") == F.col("low"))
+        first = pieces.join(sized(found, SENT_ROWS), same).select("key", "start", F.col("own").alias(f"own_{side}"))
+        out = out.unionByName(first, allowMissingColumns=True)
+    return out.groupBy("key", "start").agg(*((F.max(side) - F.coalesce(F.max(f"own_{side}"), F.lit(0))).alias(side)
+                                             for side in ("before", "after")))
 
 
 def widened(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Rows (wide_key, wide_start, before, after): words beside each piece that a document of lower key has there too.
 
-    ``pieces`` has rows (key, start, digest).
+    ``pieces`` has rows (key, start, digest) and, if that is known already, ``crowded``: whether other
+    pieces with the digest are too many to be compared by one task.
     """
     kind = pieces.schema["key"].dataType.simpleString()
-    counts = cut_lineage(pieces.groupBy(F.col("digest").alias("crowd")).count())
-    crowded = F.col("count") > CELL
-    total, in_crowds = counts.agg(F.sum("count"), F.sum(F.when(crowded, F.col("count")))).first()
-    shards = max(1, (total or 0) // SHARD_ROWS)
+    if "crowded" not in pieces.columns:
+        pieces = pieces.join(pieces.groupBy("digest").agg((F.count("*") > CELL).alias("crowded")), "digest")
+    total, in_crowds = pieces.agg(F.count("*"), F.count_if("crowded")).first()
+    shards = max(1, total // SHARD_ROWS)
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("key")
@@ -364,13 +370,10 @@ def widened(docs: DataFrame, pieces: DataFrame) -> DataFrame:
         lengths = {side: pa.array(_shared(group, key, _words(rows[side]))) for side in ("before", "after")}
         return pa.table({"key": rows["key"], "start": rows["start"], **lengths})
 
-    crowds = sized(counts.where(crowded).select("crowd"), SENT_ROWS)
-    some = pieces.join(crowds, F.col("digest") == F.col("crowd"), "left_anti") if in_crowds else pieces
-    found = (_beside(docs, some).withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
+    found = (_beside(docs, pieces.where("not crowded")).drop("behind").withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
              .groupBy("shard").applyInArrow(compare, f"key {kind}, start int, before int, after int"))
     if in_crowds:
-        many = pieces.join(crowds, F.col("digest") == F.col("crowd"), "left_semi")
-        found = found.union(_shared_in_crowds(_beside(docs, many, in_crowds), in_crowds))
+        found = found.union(_shared_in_crowds(_beside(docs, pieces.where("crowded"), in_crowds), in_crowds))
     return (found.groupBy(F.col("key").alias("wide_key"), F.col("start").alias("wide_start"))
             .agg(F.max("before").alias("before"), F.max("after").alias("after")))
 
@@ -389,20 +392,22 @@ def repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     # A digest or band counts if several documents hold it; passages of one text overlap and share bands anyway.
     values = F.transform(F.concat(F.array("digest"), F.col("bands")), lambda v, i: F.struct(v.alias("value"), (i > 0).alias("banded")))
     repeated = cut_lineage(cuts.select("key", "digest", F.inline(values)).groupBy("value", "banded").agg(
-        F.min("key").alias("first"), F.max("key").alias("last"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-        .where("first != last and (low != high or not banded)").select("value", "banded"))
+        F.min("key").alias("first"), F.max("key").alias("last"), F.min("digest").alias("low"), F.max("digest").alias("high"),
+        (F.count("*") > CELL).alias("crowded"))
+        .where("first != last and (low != high or not banded)").select("value", "banded", "crowded"))
     linked = connected_components(alike(docs, cuts, repeated), "a", "b")
-    roots = linked.select("root").distinct()
+    # A digest that is only linked stands in one document, however often, and so is never crowded.
+    alone = linked.select("node").union(linked.select("root").distinct()).withColumn("crowded", F.lit(False))
     clusters = cut_lineage(
-        repeated.where("not banded").select("value").union(linked.select("node")).union(roots).distinct()
+        repeated.where("not banded").select("value", "crowded").union(alone).groupBy("value").agg(F.max("crowded").alias("crowded"))
         .join(linked, F.col("value") == F.col("node"), "left")
-        .select("value", F.coalesce("root", "value").alias("cluster")))
+        .select("value", "crowded", F.coalesce("root", "value").alias("cluster")))
     held = stored(cuts.select("key", "start", "size", "digest")
                   .join(sized(clusters, SENT_ROWS), F.col("digest") == F.col("value"))
-                  .select("key", "start", "size", "digest", "cluster").distinct())
+                  .select("key", "start", "size", "digest", "cluster", "crowded").distinct())
     spread = (held.groupBy(F.col("cluster").alias("of")).agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .where("first != last").select("of", "first").repartition("of", "first"))
-    wide = widened(docs, held.where(F.col("size") == SIZE).select("key", "start", "digest"))
+    wide = widened(docs, held.where(F.col("size") == SIZE).select("key", "start", "digest", "crowded"))
     removed = F.col("key") != F.col("first")
     before, after = (F.when(removed, F.coalesce(c, F.lit(0))).otherwise(0) for c in ("before", "after"))
     return (held.join(spread, F.col("cluster") == F.col("of"))

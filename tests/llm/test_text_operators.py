@@ -241,3 +241,24 @@ def test_pieces_of_a_crowded_passage_are_widened_without_copies(spark, monkeypat
 
     got = {r.wide_key: (r.before, r.after) for r in passages.widened(docs, pieces).collect()}
     assert got == {i: (most(b[::-1], [o[::-1] for o, _ in beside[:i]]), most(a, [o for _, o in beside[:i]])) for i, (b, a) in enumerate(beside)}
+
+
+def joined_rows(node):
+    """The most rows that one join of an executed plan made."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return joined_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return joined_rows(node.plan())
+    own = node.metrics().apply("numOutputRows").value() if kind in ("BroadcastHashJoinExec", "SortMergeJoinExec", "ShuffledHashJoinExec") else 0
+    return max([own, *(joined_rows(node.children().apply(i)) for i in range(node.children().size()))])
+
+
+def test_pieces_with_equal_words_beside_them_are_not_joined_one_by_one(spark):
+    text = " ".join([*"abcde", *["same"] * passages.SIZE, *"xyz"])
+    docs = spark.createDataFrame([(i, text) for i in range(400)], "key long, text string")
+    pieces = docs.select("key", F.lit(5).alias("start"), F.lit(7).cast("long").alias("digest"))
+    wide = passages._shared_in_crowds(passages._beside(docs, pieces), 400)
+    got = {r.key: (r.before, r.after) for r in wide.collect()}
+    assert got == {i: (5, 3) if i else (0, 0) for i in range(400)}
+    assert joined_rows(wide._jdf.queryExecution().executedPlan()) == 1
