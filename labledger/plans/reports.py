@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 from labledger.functions.numeric import GRADE_TYPE, SUM_TYPE, from_cents, mean_grade_rounded, to_cents
 from labledger.functions.times import micros_between
+from labledger.operators.lookup import lookup
 from labledger.operators.ranking import dense_rank_bounded
 from labledger.plans.views import grades_per_exercise
 
@@ -55,7 +56,7 @@ def hard_scenario_masters(v1: DataFrame) -> DataFrame:
         F.min(to_cents("scenario_grade")).alias("_min_cents"),
         F.max("final_scenario_grade").alias("_best"))
     hard = per_scenario.filter(F.col("_min_cents").cast(_WIDE) * total_n < total_sum)
-    return (v1.join(hard, "attack_scenario_id", "inner")
+    return (v1.join(lookup(hard), "attack_scenario_id", "inner")
             .filter(F.col("final_scenario_grade") == F.col("_best"))
             .orderBy(F.col("scenario_grade").asc_nulls_last(), "attack_scenario_id", "student_id")
             .select("attack_scenario_id", "student_id", "first_name", "last_name",

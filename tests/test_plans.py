@@ -38,3 +38,12 @@ def test_level_filter_and_columns_reach_the_scan(spark):
 def test_top_k_per_level_limits_before_the_shuffle(spark):
     text = plan_text(jobs.top_students_by_level(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_the_scenarios_of_each_student_are_not_shuffled(spark):
+    from labledger.plans import views
+    from labledger.plans.lab import Lab
+    lab = Lab.stored(spark, data_dir("sf0.001"))
+    tables = [lab.accepted(t) for t in ("students", "student_groups", "exercises", "attack_scenarios")]
+    text = plan_text(views.student_scenario_final_grades(*tables, lab.grades, lab.bonuses))
+    assert text.index("Join") < text.index("Exchange")
