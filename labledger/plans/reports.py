@@ -263,19 +263,24 @@ def multi_report_exercises(exercises: DataFrame, reports: DataFrame, grades: Dat
 
 def student_transcript(students: DataFrame, exercises: DataFrame, reports: DataFrame,
                        grades: DataFrame, bonuses: DataFrame) -> DataFrame:
-    """Per student and each exercise of their group: grading, bonuses and own reports."""
-    g = grades_per_exercise(grades)
-    st = students.filter(F.col("group_id").isNotNull()).select(
-        F.col("id").alias("student_id"), F.col("group_id").alias("_group"))
-    ex = exercises.filter(F.col("group_id").isNotNull()).select(
-        F.col("id").alias("exercise_id"), F.col("group_id").alias("_group"), "attack_scenario_id")
-    b = bonuses.groupBy("student_id", "exercise_id").agg(F.sum(to_cents("bonus_grade")).alias("_b"))
-    own = (reports.select(F.col("submitted_by").alias("student_id"), "exercise_id").distinct()
-           .withColumn("_rep", F.lit(True)))
-    j = (st.join(ex, "_group", "inner")
-         .join(g, "exercise_id", "left")
-         .join(b, ["student_id", "exercise_id"], "left")
-         .join(own, ["student_id", "exercise_id"], "left"))
+    """Per student and each exercise of their group: grading, bonuses and own reports.
+
+    An exercise carries the members of its group, and bonuses and reports are dealt out by exercise
+    beside it.  The rows of each member, by far the most, are thus made last and never shuffled.
+    """
+    members = (students.filter(F.col("group_id").isNotNull()).groupBy("group_id")
+               .agg(F.collect_list("id").alias("_members")))
+    ex = exercises.join(members, "group_id").select(
+        F.col("id").alias("exercise_id"), "attack_scenario_id", "_members", F.lit(True).alias("_member"))
+    b = bonuses.select("exercise_id", "student_id", to_cents("bonus_grade").alias("_b"))
+    own = reports.select("exercise_id", F.col("submitted_by").alias("student_id"), F.lit(True).alias("_rep"))
+    dealt = (ex.unionByName(b, allowMissingColumns=True).unionByName(own, allowMissingColumns=True)
+             .repartition("exercise_id"))
+    per_student = (dealt.withColumn("student_id", F.explode(F.coalesce("_members", F.array("student_id"))))
+                   .groupBy("exercise_id", "student_id")
+                   .agg(F.max("attack_scenario_id").alias("attack_scenario_id"), F.sum("_b").alias("_b"),
+                        F.max("_rep").alias("_rep"), F.max("_member").alias("_member")))
+    j = per_student.filter("_member").join(grades_per_exercise(grades), "exercise_id", "left")
     return j.select("student_id", "exercise_id", "attack_scenario_id",
                     F.coalesce(F.col("g_rows"), F.lit(0)).cast("bigint").alias("grade_rows"),
                     mean_grade_rounded(F.col("g_sum"), F.col("g_n")).alias("mean_final"),

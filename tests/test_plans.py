@@ -47,3 +47,21 @@ def test_the_scenarios_of_each_student_are_not_shuffled(spark):
     tables = [lab.accepted(t) for t in ("students", "student_groups", "exercises", "attack_scenarios")]
     text = plan_text(views.student_scenario_final_grades(*tables, lab.grades, lab.bonuses))
     assert text.index("Join") < text.index("Exchange")
+
+
+def test_the_exercises_of_each_member_are_not_shuffled(spark):
+    text = plan_text(jobs.student_transcript(spark, data_dir("sf0.001")))
+    assert "Exchange" not in text[:text.index("explode")]
+
+
+def test_report_texts_are_only_stored_for_jobs_that_need_them(spark, tmp_path):
+    from labledger.plans.lab import Lab
+    from labledger.sources.store import is_committed
+    from tests.seed import seed_rows, write_tables
+    lab = Lab(spark, write_tables(spark, str(tmp_path / "lab"), seed_rows()), store=str(tmp_path / "store"))
+    short = lab.accepted("reports", texts=False)
+    assert lab.grades.count() > 0 and "content" not in short.columns
+    assert not is_committed(spark, f"{lab.store}/reports")
+    whole = lab.accepted("reports")
+    assert whole.where("content is not null").count() == whole.count() == short.count() > 0
+    assert sorted(whole.drop("content").collect()) == sorted(short.collect())
