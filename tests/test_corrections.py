@@ -43,6 +43,23 @@ def test_later_grades_correct_the_stored_one(spark, tmp_path):
     assert sorted(map(tuple, moves.collect())) == [(1, 1, D(10), 2, D(20), 1), (2, 1, D(12), 1, D(12), 2), (3, 3, D("8.67"), 3, D(9), 3)]
 
 
+def test_grades_without_corrections_stay_where_they_are(spark, tmp_path):
+    rows = [(i, i, D(10), i, D(10), D(10)) for i in range(1, 9)] + [(9, 1, D(12), 1, D(12), D(12))]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored, corrections = grading.graded_again(spark.createDataFrame(rows, GRADES))
+        create_table(stored, str(tmp_path))
+        update_rows(corrections, str(tmp_path), version=1)
+        after = read_table(spark, str(tmp_path))
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (stored, after)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans[0].index("LeftAnti") < plans[0].index("Exchange")
+    assert "SortMergeJoin" not in plans[0] + plans[1]
+    assert {r.id: r.final_grade for r in after.collect()} == {i: D(12) if i == 1 else D(10) for i in range(1, 9)}
+
+
 def test_comparable_grades_solve_the_least_squares(spark):
     pick = random.Random(4)
     # Two blocks of groups and scenarios that only one exercise connects, and one group with a single grade.
